@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators import documents, marts, staging
+from matchlake.operators import (
+    analytics, collections, documents, extraction, features, marts, model, quality, staging,
+)
 from matchlake.sources import tables
 
 
@@ -94,3 +96,221 @@ def stat_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def player_history_sorted(spark: SparkSession, root: str) -> DataFrame:
     return marts.player_history_sorted(_docs(spark, root))
+
+
+# collections inside the documents
+
+def fact_shots(spark: SparkSession, root: str) -> DataFrame:
+    return collections.fact_shots(_docs(spark, root))
+
+
+def fact_player_stats(spark: SparkSession, root: str) -> DataFrame:
+    return collections.fact_player_stats(_docs(spark, root))
+
+
+def fact_goals(spark: SparkSession, root: str) -> DataFrame:
+    return collections.fact_goals(_docs(spark, root))
+
+
+def fact_red_cards(spark: SparkSession, root: str) -> DataFrame:
+    return collections.fact_red_cards(_docs(spark, root))
+
+
+def match_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return collections.match_timeline(_docs(spark, root))
+
+
+def team_form_history(spark: SparkSession, root: str) -> DataFrame:
+    return collections.team_form_history(_docs(spark, root))
+
+
+def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    return collections.head_to_head(_docs(spark, root))
+
+
+def round_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    return collections.round_fixtures(_docs(spark, root))
+
+
+def match_context(spark: SparkSession, root: str) -> DataFrame:
+    return collections.match_context(_docs(spark, root))
+
+
+# extraction
+
+def team_season_worklist(spark: SparkSession, root: str) -> DataFrame:
+    return extraction.team_season_worklist(tables.team_configs(spark, root))
+
+
+def league_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    return extraction.league_fixtures(tables.fixture_payloads(spark, root))
+
+
+def team_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    return extraction.team_fixtures(tables.team_configs(spark, root), tables.fixture_payloads(spark, root))
+
+
+def completed_matches(spark: SparkSession, root: str) -> DataFrame:
+    return extraction.completed_matches(tables.team_configs(spark, root), tables.fixture_payloads(spark, root))
+
+
+def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    return extraction.ingest_summary(tables.team_configs(spark, root), tables.fixture_payloads(spark, root),
+                                     _docs(spark, root))
+
+
+def late_reprocess_window(spark: SparkSession, root: str) -> DataFrame:
+    return extraction.late_reprocess_window(tables.team_configs(spark, root),
+                                            tables.fixture_payloads(spark, root), _docs(spark, root),
+                                            run_ts_of(spark, root))
+
+
+def fixture_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return extraction.fixture_coverage(tables.fixture_payloads(spark, root), _docs(spark, root))
+
+
+# results and features
+
+def team_match_results(spark: SparkSession, root: str) -> DataFrame:
+    return features.team_match_results(_docs(spark, root))
+
+
+def home_away_performance(spark: SparkSession, root: str) -> DataFrame:
+    return features.home_away_performance(_docs(spark, root))
+
+
+def rolling_form(spark: SparkSession, root: str) -> DataFrame:
+    return features.rolling_form(_docs(spark, root))
+
+
+def rest_days(spark: SparkSession, root: str) -> DataFrame:
+    return features.rest_days(_docs(spark, root))
+
+
+def opponent_strength(spark: SparkSession, root: str) -> DataFrame:
+    return features.opponent_strength(_docs(spark, root))
+
+
+def xg_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.xg_features(_docs(spark, root))
+
+
+def match_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.match_features(_docs(spark, root))
+
+
+def league_table(spark: SparkSession, root: str) -> DataFrame:
+    return features.league_table(_docs(spark, root))
+
+
+def standings_by_matchday(spark: SparkSession, root: str) -> DataFrame:
+    return features.standings_by_matchday(_docs(spark, root))
+
+
+def clean_sheets(spark: SparkSession, root: str) -> DataFrame:
+    return features.clean_sheets(_docs(spark, root))
+
+
+def head_to_head_summary(spark: SparkSession, root: str) -> DataFrame:
+    return features.head_to_head_summary(_docs(spark, root))
+
+
+def predict_outcome(spark: SparkSession, root: str) -> DataFrame:
+    return model.predict_outcome_from(features.match_features(_docs(spark, root)))
+
+
+def validate_predictions(spark: SparkSession, root: str) -> DataFrame:
+    feats = features.match_features(_docs(spark, root))
+    return model.validate_predictions(model.predict_outcome_from(feats), feats)
+
+
+# reports
+
+def player_directory(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.player_directory(_docs(spark, root))
+
+
+def team_directory(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.team_directory(_docs(spark, root))
+
+
+def substitution_timing(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.substitution_timing(_docs(spark, root))
+
+
+def player_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.player_season_stats(_docs(spark, root))
+
+
+def top_scorers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_scorers(_docs(spark, root))
+
+
+def player_xg_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.player_xg_summary(_docs(spark, root))
+
+
+def goal_timing_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.goal_timing_distribution(_docs(spark, root))
+
+
+def formation_matchups(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.formation_matchups(_docs(spark, root))
+
+
+def attendance_by_stadium(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.attendance_by_stadium(_docs(spark, root))
+
+
+def referee_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.referee_summary(_docs(spark, root))
+
+
+def comeback_matches(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.comeback_matches(_docs(spark, root))
+
+
+def shot_zone_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.shot_zone_summary(_docs(spark, root))
+
+
+def player_unavailability_report(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.player_unavailability_report(_docs(spark, root))
+
+
+def team_discipline(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.team_discipline(_docs(spark, root))
+
+
+def approx_stat_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_stat_percentiles(_docs(spark, root))
+
+
+def approx_distinct_players(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_players(_docs(spark, root))
+
+
+# quality
+
+def warehouse_tests(spark: SparkSession, root: str) -> DataFrame:
+    run_ts = run_ts_of(spark, root)
+    docs = _docs(spark, root)
+    return quality.warehouse_tests_from({
+        "fact_matches": staging.fact_matches(docs, run_ts),
+        "mart_match_details": marts.mart_match_details(docs, run_ts)})
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_report(_docs(spark, root), run_ts_of(spark, root))
+
+
+def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    return quality.schema_drift(_docs(spark, root), tables.stat_catalog(spark, root))
+
+
+def duplicate_landings(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_landings(_docs(spark, root))
+
+
+def path_id_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.path_id_mismatch(_docs(spark, root))
