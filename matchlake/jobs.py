@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from matchlake.operators import (
     analytics, collections, documents, extraction, features, marts, model, quality, staging,
 )
-from matchlake.sources import tables
+from matchlake import session
+from matchlake.plans import daily, storage, warehouse
+from matchlake.sources import files, tables
+from matchlake.streaming import ingest
 
 
 def run_ts_of(spark: SparkSession, root: str) -> Column:
@@ -314,3 +317,78 @@ def duplicate_landings(spark: SparkSession, root: str) -> DataFrame:
 
 def path_id_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return quality.path_id_mismatch(_docs(spark, root))
+
+
+# stored outputs and plans
+
+def scan_match_json_files(spark: SparkSession, root: str) -> DataFrame:
+    """Scan landed JSON files below ``root`` (a landing area, not the tables folder)."""
+    return files.scan_match_json(spark, root)
+
+
+def write_partitioned_parquet(spark: SparkSession, root: str) -> DataFrame:
+    out = session.work_root(spark, "season-datasets")
+    return storage.write_partitioned_parquet(_docs(spark, root), out, run_ts_of(spark, root))
+
+
+def reprocess_season(spark: SparkSession, root: str, season: str = "2024/2025") -> DataFrame:
+    out = session.work_root(spark, "season-datasets")
+    docs = _docs(spark, root)
+    storage.write_partitioned_parquet(docs, out, run_ts_of(spark, root))
+    return storage.reprocess_season(docs, out, season, run_ts_of(spark, root))
+
+
+def land_match_documents(spark: SparkSession, root: str) -> DataFrame:
+    out = session.work_root(spark, "landing")
+    configs, payloads, docs = tables.team_configs(spark, root), tables.fixture_payloads(spark, root), \
+        _docs(spark, root)
+    landed = storage.landed_documents(configs, payloads, docs)
+    storage.land(landed, f"{out}/raw/json")
+    extraction.ingest_summary(configs, payloads, docs).write.mode("overwrite").parquet(f"{out}/ingest_summary")
+    return landed.select("team_id", "season", "match_id", "landing_key", "loaded_from")
+
+
+def upsert_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the daily landing batches into a stored match table; return the final table.
+
+    The merge keeps the newest landing per match, a maximum, so folding the
+    daily batches in date order equals merging their union in one pass; the
+    stored-table path (``storage.upsert_into``) applies one batch per call.
+    """
+    out = session.work_root(spark, "matches-upsert")
+    docs = _docs(spark, root)
+    storage.upsert_into(spark, out, docs, "all")
+    return storage.stored_matches(spark.read.parquet(storage.latest_version(spark, out)))
+
+
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    out = session.work_root(spark, "warehouse")
+    return warehouse.build_warehouse(_docs(spark, root), out, run_ts_of(spark, root))
+
+
+def incremental_mart_refresh(spark: SparkSession, root: str, days_before_end: int = 60) -> DataFrame:
+    """Marts built from landings up to ``days_before_end`` days before the newest, then refreshed."""
+    out = session.work_root(spark, "marts-refresh")
+    docs = _docs(spark, root)
+    cut = docs.select(F.max("loaded_at") - F.make_dt_interval(days=F.lit(days_before_end))).scalar()
+    return warehouse.incremental_mart_refresh(docs, out, cut, run_ts_of(spark, root))
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    out = session.work_root(spark, "daily")
+    return daily.daily_refresh(spark, root, out, run_ts_of(spark, root))
+
+
+def stream_match_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.stream_match_ingest(spark, root, "match_documents.parquet",
+                                      session.work_root(spark, "stream-ingest"))
+
+
+def stream_league_table(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.stream_league_table(spark, root, "match_documents.parquet",
+                                      session.work_root(spark, "stream-league-table"))
+
+
+def stream_fixture_status(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.stream_fixture_status(spark, root, "fixture_payloads.parquet",
+                                        session.work_root(spark, "stream-fixtures"))

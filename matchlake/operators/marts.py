@@ -30,11 +30,13 @@ DETAIL_PARTS = ("general", "header.teams", "header.status", "content.lineup.home
                 "content.lineup.awayTeam.formation", "content.matchFacts.infoBox", "seo")
 
 
-def _league_names(docs: DataFrame) -> DataFrame:
-    return dim_leagues_from(docs).select("league_id", "league_name", "parent_league_name")
+def _league_names(docs: DataFrame, leagues: DataFrame | None = None) -> DataFrame:
+    """League names to join: a stored dim_leagues when given, else built from ``docs``."""
+    source = leagues if leagues is not None else dim_leagues_from(docs)
+    return source.select("league_id", "league_name", "parent_league_name")
 
 
-def mart_match_details_from(docs: DataFrame, run_ts=None) -> DataFrame:
+def mart_match_details_from(docs: DataFrame, run_ts=None, leagues: DataFrame | None = None) -> DataFrame:
     doc = F.col("doc")
     m = match_columns(doc, run_timestamp(run_ts))
     stadium = stadium_columns(doc)
@@ -50,7 +52,7 @@ def mart_match_details_from(docs: DataFrame, run_ts=None) -> DataFrame:
         stadium["stadium_name"].alias("stadium_name"), stadium["stadium_city"].alias("stadium_city"),
         m["match_status"].alias("match_status"), m["inserted_at"].alias("inserted_at"),
         m["updated_at"].alias("updated_at"))
-    joined = matches.join(_league_names(docs), "league_id", "left")
+    joined = matches.join(_league_names(docs, leagues), "league_id", "left")
     return joined.select(
         "match_id", "match_name", "match_round", "match_datetime", "league_id", "league_name",
         "parent_league_name", "home_team_id", "home_team_name", "away_team_id", "away_team_name",
@@ -66,14 +68,14 @@ def mart_match_details(match_documents: DataFrame, run_ts=None) -> DataFrame:
     return mart_match_details_from(docs, run_ts)
 
 
-def mart_player_performance_from(docs: DataFrame, run_ts=None) -> DataFrame:
+def mart_player_performance_from(docs: DataFrame, run_ts=None, leagues: DataFrame | None = None) -> DataFrame:
     doc = F.col("doc")
     m = match_columns(doc, run_timestamp(run_ts))
     squads = docs.select(
         "match_id", m["match_name"].alias("match_name"), m["match_time_utc"].alias("match_date"),
         m["league_id"].alias("league_id"), m["home_score"].alias("home_score"),
         m["away_score"].alias("away_score"), F.inline(squad_rows(doc)))
-    joined = squads.join(_league_names(docs).drop("parent_league_name"), "league_id", "left")
+    joined = squads.join(_league_names(docs, leagues).drop("parent_league_name"), "league_id", "left")
     return joined.select(
         "player_id", "player_name", "first_name", "last_name", "position_id", "usual_position_id",
         "country_code", "team_id", "team_name", "match_id", "match_name", "match_date",
@@ -90,7 +92,7 @@ def mart_player_performance(match_documents: DataFrame, run_ts=None) -> DataFram
     return mart_player_performance_from(docs, run_ts)
 
 
-def mart_team_statistics_from(docs: DataFrame, run_ts=None) -> DataFrame:
+def mart_team_statistics_from(docs: DataFrame, run_ts=None, leagues: DataFrame | None = None) -> DataFrame:
     doc = F.col("doc")
     m = match_columns(doc, run_timestamp(run_ts))
     g = doc["general"]
@@ -110,7 +112,7 @@ def mart_team_statistics_from(docs: DataFrame, run_ts=None) -> DataFrame:
         "away_team", F.col("item.key").alias("stat_key"), F.col("item.title").alias("stat_name"),
         home_value.alias("home_stat_value"), away_value.alias("away_stat_value"),
         F.col("item.highlighted").alias("is_highlighted"), "home_score", "away_score")
-    joined = rows.join(_league_names(docs).drop("parent_league_name"), "league_id", "left")
+    joined = rows.join(_league_names(docs, leagues).drop("parent_league_name"), "league_id", "left")
     return joined.select(
         "match_id", "match_date", "league_id", "league_name", "home_team_id", "home_team",
         "away_team_id", "away_team", "stat_key", "stat_name", "home_stat_value",

@@ -36,8 +36,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     is read from the session; when it is unset, the caller must set it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set on this session")
     return root.rstrip("/")
@@ -58,3 +56,18 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def work_root(spark: SparkSession, label: str) -> str:
+    """A fresh folder for one job's stored output, below ``spark.checkpoint.dir``.
+
+    On a cluster the setting names a shared folder and must be configured.
+    A local session without it (a test, a laptop) gets a new temporary folder.
+    """
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored outputs")
+        import tempfile
+        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="matchlake-"))
+    return scratch_path(spark, label)
