@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators import (
-    analytics, collections, documents, extraction, features, marts, model, quality, staging,
+    analytics, collections, documents, extraction, features, marts, model, quality, staging, strength,
 )
 from matchlake import session
 from matchlake.plans import daily, storage, warehouse
@@ -392,3 +392,12 @@ def stream_league_table(spark: SparkSession, root: str) -> DataFrame:
 def stream_fixture_status(spark: SparkSession, root: str) -> DataFrame:
     return ingest.stream_fixture_status(spark, root, "fixture_payloads.parquet",
                                         session.work_root(spark, "stream-fixtures"))
+
+
+def elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return strength.elo_ratings(_docs(spark, root))
+
+
+def team_strength_fit(spark: SparkSession, root: str) -> DataFrame:
+    session.work_root(spark, "strength-fit")
+    return strength.team_strength_fit(_docs(spark, root))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchlake.functions.values import number_or_object_int, text_or_object_field, to_int
 from matchlake.operators.collections import (
@@ -24,7 +25,7 @@ from matchlake.operators.staging import (
 )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc_trimmed(names: pd.Series) -> pd.Series:
     """Unicode NFC form with surrounding white space removed (case kept)."""
     return names.str.normalize("NFC").str.strip()

@@ -87,3 +87,26 @@ def test_features_ignore_the_match_own_score(spark):
     b = features.rolling_form_from(with_labels(changed)).where("match_id = 12").collect()
     assert a == b
     assert a[0]["form_matches"] == 2 and a[0]["form_points"] == 2.0
+
+
+def test_elo_matches_sequential_brute_force(spark, tables_dir):
+    from matchlake.operators import strength
+    got = strength.elo_ratings(tables.match_documents(spark, tables_dir))
+    assert_same(got, bf.elo(_results(tables_dir)), ["team_id", "rating", "matches", "peak_rating"])
+
+
+def test_strength_fit_reproduces_goal_totals(spark):
+    from matchlake.operators import strength
+    results = features.team_match_results(tables.match_documents(spark, bf_root()))
+    fit = strength.team_strength_fit_from(results, rounds=10).collect()
+    assert fit and all(r["attack"] >= 0 and r["defence"] >= 0 for r in fit)
+    by_season = {}
+    for r in fit:
+        by_season.setdefault(r["season"], []).append(r["attack"])
+    for values in by_season.values():
+        assert abs(sum(values) / len(values) - 1.0) < 1e-6
+
+
+def bf_root():
+    from tests.conftest import data_dir
+    return data_dir("sf0.01")
