@@ -30,7 +30,7 @@ def run_ts_of(spark: SparkSession, root: str) -> Column:
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
-    return tables.match_documents(spark, root)
+    return tables.spread(tables.match_documents(spark, root))
 
 
 # documents and staging

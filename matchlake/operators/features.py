@@ -138,15 +138,8 @@ def match_xg(shots: DataFrame) -> DataFrame:
 
 
 def xg_features_from(results: DataFrame, shots: DataFrame, n: int = 5) -> DataFrame:
-    xg = match_xg(shots)
-    xg_for = xg.select("match_id", "team_id", F.col("xg").alias("_xg_for"))
-    xg_against = xg.select("match_id", F.col("team_id").alias("opponent_id"), F.col("xg").alias("_xg_against"))
-    joined = (results.join(xg_for, ["match_id", "team_id"], "left")
-              .join(xg_against, ["match_id", "opponent_id"], "left")
-              .withColumn("xg_for", F.coalesce("_xg_for", F.lit(0.0)))
-              .withColumn("xg_against", F.coalesce("_xg_against", F.lit(0.0))))
     w = _previous(n)
-    return joined.select(
+    return with_match_xg(results, shots).select(
         "team_id", "match_id", "xg_for", "xg_against",
         (F.col("goals_for") - F.col("xg_for")).alias("goal_diff_vs_xg"),
         F.avg("xg_for").over(w).alias("roll_xg_for"),
@@ -160,17 +153,41 @@ def xg_features(match_documents: DataFrame, n: int = 5) -> DataFrame:
     return xg_features_from(results, shots, n)
 
 
+def with_match_xg(results: DataFrame, shots: DataFrame) -> DataFrame:
+    """Team result rows with the summed expected goals for and against (0 when none)."""
+    xg = match_xg(shots)
+    xg_for = xg.select("match_id", "team_id", F.col("xg").alias("_xg_for"))
+    xg_against = xg.select("match_id", F.col("team_id").alias("opponent_id"), F.col("xg").alias("_xg_against"))
+    return (results.join(xg_for, ["match_id", "team_id"], "left")
+            .join(xg_against, ["match_id", "opponent_id"], "left")
+            .withColumn("xg_for", F.coalesce("_xg_for", F.lit(0.0)))
+            .withColumn("xg_against", F.coalesce("_xg_against", F.lit(0.0)))
+            .drop("_xg_for", "_xg_against"))
+
+
 def match_features_from(results: DataFrame, shots: DataFrame, n: int = 5) -> DataFrame:
-    keys = ["team_id", "match_id"]
-    form = rolling_form_from(results, n).drop("form_matches")
-    rest = rest_days_from(results).select(*keys, "rest_days")
-    opp = opponent_strength_from(results).select(*keys, "opp_ppg")
-    xg = xg_features_from(results, shots, n).select(*keys, "roll_xg_for", "roll_xg_against")
-    base = results.select(*keys, "kickoff", "season", "is_home", F.col("result").alias("label"))
-    out = base.join(form, keys, "left").join(rest, keys, "left").join(opp, keys, "left").join(xg, keys, "left")
-    return out.select("team_id", "match_id", "kickoff", "season", "is_home", "form_goals_for",
-                      "form_goals_against", "form_points", "rest_days", "opp_ppg", "roll_xg_for",
-                      "roll_xg_against", "label")
+    """All pre-match features in one pass over each team's ordered rows.
+
+    The rolling means, rest days and the team's own prior record share one
+    window sort by team; the opponent's prior record is then read from the
+    other row of the same match. Same-match goals and xG never enter a frame.
+    """
+    w, recent, before = team_window(), _previous(n), _previous(None)
+    per_team = with_match_xg(results, shots).select(
+        "team_id", "match_id", "kickoff", "season", "is_home", F.col("result").alias("label"),
+        F.avg("goals_for").over(recent).alias("form_goals_for"),
+        F.avg("goals_against").over(recent).alias("form_goals_against"),
+        F.avg("points").over(recent).alias("form_points"),
+        F.datediff(F.to_date("kickoff"), F.to_date(F.lag("kickoff").over(w))).alias("rest_days"),
+        F.count(F.lit(1)).over(before).alias("_n"),
+        F.coalesce(F.sum("points").over(before), F.lit(0)).alias("_pts"),
+        F.avg("xg_for").over(recent).alias("roll_xg_for"),
+        F.avg("xg_against").over(recent).alias("roll_xg_against"))
+    opp_n, opp_pts = _other_row(F.col("_n")), _other_row(F.col("_pts"))
+    return per_team.select(
+        "team_id", "match_id", "kickoff", "season", "is_home", "form_goals_for", "form_goals_against",
+        "form_points", "rest_days", F.when(opp_n > 0, opp_pts / opp_n).alias("opp_ppg"),
+        "roll_xg_for", "roll_xg_against", "label")
 
 
 def match_features(match_documents: DataFrame, n: int = 5) -> DataFrame:

@@ -1,25 +1,28 @@
 """Rank a whole DataFrame in a global order without a single-partition window.
 
 ``rank().over(Window.orderBy(...))`` moves every row into one task. Here the
-rows are range-partitioned on the sort key (equal keys always land in the
-same partition), ranked inside each partition by a vectorised pandas pass,
-and shifted by the row counts of all earlier partitions. The only values
-that reach the driver are those counts, one per partition.
+rows are range-partitioned on the sort key, so equal keys always share a
+partition and partition ``i`` holds only keys before those of ``i + 1``, then
+sorted within each partition. ``monotonically_increasing_id`` then encodes
+each row's partition and position in that sorted order; the row number is the
+position plus the row counts of all earlier partitions (one number per
+partition reaches the driver). Tied rows take the smallest row number of
+their key through a window partitioned by the sort key, which the range
+partitioning already satisfies, so no further shuffle is planned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 SortKey = tuple[str, bool, bool]  # (column, ascending, nulls_first)
 
+_POSITION_BITS = 33
+
 
 def _sort_column(name: str, ascending: bool, nulls_first: bool) -> Column:
     c = F.col(name)
@@ -28,63 +31,25 @@ def _sort_column(name: str, ascending: bool, nulls_first: bool) -> Column:
     return c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
 
 
-def _same_as_previous(keys: pd.DataFrame, previous: tuple | None) -> np.ndarray:
-    """Per row: does its key equal the previous row's key (nulls equal nulls)?"""
-    same = np.ones(len(keys), dtype=bool)
-    for name in keys.columns:
-        col = keys[name]
-        prev = col.shift(1)
-        eq = (col == prev).to_numpy(dtype=bool, na_value=False) | (col.isna() & prev.isna()).to_numpy()
-        if previous is not None:
-            first = previous[list(keys.columns).index(name)]
-            value = col.iloc[0]
-            eq[0] = (pd.isna(value) and pd.isna(first)) or (not pd.isna(value) and not pd.isna(first)
-                                                           and value == first)
-        else:
-            eq[0] = False
-        same &= eq
-    return same
-
-
 def global_rank(df: DataFrame, order: Sequence[SortKey], rank_col: str,
                 num_partitions: int | None = None) -> DataFrame:
     """Add ``rank_col``: 1 + the number of rows strictly earlier in ``order``."""
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [_sort_column(*k) for k in order]
-    key_names = [k[0] for k in order]
-    ordered = df.repartitionByRange(max(1, n), *sort_cols).sortWithinPartitions(*sort_cols)
-    out_schema = T.StructType(df.schema.fields + [
-        T.StructField("_part", T.IntegerType()), T.StructField("_local_rank", T.LongType())])
-
-    def rank_partition(batches):
-        part = TaskContext.get().partitionId()
-        seen = 0
-        last_key = None
-        last_rank = 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            keys = pdf[key_names].reset_index(drop=True)
-            same = _same_as_previous(keys, last_key)
-            positions = np.arange(seen + 1, seen + len(pdf) + 1, dtype=np.int64)
-            ranks = pd.Series(np.where(same, np.nan, positions)).ffill()
-            ranks = ranks.fillna(last_rank).astype(np.int64).to_numpy()
-            out = pdf.copy()
-            out["_part"] = np.int32(part)
-            out["_local_rank"] = ranks
-            seen += len(pdf)
-            last_rank = int(ranks[-1])
-            last_key = tuple(keys.iloc[-1].tolist())
-            yield out
-
-    ranked = ordered.mapInPandas(rank_partition, out_schema).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = [k[0] for k in order]
+    ordered = (df.repartitionByRange(max(1, n), *sort_cols).sortWithinPartitions(*sort_cols)
+               .withColumn("_id", F.monotonically_increasing_id())
+               .withColumn("_part", F.shiftright(F.col("_id"), _POSITION_BITS))
+               .withColumn("_pos", F.col("_id").bitwiseAND((1 << _POSITION_BITS) - 1))
+               .persist(StorageLevel.MEMORY_AND_DISK))
     counts = sorted((r["_part"], r["n"]) for r in
-                    ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+                    ordered.groupBy("_part").agg((F.max("_pos") + 1).alias("n")).collect())
     offsets, total = [], 0
     for part, count in counts:
         offsets += [F.lit(part), F.lit(total)]
         total += count
     offset = F.create_map(*offsets)[F.col("_part")] if offsets else F.lit(0)
-    return (ranked.withColumn(rank_col, (F.col("_local_rank") + offset).cast("bigint"))
-            .drop("_part", "_local_rank"))
+    numbered = ordered.withColumn("_row", offset + F.col("_pos") + 1)
+    ranked = numbered.withColumn(rank_col, F.min("_row").over(Window.partitionBy(*keys)).cast("bigint"))
+    return ranked.drop("_id", "_part", "_pos", "_row")

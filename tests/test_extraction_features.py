@@ -110,3 +110,14 @@ def test_strength_fit_reproduces_goal_totals(spark):
 def bf_root():
     from tests.conftest import data_dir
     return data_dir("sf0.01")
+
+
+def test_match_features_equal_the_joined_parts(spark, tables_dir):
+    md = tables.match_documents(spark, tables_dir)
+    keys = ["team_id", "match_id"]
+    joined = (features.rolling_form(md).join(features.rest_days(md), keys)
+              .join(features.opponent_strength(md), keys).join(features.xg_features(md), keys))
+    cols = ["team_id", "match_id", "form_goals_for", "form_goals_against", "form_points", "rest_days",
+            "opp_ppg", "roll_xg_for", "roll_xg_against"]
+    from tests.helpers import spark_rows
+    assert spark_rows(features.match_features(md), cols) == spark_rows(joined, cols)
