@@ -9,6 +9,7 @@ trains distributed over the feature rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
@@ -29,18 +30,50 @@ def _prepared(features: DataFrame) -> DataFrame:
          .when(F.col("label") == "loss", 2.0)).alias("label_index"))
 
 
-def fit_outcome_model(features: DataFrame, cutoff: str = "2024/2025", reg_param: float = 0.05) -> PipelineModel:
-    """Fit imputer, scaler and multinomial logistic regression on seasons before ``cutoff``."""
-    train = _prepared(features).where((F.col("season") < cutoff) & F.col("label_index").isNotNull())
+REG_GRID = (0.01, 0.1, 1.0, 10.0, 100.0)
+
+
+def _pipeline(reg_param: float) -> Pipeline:
     imputed = [f"{c}_imp" for c in FEATURES]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=FEATURES, outputCols=imputed, strategy="mean"),
         VectorAssembler(inputCols=imputed, outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
-                           regParam=reg_param, elasticNetParam=0.0, maxIter=100),
+                           regParam=reg_param, elasticNetParam=0.0, maxIter=50),
     ])
-    return pipeline.fit(train)
+    return pipeline
+
+
+def _mean_log_loss(model: PipelineModel, rows: DataFrame) -> float:
+    scored = model.transform(rows).withColumn("_p", vector_to_array("probability"))
+    p_actual = F.col("_p")[F.col("label_index").cast("int")]
+    value = scored.agg(F.avg(-F.log(F.greatest(p_actual, F.lit(1e-15))))).first()[0]
+    return float("inf") if value is None else value
+
+
+def fit_outcome_model(features: DataFrame, cutoff: str = "2024/2025",
+                      reg_grid: tuple[float, ...] = REG_GRID) -> PipelineModel:
+    """Fit imputer, scaler and multinomial logistic regression on seasons before ``cutoff``.
+
+    The regularisation strength is chosen by log loss on the latest training
+    season with the model fitted on the seasons before it (a time-ordered
+    split, so later seasons never inform earlier ones); the chosen setting is
+    then refitted on all training seasons. Strong settings shrink towards the
+    training label frequencies, so a noisy feed falls back to that prior.
+    """
+    train = (_prepared(features).where((F.col("season") < cutoff) & F.col("label_index").isNotNull())
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    seasons = [r["season"] for r in train.select("season").distinct().orderBy("season").collect()]
+    best = reg_grid[-1]
+    if len(seasons) >= 2:
+        fit_part = train.where(F.col("season") < seasons[-1])
+        check_part = train.where(F.col("season") == seasons[-1])
+        losses = {reg: _mean_log_loss(_pipeline(reg).fit(fit_part), check_part) for reg in reg_grid}
+        best = min(losses, key=lambda reg: (losses[reg], -reg))
+    model = _pipeline(best).fit(train)
+    train.unpersist()
+    return model
 
 
 def predict_with(model: PipelineModel, features: DataFrame, cutoff: str = "2024/2025") -> DataFrame:

@@ -467,3 +467,212 @@ def elo(results, k=20.0, start=1500.0):
             count[t] += 1
             peak[t] = max(peak.get(t, -math.inf), rating[t])
     return [{"team_id": t, "rating": rating[t], "matches": count[t], "peak_rating": peak[t]} for t in rating]
+
+
+# --------------------------------------------------------------- collections
+
+def fact_goals(current):
+    out = []
+    for mid, r in current.items():
+        events = obj(get(r["doc"], "header", "events"))
+        for field, side in (("homeTeamGoals", "home"), ("awayTeamGoals", "away")):
+            for key, lst in obj(events.get(field)).items():
+                for ev in arr(lst):
+                    ev = obj(ev)
+                    score = ev.get("newScore")
+                    out.append({"match_id": mid, "event_id": as_long(ev.get("eventId")), "side": side,
+                                "scorer_key": key, "player_id": as_long(ev.get("playerId")),
+                                "minute": as_int(ev.get("time")), "is_own_goal": ev.get("ownGoal") is True,
+                                "home_score_after": as_int(get(score, 0)), "away_score_after": as_int(get(score, 1)),
+                                "assist_player_id": as_long(ev.get("assistPlayerId"))})
+    return out
+
+
+def fact_shots(current):
+    out = []
+    for mid, r in current.items():
+        for s in arr(get(r["doc"], "content", "shotmap", "shots")):
+            s = obj(s)
+            out.append({"match_id": mid, "shot_id": as_long(s.get("id")), "team_id": as_int(s.get("teamId")),
+                        "player_id": as_long(s.get("playerId")), "event_type": as_text(s.get("eventType")),
+                        "minute": as_int(s.get("min")), "x": as_double(s.get("x")), "y": as_double(s.get("y")),
+                        "expected_goals": as_double(s.get("expectedGoals")),
+                        "expected_goals_on_target": as_double(s.get("expectedGoalsOnTarget")),
+                        "is_on_target": as_bool(s.get("isOnTarget")), "is_own_goal": as_bool(s.get("isOwnGoal"))})
+    return out
+
+
+def match_context(current):
+    out = []
+    for mid, r in current.items():
+        d = r["doc"]
+        info = obj(get(d, "content", "matchFacts", "infoBox"))
+        att = info.get("Attendance")
+        events = obj(get(d, "header", "events"))
+
+        def reds(field):
+            return sum(len(arr(v)) for v in obj(events.get(field)).values())
+
+        out.append({"match_id": mid, "referee_name": as_text(get(info, "Referee", "text")),
+                    "referee_country": as_text(get(info, "Referee", "country")),
+                    "tournament_id": as_long(get(info, "Tournament", "id")),
+                    "tournament_round": as_text(get(info, "Tournament", "roundName")),
+                    "attendance": as_int(att.get("number")) if isinstance(att, dict) else as_int(att),
+                    "home_coach_id": as_long(get(d, "content", "lineup", "homeTeam", "coach", "id")),
+                    "home_coach_name": as_text(get(d, "content", "lineup", "homeTeam", "coach", "name")),
+                    "away_coach_id": as_long(get(d, "content", "lineup", "awayTeam", "coach", "id")),
+                    "away_coach_name": as_text(get(d, "content", "lineup", "awayTeam", "coach", "name")),
+                    "home_red_cards": reds("homeTeamRedCards"), "away_red_cards": reds("awayTeamRedCards")})
+    return out
+
+
+def head_to_head(current):
+    out = []
+    for mid, r in current.items():
+        for i, m in enumerate(arr(get(r["doc"], "content", "h2h", "matches"))):
+            m = obj(m)
+            score = as_text(get(m, "status", "scoreStr"))
+            hit = re.fullmatch(r"([0-9]+)\s*-\s*([0-9]+)", score) if isinstance(score, str) else None
+            out.append({"match_id": mid, "seq": i, "meeting_time": as_ts(get(m, "time", "utcTime")),
+                        "home_team_id": as_long(get(m, "home", "id")), "away_team_id": as_long(get(m, "away", "id")),
+                        "score_str": score, "home_goals": int(hit.group(1)) if hit else None,
+                        "away_goals": int(hit.group(2)) if hit else None})
+    return out
+
+
+# ------------------------------------------------------------------- reports
+
+def league_and_season(current):
+    return {mid: (as_int(get(r["doc"], "general", "leagueId")), as_text(get(r["doc"], "general", "parentLeagueSeason")))
+            for mid, r in current.items()}
+
+
+def top_scorers(current, k=10):
+    ls = league_and_season(current)
+    goals = defaultdict(int)
+    for g in fact_goals(current):
+        if not g["is_own_goal"] and g["player_id"] is not None:
+            goals[ls[g["match_id"]] + (g["player_id"],)] += 1
+    out = []
+    for (lg, season, player), n in goals.items():
+        rank = 1 + sum(1 for (l2, s2, _), m in goals.items() if (l2, s2) == (lg, season) and m > n)
+        if rank <= k:
+            out.append({"league_id": lg, "season": season, "player_id": player, "goals": n, "scorer_rank": rank})
+    return out
+
+
+def goal_timing(current):
+    ls = league_and_season(current)
+    counts = defaultdict(int)
+    for g in fact_goals(current):
+        if g["minute"] is None:
+            continue
+        bucket = min(max(math.ceil(g["minute"] / 15), 1), 6)
+        counts[ls[g["match_id"]] + (bucket,)] += 1
+    totals = defaultdict(int)
+    for (lg, s, _), n in counts.items():
+        totals[(lg, s)] += n
+    return [{"league_id": lg, "season": s, "bucket": b, "goals": n, "share": n / totals[(lg, s)]}
+            for (lg, s, b), n in counts.items()]
+
+
+def player_xg(current):
+    agg = {}
+    for s in fact_shots(current):
+        if s["player_id"] is None or s["is_own_goal"] is True:
+            continue
+        a = agg.setdefault(s["player_id"], {"shots": 0, "on_target": 0, "goals": 0, "xg": 0.0, "xgot": None})
+        a["shots"] += 1
+        a["on_target"] += s["is_on_target"] is True
+        a["goals"] += s["event_type"] == "Goal"
+        if s["expected_goals"] is not None:
+            a["xg"] += s["expected_goals"]
+        if s["expected_goals_on_target"] is not None:
+            a["xgot"] = (a["xgot"] or 0.0) + s["expected_goals_on_target"]
+    return [dict(a, player_id=p, goals_minus_xg=a["goals"] - a["xg"]) for p, a in agg.items()]
+
+
+def comebacks(current):
+    goals = defaultdict(list)
+    for g in fact_goals(current):
+        if g["home_score_after"] is not None and g["away_score_after"] is not None:
+            goals[g["match_id"]].append(g)
+    out = []
+    for mid, r in current.items():
+        m = fact_match(mid, r["doc"])
+        h, a = m["home_score"], m["away_score"]
+        if m["match_status"] != "finished" or h is None or a is None or h == a or not goals[mid]:
+            continue
+        home_won = h > a
+        deficit = max((g["away_score_after"] - g["home_score_after"]) if home_won
+                      else (g["home_score_after"] - g["away_score_after"]) for g in goals[mid])
+        if deficit > 0:
+            out.append({"match_id": mid, "winner_side": "home" if home_won else "away", "max_deficit": deficit,
+                        "final_margin": abs(h - a)})
+    return out
+
+
+def team_discipline(current):
+    agg = defaultdict(lambda: [0, 0, 0])
+    for mid, r in current.items():
+        d = r["doc"]
+        season = as_text(get(d, "general", "parentLeagueSeason"))
+        timeline = arr(get(d, "content", "matchFacts", "events", "events"))
+        events = obj(get(d, "header", "events"))
+        for side, key, is_home in (("homeTeam", "homeTeamRedCards", True), ("awayTeam", "awayTeamRedCards", False)):
+            team = as_int(get(d, "general", side, "id"))
+            if team is None:
+                continue
+            a = agg[(team, season)]
+            a[0] += 1
+            a[1] += sum(1 for e in timeline if isinstance(e, dict) and e.get("type") == "Card"
+                        and e.get("card") == "Yellow" and e.get("isHome") is is_home)
+            a[2] += sum(len(arr(v)) for v in obj(events.get(key)).values())
+    return [{"team_id": t, "season": s, "matches": a[0], "yellow_cards": a[1], "red_cards": a[2]}
+            for (t, s), a in agg.items()]
+
+
+def player_directory(current):
+    import unicodedata
+    kick = {mid: as_ts(get(r["doc"], "general", "matchTimeUTCDate")) for mid, r in current.items()}
+    rows = defaultdict(list)
+    for p in dim_players(current):
+        if p["player_id"] is not None:
+            rows[p["player_id"]].append(p)
+    out = []
+    low = datetime.min.replace(tzinfo=timezone.utc)
+    for pid, ps in rows.items():
+        def normal(name):
+            return unicodedata.normalize("NFC", name).strip() if name is not None else None
+        best = max(ps, key=lambda p: (kick[p["match_id"]] is not None, kick[p["match_id"]] or low, p["match_id"],
+                                      normal(p["player_name"]) is not None, normal(p["player_name"]) or ""))
+        kicks = [kick[p["match_id"]] for p in ps if kick[p["match_id"]] is not None]
+        out.append({"player_id": pid, "player_name": normal(best["player_name"]),
+                    "first_seen": min(kicks) if kicks else None, "last_seen": max(kicks) if kicks else None,
+                    "entries": len(ps), "teams": len({p["team_id"] for p in ps if p["team_id"] is not None}),
+                    "name_variants": len({p["player_name"] for p in ps if p["player_name"] is not None}),
+                    "normal_names": len({normal(p["player_name"]) for p in ps if p["player_name"] is not None})})
+    return out
+
+
+def player_season_stats(current):
+    seasons = {mid: as_text(get(r["doc"], "general", "parentLeagueSeason")) for mid, r in current.items()}
+    agg = defaultdict(lambda: {"starts": 0, "sub_appearances": 0, "unavailable": 0, "r": [], "goals": 0, "assists": 0})
+    for p in dim_players(current):
+        if p["player_id"] is None:
+            continue
+        a = agg[(p["player_id"], seasons[p["match_id"]])]
+        a["starts"] += p["role"] == "starter"
+        a["sub_appearances"] += p["role"] == "sub" and p["sub_in_time"] is not None
+        a["unavailable"] += p["role"] == "unavailable"
+        if p["role"] in ("starter", "sub") and p["rating"] is not None:
+            a["r"].append(p["rating"])
+    for g in fact_goals(current):
+        if g["player_id"] is not None and not g["is_own_goal"]:
+            agg[(g["player_id"], seasons[g["match_id"]])]["goals"] += 1
+        if g["assist_player_id"] is not None:
+            agg[(g["assist_player_id"], seasons[g["match_id"]])]["assists"] += 1
+    return [{"player_id": p, "season": s, "appearances": a["starts"] + a["sub_appearances"], "starts": a["starts"],
+             "sub_appearances": a["sub_appearances"], "unavailable": a["unavailable"],
+             "avg_rating": sum(a["r"]) / len(a["r"]) if a["r"] else None, "goals": a["goals"], "assists": a["assists"]}
+            for (p, s), a in agg.items()]
