@@ -304,7 +304,9 @@ def warehouse_tests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_report(_docs(spark, root), run_ts_of(spark, root))
+    """Rule failures, stored as the quarantine table below the session's checkpoint folder."""
+    report = quality.quality_report(_docs(spark, root), run_ts_of(spark, root))
+    return quality.write_quarantine(report, session.work_root(spark, "quarantine"))
 
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:

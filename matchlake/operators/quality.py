@@ -155,3 +155,15 @@ def path_id_mismatch(match_documents: DataFrame) -> DataFrame:
     return parsed.where(F.col("path_match_id").isNull() | F.col("match_id").isNull()
                         | (F.col("path_match_id") != F.col("match_id"))).select(
         "source_file", "loaded_at", "path_match_id", "match_id")
+
+
+def write_quarantine(report: DataFrame, path: str) -> DataFrame:
+    """Store the failing (rule, match_id, detail) rows as the quarantine table and read it back."""
+    report.write.mode("overwrite").parquet(path)
+    return report.sparkSession.read.parquet(path)
+
+
+def without_quarantined(table: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose match is not quarantined, for consumers that ask for it."""
+    flagged = quarantine.where(F.col("match_id").isNotNull()).select("match_id").distinct()
+    return table.join(flagged, "match_id", "left_anti")

@@ -102,7 +102,8 @@ def stream_match_ingest(spark: SparkSession, folder: str, file_glob: str, work_d
          quarantine=f"{work_dir}/quarantine", rejected=rejected)
     first = spark.read.parquet(f"{work_dir}/versions_updates").groupBy("match_id", "body_hash").agg(
         F.min("_first").alias("_first"))
-    return versions_table(first)
+    versions_table(first).write.mode("overwrite").parquet(f"{work_dir}/versions")
+    return spark.read.parquet(f"{work_dir}/versions")
 
 
 # ------------------------------------------------------- stream_league_table
@@ -128,13 +129,9 @@ def _results_of_batch(batch: DataFrame) -> DataFrame:
                          *[c for c in results.columns if c != "match_id"])
 
 
-def stream_league_table(spark: SparkSession, folder: str, file_glob: str, work_dir: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """League standings kept current as documents (and corrections) arrive."""
-    source = read_table_stream(spark, folder, file_glob, MATCH_DOCUMENTS, max_files_per_trigger)
-    _run(current_match_stream(source), f"{work_dir}/match_updates", f"{work_dir}/checkpoint_matches",
-         transform=_results_of_batch)
-    updates = spark.read.parquet(f"{work_dir}/match_updates")
+def current_results(spark: SparkSession, updates_path: str) -> DataFrame:
+    """Team result rows of each match's newest version among all stored updates."""
+    updates = spark.read.parquet(updates_path)
     newest = updates.groupBy("match_id").agg(
         F.max(F.struct(F.col("_version.version_loaded_at"), F.col("_version.version_file"),
                        F.col("_body"))).alias("_newest"))
@@ -142,8 +139,44 @@ def stream_league_table(spark: SparkSession, folder: str, file_glob: str, work_d
         (F.col("_version.version_loaded_at") == F.col("_newest.version_loaded_at"))
         & (F.col("_version.version_file") == F.col("_newest.version_file"))
         & (F.col("_body") == F.col("_newest._body")))
-    results = chosen.where(F.col("team_id").isNotNull()).dropDuplicates(["match_id", "is_home"])
-    return league_table_from(results)
+    return chosen.where(F.col("team_id").isNotNull()).dropDuplicates(["match_id", "is_home"]).drop(
+        "_version", "_body", "_newest")
+
+
+def _partition_keys() -> list:
+    """Text keys for the stored standings' (league, season) partitions; null keeps its own."""
+    return [F.coalesce(F.col("league_id").cast("string"), F.lit("none")).alias("_league"),
+            F.coalesce(F.col("season"), F.lit("none")).alias("_season")]
+
+
+def stream_league_table(spark: SparkSession, folder: str, file_glob: str, work_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """League standings kept current as documents (and corrections) arrive.
+
+    After each micro-batch the stored table ``<work_dir>/league_table`` is
+    rewritten for the (league, season) pairs the batch touched, before and
+    after a correction, with dynamic partition overwrite; other standings stay.
+    """
+    source = read_table_stream(spark, folder, file_glob, MATCH_DOCUMENTS, max_files_per_trigger)
+    updates_path = f"{work_dir}/match_updates"
+    table_path = f"{work_dir}/league_table"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        results = _results_of_batch(batch)
+        results.write.mode("overwrite").parquet(f"{updates_path}/batch={batch_id}")
+        all_updates = spark.read.parquet(updates_path)
+        touched = (all_updates.join(results.select("match_id").distinct(), "match_id", "left_semi")
+                   .where(F.col("team_id").isNotNull()).select(*_partition_keys()).distinct())
+        table = league_table_from(current_results(spark, updates_path)).select("*", *_partition_keys())
+        (table.join(touched, ["_league", "_season"], "left_semi")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_league", "_season").parquet(table_path))
+
+    query = (current_match_stream(source).writeStream.outputMode("update").foreachBatch(write_batch)
+             .option("checkpointLocation", f"{work_dir}/checkpoint_matches")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return league_table_from(current_results(spark, updates_path))
 
 
 # ----------------------------------------------------- stream_fixture_status
@@ -158,7 +191,18 @@ def stream_fixture_status(spark: SparkSession, folder: str, file_glob: str, work
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Each fixture's latest listed status as fixture list fetches arrive."""
     source = read_table_stream(spark, folder, file_glob, FIXTURE_PAYLOADS, max_files_per_trigger)
-    _run(fixture_status_stream(source), f"{work_dir}/fixture_updates", f"{work_dir}/checkpoint_fixtures")
+    updates_path = f"{work_dir}/fixture_updates"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{updates_path}/batch={batch_id}")
+        # Fixtures listed as finished in this batch: candidates for the re-fetch window.
+        (batch.where(F.col("_row.finished")).select("fixture_id", F.col("_row.fetched_at").alias("fetched_at"))
+         .write.mode("overwrite").parquet(f"{work_dir}/newly_finished/batch={batch_id}"))
+
+    query = (fixture_status_stream(source).writeStream.outputMode("update").foreachBatch(write_batch)
+             .option("checkpointLocation", f"{work_dir}/checkpoint_fixtures")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
     latest = spark.read.parquet(f"{work_dir}/fixture_updates").groupBy("fixture_id").agg(
         F.max("_row").alias("_row"))
     return latest.select("fixture_id", *[F.col(f"_row.{c}").alias(c) for c in

@@ -57,3 +57,12 @@ def test_match_ingest_versions(spark):
     cols = ["match_id", "first_loaded_at", "source_file", "version", "is_latest"]
     assert spark_rows(got, cols) == spark_rows(first, cols)
     assert os.path.isdir(os.path.join(work, "quarantine"))
+
+
+def test_stored_league_table_follows_the_stream(spark):
+    root = data_dir("odd")
+    src = split_by_loaded_at(root, "match_documents", "loaded_at", 3)
+    work = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    got = ingest.stream_league_table(spark, src, "*.parquet", work, max_files_per_trigger=1)
+    stored = spark.read.parquet(os.path.join(work, "league_table")).drop("_league", "_season")
+    assert spark_rows(stored, got.columns) == spark_rows(got, got.columns)
