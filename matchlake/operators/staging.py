@@ -182,6 +182,27 @@ def dim_teams(match_documents: DataFrame, run_ts=None) -> DataFrame:
     return dim_teams_from(docs, run_ts)
 
 
+def union_team_sides(docs: DataFrame, run_ts=None) -> DataFrame:
+    """The team rows built as home rows plus away rows (typed nulls for the stadium).
+
+    Same rows as :func:`dim_teams_from`, which builds both sides in one
+    generator pass; this form reads the documents twice and exists for
+    callers that assemble sides separately.
+    """
+    rows = dim_teams_from(docs, run_ts)
+    home = rows.where(F.col("team_side") == "home")
+    away = rows.where(F.col("team_side") == "away").select(
+        "match_id", "team_id", "team_name", "country_code", "team_side", "inserted_at")
+    return home.unionByName(away, allowMissingColumns=True).select(rows.columns)
+
+
+def teams_by_side(teams: DataFrame, side: str) -> DataFrame:
+    """Team rows of one side, named for that side: ``home_team_id``, ``home_stadium_name``..."""
+    rows = teams.where(F.col("team_side") == side)
+    keep = ["team_id", "team_name"] + (["stadium_name", "stadium_city"] if side == "home" else [])
+    return rows.select("match_id", *[F.col(c).alias(f"{side}_{c}") for c in keep])
+
+
 # ---------------------------------------------------------------- dim_leagues
 
 def dim_leagues_from(docs: DataFrame, run_ts=None) -> DataFrame:
