@@ -96,7 +96,7 @@ def _goals_with_match(match_documents: DataFrame) -> DataFrame:
     doc = F.col("doc")
     keyed = docs.select("match_id", "doc", to_int(doc["general"]["leagueId"]).alias("league_id"),
                         season(doc).alias("season"))
-    return fact_goals_from(keyed).join(keyed.drop("doc"), "match_id")
+    return fact_goals_from(keyed, ("league_id", "season"))
 
 
 def player_season_stats(match_documents: DataFrame) -> DataFrame:
@@ -111,9 +111,7 @@ def player_season_stats(match_documents: DataFrame) -> DataFrame:
         F.when(played, F.col("rating")).alias("_rating_sum"),
         F.when(played & F.col("rating").isNotNull(), 1).otherwise(0).cast("long").alias("_rating_n"),
         F.lit(0).cast("long").alias("goals"), F.lit(0).cast("long").alias("assists"))
-    docs = current_parsed(match_documents, "general", "header.events")
-    goals = fact_goals_from(docs.select("match_id", "doc")).join(
-        docs.select("match_id", season(F.col("doc")).alias("season")), "match_id")
+    goals = _goals_with_match(match_documents)
     zero = F.lit(0).cast("long")
     scorer_part = goals.where(F.col("player_id").isNotNull() & ~F.col("is_own_goal")).select(
         "player_id", "season", zero.alias("starts"), zero.alias("sub_appearances"),
@@ -164,9 +162,8 @@ def comeback_matches(match_documents: DataFrame) -> DataFrame:
                           m["away_score"].alias("away_score"), m["match_status"].alias("match_status")).where(
         (F.col("match_status") == "finished") & F.col("home_score").isNotNull()
         & F.col("away_score").isNotNull() & (F.col("home_score") != F.col("away_score")))
-    goals = fact_goals_from(decided.select("match_id", "doc")).where(
+    scored = fact_goals_from(decided, ("home_score", "away_score")).where(
         F.col("home_score_after").isNotNull() & F.col("away_score_after").isNotNull())
-    scored = goals.join(decided.drop("doc", "match_status"), "match_id")
     home_won = F.col("home_score") > F.col("away_score")
     deficit = F.when(home_won, F.col("away_score_after") - F.col("home_score_after")) \
         .otherwise(F.col("home_score_after") - F.col("away_score_after"))

@@ -80,12 +80,13 @@ def fact_player_stats(match_documents: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- fact_goals
 
-def fact_goals_from(docs: DataFrame) -> DataFrame:
+def fact_goals_from(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Goal rows of parsed documents; ``carry`` names document-level columns to keep on each row."""
     events = F.col("doc.header.events")
-    goals = docs.select("match_id", F.inline(_both_sides(events, "homeTeamGoals", "awayTeamGoals")))
+    goals = docs.select("match_id", *carry, F.inline(_both_sides(events, "homeTeamGoals", "awayTeamGoals")))
     ev = F.col("event")
     return goals.select(
-        "match_id", to_long(ev["eventId"]).alias("event_id"), "side",
+        "match_id", *carry, to_long(ev["eventId"]).alias("event_id"), "side",
         F.col("key").alias("scorer_key"), to_long(ev["playerId"]).alias("player_id"),
         to_int(ev["time"]).alias("minute"),
         F.coalesce(ev["ownGoal"], F.lit(False)).alias("is_own_goal"),
