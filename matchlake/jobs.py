@@ -323,9 +323,9 @@ def path_id_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 # stored outputs and plans
 
-def scan_match_json_files(spark: SparkSession, root: str) -> DataFrame:
-    """Scan landed JSON files below ``root`` (a landing area, not the tables folder)."""
-    return files.scan_match_json(spark, root)
+def scan_landing_area(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Scan landed JSON files below a landing area (not a tables folder)."""
+    return files.scan_match_json(spark, landing_root)
 
 
 def write_partitioned_parquet(spark: SparkSession, root: str) -> DataFrame:
