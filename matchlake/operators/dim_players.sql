@@ -1,3 +1,6 @@
+-- Audit columns carry the run timestamp: the newest landing time.
+SELECT q.*, (SELECT max(loaded_at) FROM match_documents) AS inserted_at
+FROM (
 WITH eligible AS (
     SELECT source_file, loaded_at, body,
            CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.general') = 'OBJECT'
@@ -43,3 +46,4 @@ SELECT match_id, CASE WHEN json_type(t, '$.id') IN ('UBIGINT', 'BIGINT') THEN TR
        CASE WHEN role = 'unavailable' THEN p->>'$.unavailability.type' END AS unavailability_type,
        CASE WHEN role = 'unavailable' THEN p->>'$.unavailability.expectedReturn' END AS expected_return
 FROM squads
+) AS q

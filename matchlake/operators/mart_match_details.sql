@@ -1,3 +1,6 @@
+-- Audit columns carry the run timestamp: the newest landing time.
+SELECT q.*, (SELECT max(loaded_at) FROM match_documents) AS inserted_at, (SELECT max(loaded_at) FROM match_documents) AS updated_at
+FROM (
 WITH eligible AS (
     SELECT source_file, loaded_at, body,
            CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.general') = 'OBJECT'
@@ -65,3 +68,4 @@ details AS (
 SELECT match_id, match_name, match_round, match_datetime, league_id, league_name, parent_league_name, home_team_id,
        home_team_name, away_team_id, away_team_name, home_score, away_score, result, home_formation, away_formation,
        stadium_name, stadium_city, match_status FROM details
+) AS q

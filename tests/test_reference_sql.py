@@ -30,6 +30,7 @@ def test_job_equals_reference_sql(spark, name, dataset):
     root = data_dir(dataset)
     columns, want = duckdb_rows(root, SQL[name])
     df = getattr(jobs, name)(spark, root)
+    assert columns == df.columns
     got = Counter(tuple(norm(r[c]) for c in columns) for r in df.select(*columns).collect())
     missing, extra = want - got, got - want
     assert not missing and not extra, f"missing={list(missing.items())[:3]} extra={list(extra.items())[:3]}"
