@@ -95,12 +95,17 @@ def rolling_form(match_documents: DataFrame, n: int = 5) -> DataFrame:
     return rolling_form_from(team_match_results(match_documents), n)
 
 
+def utc_day(ts: Column) -> Column:
+    """Days since 1970-01-01 of the UTC date of a timestamp, whatever the session time zone."""
+    return F.floor(F.unix_seconds(ts) / 86400)
+
+
 def rest_days_from(results: DataFrame) -> DataFrame:
     w = team_window()
     previous_kickoff = F.lag("kickoff").over(w)
     return results.select(
         "team_id", "match_id", F.lag("match_id").over(w).alias("previous_match_id"),
-        F.datediff(F.to_date("kickoff"), F.to_date(previous_kickoff)).alias("rest_days"))
+        (utc_day(F.col("kickoff")) - utc_day(previous_kickoff)).cast("int").alias("rest_days"))
 
 
 def rest_days(match_documents: DataFrame) -> DataFrame:
@@ -178,7 +183,7 @@ def match_features_from(results: DataFrame, shots: DataFrame, n: int = 5) -> Dat
         F.avg("goals_for").over(recent).alias("form_goals_for"),
         F.avg("goals_against").over(recent).alias("form_goals_against"),
         F.avg("points").over(recent).alias("form_points"),
-        F.datediff(F.to_date("kickoff"), F.to_date(F.lag("kickoff").over(w))).alias("rest_days"),
+        (utc_day(F.col("kickoff")) - utc_day(F.lag("kickoff").over(w))).cast("int").alias("rest_days"),
         F.count(F.lit(1)).over(before).alias("_n"),
         F.coalesce(F.sum("points").over(before), F.lit(0)).alias("_pts"),
         F.avg("xg_for").over(recent).alias("roll_xg_for"),

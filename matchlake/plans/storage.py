@@ -137,10 +137,6 @@ def merge_batch(stored: DataFrame | None, batch_documents: DataFrame) -> DataFra
                                         "home_score", "away_score", "match_status")])
 
 
-def batch_dates(match_documents: DataFrame) -> Column:
-    return F.to_date(F.col("loaded_at"))
-
-
 def upsert_into(spark: SparkSession, table_root: str, batch_documents: DataFrame, batch_label: str) -> str:
     """Merge one batch into the stored table and publish a new version; returns its path.
 

@@ -121,3 +121,17 @@ def test_match_features_equal_the_joined_parts(spark, tables_dir):
             "opp_ppg", "roll_xg_for", "roll_xg_against"]
     from tests.helpers import spark_rows
     assert spark_rows(features.match_features(md), cols) == spark_rows(joined, cols)
+
+
+def test_rest_days_use_utc_dates_in_any_session_zone(spark):
+    # Made-up kickoffs: 23:30 UTC and 00:30 UTC the next day are one calendar day apart in UTC.
+    rows = [(1, 10, 2, "2024-01-01 23:30:00", 1, 0), (1, 11, 3, "2024-01-02 00:30:00", 0, 0)]
+    df = spark.createDataFrame(rows, "team_id int, match_id long, opponent_id int, kickoff string, "
+                                     "goals_for int, goals_against int").withColumn("kickoff", F.to_utc_timestamp("kickoff", "UTC"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = {r["match_id"]: r["rest_days"] for r in features.rest_days_from(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {10: None, 11: 1}
