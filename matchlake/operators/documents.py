@@ -92,9 +92,12 @@ def current_documents(match_documents: DataFrame, with_counts: bool = True) -> D
     eligible = eligible_documents(match_documents)
     newest = F.max(F.struct("loaded_at", "source_file", "body")).alias("_kept")
     if with_counts:
+        # One aggregate keeps the probe parse single. Spark plans the distinct count as a
+        # first exchange on (match_id, source_file), where map-side merging leaves one body
+        # per file and partition, then one on match_id carrying one merged body per match
+        # and partition.
         grouped = eligible.groupBy("match_id").agg(
-            newest, F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("source_file").alias("n_files"))
+            newest, F.count(F.lit(1)).alias("n_rows"), F.count_distinct("source_file").alias("n_files"))
         extra = [F.col("n_rows"), F.col("n_files")]
     else:
         grouped = eligible.groupBy("match_id").agg(newest)
