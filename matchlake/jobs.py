@@ -396,6 +396,8 @@ def stream_fixture_status(spark: SparkSession, root: str) -> DataFrame:
                                         session.work_root(spark, "stream-fixtures"))
 
 
+# team strength
+
 def elo_ratings(spark: SparkSession, root: str) -> DataFrame:
     return strength.elo_ratings(_docs(spark, root))
 
