@@ -146,10 +146,18 @@ def match_results_feed(match_documents: DataFrame, run_ts=None) -> DataFrame:
 
 
 def player_rating_summary_from(performance: DataFrame) -> DataFrame:
+    """Average ratings are summed in decimal arithmetic, so equal averages tie exactly.
+
+    A floating-point mean depends on summation order (6.6 and 7.4 may average to
+    6.999...), which would make ranks and bands depend on how rows were partitioned.
+    """
     groups = performance.groupBy("team_name", "player_name").agg(
-        F.count(F.lit(1)).alias("matches_played"), F.avg("rating").alias("avg_rating"))
-    groups = groups.withColumn("performance_category", labels.rating_band(F.col("avg_rating")))
-    return global_rank(groups, [("avg_rating", False, False)], "rating_rank")
+        F.count(F.lit(1)).alias("matches_played"),
+        F.avg(F.col("rating").cast("decimal(24,10)")).alias("_avg_exact"))
+    groups = groups.select(
+        "team_name", "player_name", "matches_played", F.col("_avg_exact").cast("double").alias("avg_rating"),
+        labels.rating_band(F.col("_avg_exact")).alias("performance_category"), "_avg_exact")
+    return global_rank(groups, [("_avg_exact", False, False)], "rating_rank").drop("_avg_exact")
 
 
 def player_rating_summary(match_documents: DataFrame) -> DataFrame:
