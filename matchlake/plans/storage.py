@@ -98,7 +98,7 @@ def land(landed: DataFrame, landing_root: str) -> None:
     run and keeps the rest, and a rerun leaves exactly one copy per key.
     """
     (landed.select(F.col("folder").alias("team"), F.col("season_folder").alias("season"), "body")
-     .repartition("team", "season").sortWithinPartitions("body")
+     .repartition("team", "season")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("team", "season").text(landing_root))
 
