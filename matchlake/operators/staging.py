@@ -205,19 +205,28 @@ def teams_by_side(teams: DataFrame, side: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dim_leagues
 
-def dim_leagues_from(docs: DataFrame, run_ts=None) -> DataFrame:
+def league_candidates(docs: DataFrame) -> DataFrame:
+    """One narrow row per document with a league: the league attributes and their recency."""
     g = F.col("doc.general")
-    rows = docs.select(
-        to_int(g["leagueId"]).alias("league_id"),
+    return docs.select(
+        "match_id", to_int(g["leagueId"]).alias("league_id"),
         F.struct(kickoff(F.col("doc")).alias("kickoff"), F.col("match_id")).alias("_order"),
         F.struct(g["leagueName"].alias("league_name"), g["countryCode"].alias("country_code"),
                  to_int(g["parentLeagueId"]).alias("parent_league_id"),
                  g["parentLeagueName"].alias("parent_league_name")).alias("_attrs"),
     ).where(F.col("league_id").isNotNull())
-    latest = rows.groupBy("league_id").agg(F.max_by("_attrs", "_order").alias("_attrs"))
+
+
+def latest_leagues(candidates: DataFrame, run_ts=None) -> DataFrame:
+    """Per league id, the attributes of its latest match (kickoff, then match id)."""
+    latest = candidates.groupBy("league_id").agg(F.max_by("_attrs", "_order").alias("_attrs"))
     return latest.select("league_id", "_attrs.*", run_timestamp(run_ts).alias("inserted_at"))
 
 
+def dim_leagues_from(docs: DataFrame, run_ts=None) -> DataFrame:
+    return latest_leagues(league_candidates(docs), run_ts)
+
+
 def dim_leagues(match_documents: DataFrame, run_ts=None) -> DataFrame:
     """One row per league id, named as in its latest match (renames collapse)."""
     return dim_leagues_from(current_parsed(match_documents, *LEAGUE_PARTS), run_ts)

@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from matchlake.operators import collections, documents, features, marts, staging
@@ -79,10 +81,11 @@ def test_build_warehouse_counts_match_queries(spark):
     assert again == counts
 
 
-def test_incremental_refresh_equals_full_build(spark):
-    md = tables.match_documents(spark, data_dir("sf0.001"))
+@pytest.mark.parametrize("dataset,days", [("sf0.001", 200), ("odd", 30), ("sf0.01", 400)])
+def test_incremental_refresh_equals_full_build(spark, dataset, days):
+    md = tables.match_documents(spark, data_dir(dataset))
     root = fresh("refresh")
-    cut = md.select(F.max("loaded_at") - F.make_dt_interval(days=F.lit(200))).scalar()
+    cut = md.select(F.max("loaded_at") - F.make_dt_interval(days=F.lit(days))).scalar()
     out = {r["table_name"]: r for r in warehouse.incremental_mart_refresh(md, root, cut, RUN_TS).collect()}
     full = {"mart_match_details": marts.mart_match_details(md, RUN_TS),
             "mart_player_performance": marts.mart_player_performance(md, RUN_TS),
