@@ -143,34 +143,22 @@ def current_results(spark: SparkSession, updates_path: str) -> DataFrame:
         "_version", "_body", "_newest")
 
 
-def _partition_keys() -> list:
-    """Text keys for the stored standings' (league, season) partitions; null keeps its own."""
-    return [F.coalesce(F.col("league_id").cast("string"), F.lit("none")).alias("_league"),
-            F.coalesce(F.col("season"), F.lit("none")).alias("_season")]
-
-
 def stream_league_table(spark: SparkSession, folder: str, file_glob: str, work_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """League standings kept current as documents (and corrections) arrive.
 
     After each micro-batch the stored table ``<work_dir>/league_table`` is
-    rewritten for the (league, season) pairs the batch touched, before and
-    after a correction, with dynamic partition overwrite; other standings stay.
+    replaced with the standings over the newest version of every match seen.
     """
     source = read_table_stream(spark, folder, file_glob, MATCH_DOCUMENTS, max_files_per_trigger)
     updates_path = f"{work_dir}/match_updates"
     table_path = f"{work_dir}/league_table"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        results = _results_of_batch(batch)
-        results.write.mode("overwrite").parquet(f"{updates_path}/batch={batch_id}")
-        all_updates = spark.read.parquet(updates_path)
-        touched = (all_updates.join(results.select("match_id").distinct(), "match_id", "left_semi")
-                   .where(F.col("team_id").isNotNull()).select(*_partition_keys()).distinct())
-        table = league_table_from(current_results(spark, updates_path)).select("*", *_partition_keys())
-        (table.join(touched, ["_league", "_season"], "left_semi")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_league", "_season").parquet(table_path))
+        _results_of_batch(batch).write.mode("overwrite").parquet(f"{updates_path}/batch={batch_id}")
+        # Standings are one row per team and season, small next to the per-match results they
+        # fold; replacing them whole keeps withdrawn results from lingering.
+        league_table_from(current_results(spark, updates_path)).write.mode("overwrite").parquet(table_path)
 
     query = (current_match_stream(source).writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", f"{work_dir}/checkpoint_matches")

@@ -63,5 +63,5 @@ def test_stored_league_table_follows_the_stream(spark):
     src = split_by_loaded_at(root, "match_documents", "loaded_at", 3)
     work = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
     got = ingest.stream_league_table(spark, src, "*.parquet", work, max_files_per_trigger=1)
-    stored = spark.read.parquet(os.path.join(work, "league_table")).drop("_league", "_season")
+    stored = spark.read.parquet(os.path.join(work, "league_table"))
     assert spark_rows(stored, got.columns) == spark_rows(got, got.columns)
