@@ -70,27 +70,47 @@ def _latest_updates(spark: SparkSession, sink: str, key: list[str], order: str)
 # ------------------------------------------------------- stream_match_ingest
 
 def match_versions_stream(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(updates, rejected): the earliest landing of every distinct (match, body), and bad rows."""
+    """(updates, rejected): the first landing of every distinct (match, body hash), and bad rows.
+
+    State holds one small row per distinct version (hash, first time, path), never the body.
+    """
     keyed = _with_match_id(documents)
     rejected = keyed.where(F.col("match_id").isNull()).drop("match_id")
     versions = (keyed.where(F.col("match_id").isNotNull())
                 .groupBy("match_id", F.sha2("body", 256).alias("body_hash"))
-                .agg(F.min(F.struct("loaded_at", "source_file", "body")).alias("_first")))
+                .agg(F.min(F.struct("loaded_at", "source_file")).alias("_first")))
     return versions, rejected
 
 
-def versions_table(first_landings: DataFrame) -> DataFrame:
-    """Number the distinct bodies of each match by first landing and flag the latest."""
+def versions_table(first_landings: DataFrame, documents: DataFrame) -> DataFrame:
+    """Number the distinct bodies of each match by first landing and flag the latest.
+
+    The latest is the version first landed last; when two versions of a match
+    first landed at the same time, the greater body text wins, so only for
+    those matches are bodies looked up in ``documents`` (by match and hash).
+    """
     from pyspark.sql import Window
-    rows = first_landings.select("match_id", F.col("_first.loaded_at").alias("first_loaded_at"),
-                                 F.col("_first.source_file").alias("source_file"),
-                                 F.col("_first.body").alias("body"))
+    rows = first_landings.select("match_id", "body_hash", F.col("_first.loaded_at").alias("first_loaded_at"),
+                                 F.col("_first.source_file").alias("source_file"))
     by_match = Window.partitionBy("match_id")
+    rows = rows.select("*", F.max("first_loaded_at").over(by_match).alias("_last"))
+    rows = rows.select("*", F.count_if(F.col("first_loaded_at") == F.col("_last")).over(by_match).alias("_n_last"))
+    tied = rows.where((F.col("_n_last") > 1) & (F.col("first_loaded_at") == F.col("_last")))
+    winners = None
+    if not tied.isEmpty():
+        keys = tied.select("match_id", "body_hash").distinct()
+        bodies = (_with_match_id(documents).where(F.col("match_id").isNotNull())
+                  .select("match_id", F.sha2("body", 256).alias("body_hash"), "body")
+                  .join(keys, ["match_id", "body_hash"], "left_semi"))
+        winners = bodies.groupBy("match_id").agg(F.max_by("body_hash", "body").alias("_winner"))
+    if winners is None:
+        winners = rows.sparkSession.createDataFrame([], "match_id bigint, _winner string")
     version = F.rank().over(by_match.orderBy("first_loaded_at")).cast("int")
-    latest = F.max(F.struct("first_loaded_at", "body")).over(by_match)
-    return rows.select("match_id", "first_loaded_at", "source_file", version.alias("version"),
-                       ((latest["first_loaded_at"] == F.col("first_loaded_at"))
-                        & (latest["body"] == F.col("body"))).alias("is_latest"))
+    flagged = rows.join(winners, "match_id", "left")
+    is_latest = (F.col("first_loaded_at") == F.col("_last")) & (
+        (F.col("_n_last") == 1) | (F.col("body_hash") == F.col("_winner")))
+    return flagged.select("match_id", "first_loaded_at", "source_file", version.alias("version"),
+                          is_latest.alias("is_latest"))
 
 
 def stream_match_ingest(spark: SparkSession, folder: str, file_glob: str, work_dir: str,
@@ -102,7 +122,8 @@ def stream_match_ingest(spark: SparkSession, folder: str, file_glob: str, work_d
          quarantine=f"{work_dir}/quarantine", rejected=rejected)
     first = spark.read.parquet(f"{work_dir}/versions_updates").groupBy("match_id", "body_hash").agg(
         F.min("_first").alias("_first"))
-    versions_table(first).write.mode("overwrite").parquet(f"{work_dir}/versions")
+    landed = spark.read.schema(MATCH_DOCUMENTS).option("pathGlobFilter", file_glob).parquet(folder)
+    versions_table(first, landed).write.mode("overwrite").parquet(f"{work_dir}/versions")
     return spark.read.parquet(f"{work_dir}/versions")
 
 

@@ -52,7 +52,7 @@ def test_match_ingest_versions(spark):
         latest[r["match_id"]] = latest.get(r["match_id"], 0) + int(r["is_latest"])
     assert set(latest.values()) == {1}
     batch = spark.read.parquet(src)
-    first = ingest.versions_table(ingest.match_versions_stream(batch)[0])
+    first = ingest.versions_table(ingest.match_versions_stream(batch)[0], batch)
     cols = ["match_id", "first_loaded_at", "source_file", "version", "is_latest"]
     assert spark_rows(got, cols) == spark_rows(first, cols)
     assert os.path.isdir(os.path.join(work, "quarantine"))
@@ -65,3 +65,18 @@ def test_stored_league_table_follows_the_stream(spark):
     got = ingest.stream_league_table(spark, src, "*.parquet", work, max_files_per_trigger=1)
     stored = spark.read.parquet(os.path.join(work, "league_table"))
     assert spark_rows(stored, got.columns) == spark_rows(got, got.columns)
+
+
+def test_version_ties_go_to_the_greater_body(spark):
+    import datetime as dt
+    t = dt.datetime(2024, 1, 1, 6, 0)
+    # Made-up landings: two bodies of match 7 first land at the same time.
+    rows = [("raw/json/A/2023_2024/7.json", t, '{"general": {"matchId": 7}, "v": 1}'),
+            ("raw/json/B/2023_2024/7.json", t, '{"general": {"matchId": 7}, "v": 2}'),
+            ("raw/json/A/2023_2024/8.json", t, '{"general": {"matchId": 8}}'),
+            ("raw/json/A/2023_2024/8.json", t + dt.timedelta(days=1), '{"general": {"matchId": 8}, "v": 3}')]
+    docs = spark.createDataFrame(rows, "source_file string, loaded_at timestamp, body string")
+    got = {(r["match_id"], r["source_file"], r["version"], r["is_latest"])
+           for r in ingest.versions_table(ingest.match_versions_stream(docs)[0], docs).collect()}
+    assert got == {(7, "raw/json/A/2023_2024/7.json", 1, False), (7, "raw/json/B/2023_2024/7.json", 1, True),
+                   (8, "raw/json/A/2023_2024/8.json", 1, False), (8, "raw/json/A/2023_2024/8.json", 2, True)}
