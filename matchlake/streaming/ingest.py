@@ -1,15 +1,15 @@
 """Streaming ingest of landed documents and fixture list fetches.
 
-Each stream is a stateful aggregation in ``update`` mode whose state store
-(and offsets) live under a checkpoint folder, so a stopped query restarts
-where it left off without losing or repeating rows. Updated keys go to a
+Source offsets (and, where a stream aggregates, its state store) live under a
+checkpoint folder, so a stopped query restarts where it left off without
+losing or repeating rows. Updated keys go to a
 ``foreachBatch`` sink that writes one folder per micro-batch id, overwriting
 it when the batch is replayed, which makes the sink idempotent. The final
 tables are folds over those update folders (the newest update per key wins),
 computed in batch.
 
-State is keyed by match (or fixture, or match version) and holds one row per
-key, so it grows with the number of matches, not with the number of landings.
+State, where kept, holds one small row per key (a fixture, or a match version
+as a hash and its first landing), never a document body.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchlake.operators.documents import ID_PROBE_SCHEMA, parse_documents
+from matchlake.operators.documents import ID_PROBE_SCHEMA, current_documents, parse_documents
 from matchlake.operators.extraction import LEAGUE_FIXTURE_COLUMNS, fixture_rows
 from matchlake.operators.features import RESULT_PARTS, league_table_from, team_match_results_from
 from matchlake.functions.values import to_long
@@ -129,16 +129,11 @@ def stream_match_ingest(spark: SparkSession, folder: str, file_glob: str, work_d
 
 # ------------------------------------------------------- stream_league_table
 
-def current_match_stream(documents: DataFrame) -> DataFrame:
-    """Per match, the newest landing so far (ties: greater path, then greater body)."""
-    keyed = _with_match_id(documents).where(F.col("match_id").isNotNull())
-    return keyed.groupBy("match_id").agg(F.max(F.struct("loaded_at", "source_file", "body")).alias("_kept"))
-
-
 def _results_of_batch(batch: DataFrame) -> DataFrame:
-    """Team result rows of the matches updated in one micro-batch, tagged with the version."""
-    docs = batch.select("match_id", F.col("_kept.loaded_at").alias("version_loaded_at"),
-                        F.col("_kept.source_file").alias("version_file"), F.col("_kept.body").alias("body"))
+    """Team result rows of the newest landing per match within one micro-batch, tagged with its version."""
+    docs = current_documents(batch, with_counts=False).select(
+        "match_id", F.col("loaded_at").alias("version_loaded_at"), F.col("source_file").alias("version_file"),
+        "body")
     parsed = parse_documents(docs, *RESULT_PARTS)
     results = team_match_results_from(parsed)
     version = docs.select("match_id", F.struct("version_loaded_at", "version_file", "body").alias("_version"))
@@ -181,7 +176,9 @@ def stream_league_table(spark: SparkSession, folder: str, file_glob: str, work_d
         # fold; replacing them whole keeps withdrawn results from lingering.
         league_table_from(current_results(spark, updates_path)).write.mode("overwrite").parquet(table_path)
 
-    query = (current_match_stream(source).writeStream.outputMode("update").foreachBatch(write_batch)
+    # No stream state: each micro-batch keeps its own newest landing per match, and the newest
+    # version per match is resolved when the stored results are read.
+    query = (source.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", f"{work_dir}/checkpoint_matches")
              .trigger(availableNow=True).start())
     query.awaitTermination()
