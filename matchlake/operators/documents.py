@@ -32,10 +32,20 @@ def is_json_object(body: Column) -> Column:
     return F.json_object_keys(body).isNotNull()
 
 
-def parse_status(body: Column, general: Column) -> Column:
-    """empty, corrupt, not_object, no_general or ok, tested in that order."""
+# ``general`` read as raw text: any JSON value fits a string field, so the corrupt
+# marker is set only for invalid JSON or a body that is not an object.
+STATUS_PROBE_SCHEMA = T.StructType([T.StructField("general", T.StringType()),
+                                    T.StructField("_corrupt", T.StringType())])
+
+
+def _status_probe(body: Column) -> Column:
+    return F.from_json(body, STATUS_PROBE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+
+
+def parse_status(body: Column, probe: Column) -> Column:
+    """empty, corrupt, not_object, no_general or ok, tested in that order (one tokenizer pass)."""
     return (F.when(body.isNull() | body.rlike(r"^\s*$"), "empty")
-            .when(is_json_object(body), F.when(general.isNull(), "no_general").otherwise("ok"))
+            .when(probe["_corrupt"].isNull(), F.when(probe["general"].isNull(), "no_general").otherwise("ok"))
             .when(F.try_parse_json(body).isNull(), "corrupt")
             .otherwise("not_object"))
 
@@ -45,24 +55,22 @@ def parse_match_document(match_documents: DataFrame) -> DataFrame:
 
     Columns: source_file, loaded_at, parse_status, match_id, path_match_id.
     """
-    general = F.from_json("body", GENERAL_ID_SCHEMA)["general"]
-    with_general = match_documents.select("source_file", "loaded_at", "body",
-                                          general.alias("_general"))
-    status = parse_status(F.col("body"), F.col("_general"))
-    return with_general.select(
+    probed = match_documents.select("source_file", "loaded_at", "body", _status_probe(F.col("body")).alias("_p"))
+    status = parse_status(F.col("body"), F.col("_p"))
+    match_id = to_long(F.get_json_object(F.col("_p.general"), "$.matchId"))
+    return probed.select(
         "source_file", "loaded_at",
         status.alias("parse_status"),
-        F.when(status == "ok", to_long(F.col("_general.matchId"))).alias("match_id"),
+        F.when(status == "ok", match_id).alias("match_id"),
         path_match_id(F.col("source_file")).alias("path_match_id"),
     )
 
 
 def quarantined_documents(match_documents: DataFrame) -> DataFrame:
     """Rows that do not parse into a document, with their raw text and status."""
-    general = F.from_json("body", GENERAL_ID_SCHEMA)["general"]
     return (match_documents
             .select("source_file", "loaded_at", "body",
-                    parse_status(F.col("body"), general).alias("parse_status"))
+                    parse_status(F.col("body"), _status_probe(F.col("body"))).alias("parse_status"))
             .where(F.col("parse_status") != "ok"))
 
 

@@ -22,4 +22,4 @@ SELECT TRY_CAST(regexp_extract(source_file, '([0-9]+)\.json$', 1) AS BIGINT) AS
        CASE WHEN json_type(j, '$.general.started') = 'BOOLEAN' THEN (j->>'$.general.started') = 'true' END AS started,
        CASE WHEN json_type(j, '$.general.finished') = 'BOOLEAN' THEN (j->>'$.general.finished') = 'true' END AS finished,
        loaded_at
-FROM p WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.general') = 'OBJECT'
+FROM p WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.general') IS NOT NULL AND json_type(j, '$.general') <> 'NULL'
