@@ -68,6 +68,18 @@ def elo_ratings(match_documents: DataFrame, k: float = 20.0, start: float = 1500
     return elo_ratings_from(team_match_results(match_documents), k, start)
 
 
+def _cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint to the checkpoint folder without computing ``df`` twice.
+
+    A reliable checkpoint writes what it has just computed only if the input
+    is cached; the cache is released once the checkpoint exists.
+    """
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
+
+
 def team_strength_fit_from(results: DataFrame, rounds: int = 10) -> DataFrame:
     """Attack and defence multipliers per team and season (mean 1 within a season).
 
@@ -78,14 +90,14 @@ def team_strength_fit_from(results: DataFrame, rounds: int = 10) -> DataFrame:
     """
     rows = results.select("team_id", "opponent_id", "season", "is_home", "goals_for", "goals_against")
     season_key = F.coalesce(F.col("season"), F.lit("\u0000"))
-    rows = rows.withColumn("_season", season_key).checkpoint()
+    rows = _cut_lineage(rows.withColumn("_season", season_key))
     mu = rows.groupBy("_season").agg(F.avg("goals_for").alias("mu"))
     teams = rows.groupBy("team_id", "_season").agg(
         F.count(F.lit(1)).alias("matches"), F.sum("goals_for").alias("gf"), F.sum("goals_against").alias("ga"))
     strength = teams.select("team_id", "_season", F.lit(1.0).alias("attack"), F.lit(1.0).alias("defence"))
     home = mu.select("_season", F.lit(1.0).alias("home_adv"))
-    teams = teams.checkpoint()
-    base = rows.join(mu, "_season").checkpoint()
+    teams = _cut_lineage(teams)
+    base = _cut_lineage(rows.join(mu, "_season"))
     for _ in range(rounds):
         opp = strength.select(F.col("team_id").alias("opponent_id"), "_season",
                               F.col("attack").alias("opp_attack"), F.col("defence").alias("opp_defence"))
@@ -106,13 +118,14 @@ def team_strength_fit_from(results: DataFrame, rounds: int = 10) -> DataFrame:
             "team_id", "_season",
             F.when(F.col("_ma") > 0, F.col("attack") / F.col("_ma")).otherwise(F.lit(1.0)).alias("attack"),
             F.when(F.col("_md") > 0, F.col("defence") / F.col("_md")).otherwise(F.lit(1.0)).alias("defence"),
-        ).checkpoint()
+        )
+        strength = _cut_lineage(strength)
         fitted = base.where(F.col("is_home")).join(strength, ["team_id", "_season"]).join(
             strength.select(F.col("team_id").alias("opponent_id"), "_season",
                             F.col("defence").alias("opp_defence")), ["opponent_id", "_season"])
         home = fitted.groupBy("_season").agg(
             (F.sum("goals_for") / F.sum(F.col("mu") * F.col("attack") * F.col("opp_defence"))).alias("home_adv"))
-        home = home.select("_season", F.coalesce(F.col("home_adv"), F.lit(1.0)).alias("home_adv")).checkpoint()
+        home = _cut_lineage(home.select("_season", F.coalesce(F.col("home_adv"), F.lit(1.0)).alias("home_adv")))
     out = teams.join(strength, ["team_id", "_season"]).join(home, "_season").join(mu, "_season")
     return out.select(
         "team_id", F.when(F.col("_season") == "\u0000", F.lit(None).cast("string"))
