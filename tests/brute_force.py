@@ -676,3 +676,34 @@ def player_season_stats(current):
              "sub_appearances": a["sub_appearances"], "unavailable": a["unavailable"],
              "avg_rating": sum(a["r"]) / len(a["r"]) if a["r"] else None, "goals": a["goals"], "assists": a["assists"]}
             for (p, s), a in agg.items()]
+
+
+def quality_rules(current, latest_loaded, run_ts):
+    from datetime import timedelta
+    leagues = {r["league_id"] for r in dim_leagues(current)}
+    players = defaultdict(list)
+    for p in dim_players(current):
+        players[p["match_id"]].append(p)
+    goals = defaultdict(lambda: {"home": 0, "away": 0})
+    for g in fact_goals(current):
+        goals[g["match_id"]][g["side"]] += 1
+    out = set()
+    for mid, r in current.items():
+        m = fact_match(mid, r["doc"])
+        finished = m["match_status"] == "finished"
+        scored = m["home_score"] is not None and m["away_score"] is not None
+        if m["match_time_utc"] is None:
+            out.add(("missing_kickoff", mid))
+        if finished and not scored:
+            out.add(("finished_without_score", mid))
+        if finished and scored and (goals[mid]["home"] != m["home_score"] or goals[mid]["away"] != m["away_score"]):
+            out.add(("goals_mismatch", mid))
+        if m["home_team_id"] is not None and m["home_team_id"] == m["away_team_id"]:
+            out.add(("same_teams", mid))
+        if any(p["rating"] is not None and not 0 <= p["rating"] <= 10 for p in players[mid]):
+            out.add(("rating_out_of_range", mid))
+        if m["league_id"] is None or m["league_id"] not in leagues:
+            out.add(("unknown_league", mid))
+    if latest_loaded < run_ts - timedelta(days=2):
+        out.add(("stale_feed", None))
+    return out

@@ -128,3 +128,15 @@ def test_predictions_are_distributions_and_beat_the_bar(spark):
     assert ours <= base + 0.02
     report = {r["actual"]: r for r in model.validate_predictions(spark.createDataFrame(preds), feats).collect()}
     assert sum(r["n"] for r in report.values()) == len(test)
+
+
+def test_quality_rules(spark, tables_dir):
+    import datetime as dt
+    from matchlake.operators import quality
+    rows = bf.read(tables_dir, "match_documents")
+    latest = max(r["loaded_at"] for r in rows)
+    run = latest + dt.timedelta(days=5)
+    got = {(r["rule"], r["match_id"]) for r in quality.quality_report(
+        tables.match_documents(spark, tables_dir),
+        F.lit(run.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")).collect()}
+    assert got == bf.quality_rules(bf.current_documents(rows), latest, run)
