@@ -124,7 +124,8 @@ def team_strength_fit_from(results: DataFrame, rounds: int = 10) -> DataFrame:
             strength.select(F.col("team_id").alias("opponent_id"), "_season",
                             F.col("defence").alias("opp_defence")), ["opponent_id", "_season"])
         home = fitted.groupBy("_season").agg(
-            (F.sum("goals_for") / F.sum(F.col("mu") * F.col("attack") * F.col("opp_defence"))).alias("home_adv"))
+            F.try_divide(F.sum("goals_for"), F.sum(F.col("mu") * F.col("attack") * F.col("opp_defence")))
+            .alias("home_adv"))
         home = _cut_lineage(home.select("_season", F.coalesce(F.col("home_adv"), F.lit(1.0)).alias("home_adv")))
     out = teams.join(strength, ["team_id", "_season"]).join(home, "_season").join(mu, "_season")
     return out.select(

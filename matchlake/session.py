@@ -70,4 +70,6 @@ def work_root(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored outputs")
         import tempfile
         ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="matchlake-"))
+    else:
+        ensure_checkpoint_dir(spark, spark.conf.get("spark.checkpoint.dir"))
     return scratch_path(spark, label)
