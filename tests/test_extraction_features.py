@@ -95,9 +95,9 @@ def test_elo_matches_sequential_brute_force(spark, tables_dir):
     assert_same(got, bf.elo(_results(tables_dir)), ["team_id", "rating", "matches", "peak_rating"])
 
 
-def test_strength_fit_reproduces_goal_totals(spark):
+def test_strength_fit_means_are_one_per_season(spark, tables_dir):
     from matchlake.operators import strength
-    results = features.team_match_results(tables.match_documents(spark, bf_root()))
+    results = features.team_match_results(tables.match_documents(spark, tables_dir))
     fit = strength.team_strength_fit_from(results, rounds=10).collect()
     assert fit and all(r["attack"] >= 0 and r["defence"] >= 0 for r in fit)
     by_season = {}
@@ -107,11 +107,6 @@ def test_strength_fit_reproduces_goal_totals(spark):
         assert abs(sum(values) / len(values) - 1.0) < 1e-6
 
 
-def bf_root():
-    from tests.conftest import data_dir
-    return data_dir("sf0.01")
-
-
 def test_match_features_equal_the_joined_parts(spark, tables_dir):
     md = tables.match_documents(spark, tables_dir)
     keys = ["team_id", "match_id"]
