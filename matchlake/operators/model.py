@@ -69,7 +69,11 @@ def fit_outcome_model(features: DataFrame, cutoff: str = "2024/2025",
     if len(seasons) >= 2:
         fit_part = train.where(F.col("season") < seasons[-1])
         check_part = train.where(F.col("season") == seasons[-1])
-        losses = {reg: _mean_log_loss(_pipeline(reg).fit(fit_part), check_part) for reg in reg_grid}
+        # Independent fits run as concurrent Spark jobs, as MLlib's tuning classes do.
+        from concurrent.futures import ThreadPoolExecutor
+        with ThreadPoolExecutor(max_workers=len(reg_grid)) as pool:
+            scores = pool.map(lambda reg: _mean_log_loss(_pipeline(reg).fit(fit_part), check_part), reg_grid)
+            losses = dict(zip(reg_grid, scores))
         best = min(losses, key=lambda reg: (losses[reg], -reg))
     model = _pipeline(best).fit(train)
     train.unpersist()
