@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,18 +59,21 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     return current
 
 
-def work_root(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one job's stored output, below ``spark.checkpoint.dir``.
+def prepare_checkpoints(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write to the folder that ``spark.checkpoint.dir`` names.
 
     On a cluster the setting names a shared folder and must be configured.
     A local session without it (a test, a laptop) gets a new temporary folder.
     """
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    current = spark.conf.get("spark.checkpoint.dir", None)
+    if not current:
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored outputs")
-        import tempfile
-        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="matchlake-"))
-    else:
-        ensure_checkpoint_dir(spark, spark.conf.get("spark.checkpoint.dir"))
+        current = tempfile.mkdtemp(prefix="matchlake-")
+    ensure_checkpoint_dir(spark, current)
+
+
+def work_root(spark: SparkSession, label: str) -> str:
+    """A fresh folder for one job's stored output, below ``spark.checkpoint.dir``."""
+    prepare_checkpoints(spark)
     return scratch_path(spark, label)
