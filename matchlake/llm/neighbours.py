@@ -30,11 +30,12 @@ from matchlake.llm.components import components
 from matchlake.llm.words import mix, shingle_hashes, text_groups, word_hashes
 
 #: Entries of a bucket of regions; documents of a small region.
-BUCKET, SMALL = 1 << 18, 48
+BUCKET, SMALL = 1 << 18, 32
 #: Shingles counted together; how often one of them must occur there to be noted, and how many of those are kept.
 COUNTED, NOTED, FREQUENT = 1 << 22, 4, 200_000
 
-_ENTRY = np.dtype([("shingle", "<u8"), ("node", "<i8"), ("n", "<i4")])
+#: A document in a region: its size, the region's place in its order, and how many frequent shingles end that order.
+_ENTRY = np.dtype([("shingle", "<u8"), ("node", "<i8"), ("n", "<i4"), ("place", "<i4"), ("often", "<i4")])
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -94,16 +95,19 @@ def _frequent(documents: DataFrame, size: int) -> np.ndarray:
     return np.sort(kept.to_numpy(np.int64).view(np.uint64))
 
 
-def _rarest(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+def _rarest(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
     """The shingles whose regions a document must be in: the first by an order in which frequent ones come last.
 
     A linked document lacks at most a quarter of them, so it has one of the first quarter and one more.
+    Also returns how many of those taken are frequent.
     """
     needed = len(shingles) // 4 + 1
     place = np.searchsorted(frequent, shingles)
     often = frequent[np.minimum(place, len(frequent) - 1)] == shingles if len(frequent) else np.zeros(len(shingles), bool)
     few = shingles[~often]
-    return few[:needed] if len(few) >= needed else np.concatenate([few, shingles[often][:needed - len(few)]])
+    if len(few) >= needed:
+        return few[:needed], 0
+    return np.concatenate([few, shingles[often][:needed - len(few)]]), needed - len(few)
 
 
 def _entries(documents: DataFrame, size: int, frequent: np.ndarray, buckets: int) -> DataFrame:
@@ -117,9 +121,10 @@ def _entries(documents: DataFrame, size: int, frequent: np.ndarray, buckets: int
             for own in _shingle_sets(batch.column(0), size):
                 if len(own) and (node := _node(own)) not in seen:
                     seen.add(node)
-                    rarest = _rarest(own, shared.value)
+                    rarest, often = _rarest(own, shared.value)
                     part = np.empty(len(rarest), _ENTRY)
                     part["shingle"], part["node"], part["n"] = rarest, node, len(own)
+                    part["place"], part["often"] = np.arange(len(rarest)), often
                     parts.append(part)
             if parts:
                 entries = np.concatenate(parts)
@@ -152,19 +157,20 @@ def _meet(bucket: pa.Table, small: int) -> pa.Table:
             break
         a, b = a[meet], b[meet]
         able = 4 * np.minimum(a["n"], b["n"]).astype(np.int64) >= 3 * np.maximum(a["n"], b["n"]).astype(np.int64)
-        found.append(np.stack([a["node"][able], b["node"][able], a["n"][able], b["n"][able]]))
-    pairs = np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.int64)
-    order = np.lexsort(pairs[:2])
-    pairs = pairs[:, order]
+        found.append(np.stack([a["node"][able], b["node"][able], a["n"][able], b["n"][able],
+                               np.minimum(a["often"], b["often"])[able]]))
+    pairs = np.concatenate(found, axis=1) if found else np.zeros((5, 0), np.int64)
+    pairs = pairs[:, np.lexsort(pairs[:2])]
     first = np.flatnonzero(np.concatenate([[True], (pairs[:2, 1:] != pairs[:2, :-1]).any(axis=0)])[:pairs.shape[1]])
     times = np.diff(np.append(first, pairs.shape[1]))
-    pairs = pairs[:, first]
-    none = pa.nulls(len(large), pa.int64())
+    a, b, n_a, n_b, often = pairs[:, first]
+    blank = lambda rows: pa.nulls(len(rows), pa.int64())
+    column = lambda one, other: pa.chunked_array([pa.array(x) if isinstance(x, np.ndarray) else x for x in (one, other)])
+    wide = lambda name: large[name].astype(np.int64)
     return pa.table({
-        "region": pa.chunked_array([pa.nulls(len(first), pa.int64()), pa.array(large["shingle"].view(np.int64))]),
-        "a": np.concatenate([pairs[0], large["node"]]), "b": pa.chunked_array([pa.array(pairs[1]), none]),
-        "n_a": np.concatenate([pairs[2], large["n"].astype(np.int64)]), "n_b": pa.chunked_array([pa.array(pairs[3]), none]),
-        "times": pa.chunked_array([pa.array(times), none])})
+        "region": column(blank(a), large["shingle"].view(np.int64) if len(large) else blank(large)),
+        "a": column(a, wide("node")), "b": column(b, blank(large)), "n_a": column(n_a, wide("n")), "n_b": column(n_b, blank(large)),
+        "often": column(often, wide("often")), "times": column(times, blank(large)), "place": column(blank(a), wide("place"))})
 
 
 def _sets(documents: DataFrame, nodes: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -208,6 +214,47 @@ def _linked() -> Column:
     return 100 * F.col("shared") >= 75 * F.col("together")
 
 
+def _overlap(one: Column, other: Column) -> Column:
+    """Shingles that linked documents of these sizes share at least."""
+    return F.ceil(3 * (one + other) / 7)
+
+
+def _fewest_meetings(one: Column, other: Column) -> Column:
+    """In how many regions linked documents of these sizes meet at least."""
+    return F.least(*(F.floor(n / 4) + 1 - (n - _overlap(one, other)) for n in (one, other)))
+
+
+def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) whose documents aren't in one group yet."""
+    of = lambda side: labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
+    return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+            .where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b"))
+
+
+def _meet_again(regions: DataFrame, known: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of documents in large regions that may be linked although they are in different groups.
+
+    Their distances to the pivot differ by a quarter at most. Where the region
+    is that of a frequent shingle, it must be the first that they share: all
+    that share an earlier one have met in its region. So each may lack no more
+    of its shingles before that place than linked documents can.
+    """
+    distance = 1 - F.col("shared") / F.col("together")
+    known = known.select(F.col("a").alias("pivot"), F.col("b").alias("node"), distance.alias("distance"))
+    members = (regions.join(known, ["pivot", "node"], "left").join(labels, "node", "left")
+               .withColumn("distance", F.coalesce("distance", F.lit(0.0))).withColumn("label", F.coalesce("label", "node"))
+               .withColumn("frequent", F.col("place") > F.floor(F.col("n") / 4) - F.col("often")))
+    mixed = members.groupBy("region").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    members = members.join(mixed.select("region"), "region").checkpoint()
+    one, other = members.alias("one"), members.alias("other")
+    overlap = _overlap(F.col("one.n"), F.col("other.n"))
+    first = F.greatest(*(F.col(f"{side}.place") - F.col(f"{side}.n") for side in ("one", "other"))) + overlap <= 0
+    return (one.join(other, (F.col("one.region") == F.col("other.region")) & (F.col("one.label") < F.col("other.label"))
+                     & (F.abs(F.col("one.distance") - F.col("other.distance")) <= 0.25 + 1e-9)
+                     & (overlap <= F.least("one.n", "other.n")) & (first | ~F.col("one.frequent")))
+            .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")))
+
+
 def group(documents: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 5,
           small: int = SMALL) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``documents``.
@@ -223,41 +270,24 @@ def group(documents: DataFrame, *, key: str = "doc_id", text: str = "text", size
     total = nodes.agg(F.sum(F.floor(F.col("n_shingles") / 4) + 1)).first()[0] or 0
     entries = _entries(documents, size, _frequent(documents, size), max(1, math.ceil(total / BUCKET)))
     met = entries.groupBy("bucket").applyInArrow(
-        lambda _, bucket: _meet(bucket, small), "region long, a long, b long, n_a long, n_b long, times long").checkpoint()
-
-    overlap = F.ceil(3 * (F.col("n_a") + F.col("n_b")) / 7)
-    enough = F.least(*(F.floor(F.col(n) / 4) + 1 - (F.col(n) - overlap) for n in ("n_a", "n_b")))
-    pairs = (met.where("b is not null").groupBy("a", "b", "n_a", "n_b").agg(F.sum("times").alias("times"))
-             .where(F.col("times") >= enough).select("a", "b"))
-    regions = met.where("b is null").select("region", F.col("a").alias("node"), F.col("n_a").alias("n"))
-    pivots = regions.groupBy("region").agg(F.min("node").alias("pivot"))
-    regions = regions.join(pivots, "region").checkpoint()
-    with_pivot = regions.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-    pairs = pairs.union(with_pivot).distinct().checkpoint()
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node")))
-    sets = _sets(documents, nodes, wanted, size).checkpoint()
-    first = _compared(pairs, sets).checkpoint()
-    links = first.where(_linked()).select("a", "b")
+        lambda _, bucket: _meet(bucket, small),
+        "region long, a long, b long, n_a long, n_b long, often long, times long, place long").checkpoint()
+
+    # pairs that met often enough; meetings at frequent shingles may have been in large regions
+    pairs = (met.where("b is not null").groupBy("a", "b", "n_a", "n_b", "often").agg(F.sum("times").alias("times"))
+             .where(F.col("times") + F.col("often") >= _fewest_meetings(F.col("n_a"), F.col("n_b"))).select("a", "b")).checkpoint()
+    regions = met.where("b is null").select("region", F.col("a").alias("node"), F.col("n_a").alias("n"), "often", "place")
+    regions = regions.join(regions.groupBy("region").agg(F.min("node").alias("pivot")), "region").checkpoint()
+    ends = [pairs.select(F.col(side).alias("node")) for side in ("a", "b")]
+    sets = _sets(documents, nodes, regions.select("node").union(ends[0]).union(ends[1]), size).checkpoint()
+
+    with_pivot = regions.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    known = _compared(with_pivot, sets).checkpoint()
+    links = known.where(_linked()).select("a", "b")
     labels = components(links)
-
-    # second join: members of large regions that are still apart
-    distance = 1 - F.col("shared") / F.col("together")
-    known = first.select(F.col("a").alias("pivot"), F.col("b").alias("node"), distance.alias("distance"))
-    members = (regions.join(known, ["pivot", "node"], "left").join(labels, "node", "left")
-               .select("region", "node", "n", F.coalesce("distance", F.lit(0.0)).alias("distance"),
-                       F.coalesce("label", "node").alias("label")))
-    apart = members.groupBy("region").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    members = members.join(apart.select("region"), "region").checkpoint()
-    if members.limit(1).count():
-        one, other = members.alias("one"), members.alias("other")
-        near = (F.abs(F.col("one.distance") - F.col("other.distance")) <= 0.25 + 1e-9)
-        alike = 4 * F.least("one.n", "other.n") >= 3 * F.greatest("one.n", "other.n")
-        again = (one.join(other, (F.col("one.region") == F.col("other.region")) & (F.col("one.label") < F.col("other.label"))
-                          & near & alike)
-                 .select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct())
-        more = _compared(again, sets).where(_linked()).select("a", "b").checkpoint()
-        if more.limit(1).count():
-            labels = components(links.union(more))
+    apart = _still_apart(pairs, labels).union(_meet_again(regions, known, labels)).distinct()
+    more = _compared(apart, sets).where(_linked()).select("a", "b")
+    labels = components(links.union(more))
 
     of_node = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = of_node.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("component_id"))
