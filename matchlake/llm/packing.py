@@ -24,7 +24,15 @@ from matchlake.llm.words import text_groups, word_hashes
 SHARD, ASKED = 2_000, 16
 #: BM25's usual saturation and length parameters.
 _K1, _B = 1.2, 0.75
-_REMEMBERED_PIECES = 300_000
+_REMEMBERED_PIECES = 600_000
+
+
+def _plain(piece: str) -> tuple[str, str]:
+    """A piece without a capital at its start, and without a full stop or comma after its last letter."""
+    end = ""
+    if piece[-1:] in (".", ",") and piece[-2:-1].isalpha():
+        piece, end = piece[:-1], piece[-1]
+    return (piece[0].lower() + piece[1:] if "A" <= piece[:1] <= "Z" else piece), end
 
 
 class _Encoder:
@@ -41,13 +49,24 @@ class _Encoder:
         self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces in one call and remember each one's ids."""
+        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        ids, piece = np.array(found.ids, "<u4").tobytes(), np.array(found.word_ids, np.int64)
+        cuts = (4 * np.searchsorted(piece, np.arange(len(pieces) + 1))).tolist()
+        self.known.update(zip(pieces, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > _REMEMBERED_PIECES:
             self.known.clear()
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        unseen = list(set().union(*split) - self.known.keys())
-        for piece, found in zip(unseen, self.tokenizer.encode_batch(unseen, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        unseen = set().union(*split) - self.known.keys()
+        # words are lower-cased and end at punctuation, so most pieces follow from a shorter one
+        ends = {piece: _plain(piece) for piece in unseen}
+        words = {word for word, _ in ends.values()} | {end for _, end in ends.values()}
+        if words := list(words - self.known.keys()):
+            self._learn(words)
+        self.known.update((piece, self.known[word] + self.known[end]) for piece, (word, end) in ends.items())
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
