@@ -27,11 +27,12 @@ from matchlake.sources.tables import FIXTURE_PAYLOADS, MATCH_DOCUMENTS
 
 def read_table_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files of ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A stream over what matches ``file_glob`` in ``folder``: Parquet files, or tables stored as folders of them."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # the braces make any name a pattern: of a plain path, Spark expects a folder
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}")
 
 
 def _with_match_id(documents: DataFrame) -> DataFrame:

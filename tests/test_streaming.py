@@ -80,3 +80,14 @@ def test_version_ties_go_to_the_greater_body(spark):
            for r in ingest.versions_table(ingest.match_versions_stream(docs)[0], docs).collect()}
     assert got == {(7, "raw/json/A/2023_2024/7.json", 1, False), (7, "raw/json/B/2023_2024/7.json", 1, True),
                    (8, "raw/json/A/2023_2024/8.json", 1, False), (8, "raw/json/A/2023_2024/8.json", 2, True)}
+
+
+def test_fixture_stream_reads_a_table_stored_as_a_folder(spark):
+    root = data_dir("odd")
+    stored = tempfile.mkdtemp(prefix="run-stream-folder-", dir="/tmp")
+    tables.fixture_payloads(spark, root).repartition(3).write.parquet(f"{stored}/fixture_payloads.parquet")
+    cols = ["fixture_id", "fetched_at", "finished", "cancelled", "score_str"]
+    got = [spark_rows(ingest.stream_fixture_status(
+        spark, source, "fixture_payloads.parquet", tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")), cols)
+        for source in (root, stored)]
+    assert got[0] == got[1] and got[0]
