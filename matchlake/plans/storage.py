@@ -9,6 +9,8 @@ copy, where nested column pruning reads only the leaves a dataset needs.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,17 +38,21 @@ def season_datasets(docs: DataFrame, run_ts=None) -> dict[str, DataFrame]:
 
 
 def write_season_partitioned(datasets: dict[str, DataFrame], root: str) -> None:
-    """Write each dataset under ``root/<name>`` partitioned by season, replacing only its seasons."""
+    """Write each dataset under ``root/<name>`` partitioned by season, replacing only its seasons.
+
+    Rebalancing keeps a season's rows together but splits a large one over several tasks.
+    """
     for name, df in datasets.items():
-        (df.repartition("season").write.mode("overwrite")
+        (df.hint("rebalance", F.col("season")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(f"{root}/{name}"))
 
 
-def season_counts(spark: SparkSession, root: str, names=DATASETS) -> DataFrame:
-    """Rows per (dataset, season) as stored."""
+def season_counts(datasets: dict[str, DataFrame], root: str) -> DataFrame:
+    """Rows per (dataset, season) as stored; a dataset without rows has none."""
     out = None
-    for name in names:
-        counts = (spark.read.parquet(f"{root}/{name}").groupBy("season").agg(F.count(F.lit(1)).alias("row_count"))
+    for name, df in datasets.items():
+        stored = df.sparkSession.read.schema(df.schema).parquet(f"{root}/{name}")
+        counts = (stored.groupBy("season").agg(F.count(F.lit(1)).alias("row_count"))
                   .select(F.lit(name).alias("dataset"), "season", "row_count"))
         out = counts if out is None else out.unionByName(counts)
     return out
@@ -55,20 +61,25 @@ def season_counts(spark: SparkSession, root: str, names=DATASETS) -> DataFrame:
 def write_partitioned_parquet(match_documents: DataFrame, root: str, run_ts=None) -> DataFrame:
     """Store matches, shots and stats by season under ``root``; return stored row counts."""
     docs = current_parsed(match_documents, *DATASET_PARTS)
-    write_season_partitioned(season_datasets(docs, run_ts), root)
-    return season_counts(match_documents.sparkSession, root)
+    datasets = season_datasets(docs, run_ts)
+    write_season_partitioned(datasets, root)
+    return season_counts(datasets, root)
 
 
 def reprocess_season(match_documents: DataFrame, root: str, season_name: str, run_ts=None) -> DataFrame:
-    """Recompute one season's stored partitions from its current documents."""
+    """Recompute one season's stored partitions from its current documents.
+
+    Each partition is replaced even when no row is left for it, so withdrawn rows disappear.
+    """
     docs = current_parsed(match_documents, *DATASET_PARTS).where(season(F.col("doc")) == season_name)
-    datasets = season_datasets(docs, run_ts)
-    write_season_partitioned(datasets, root)
-    spark = match_documents.sparkSession
-    out = None
-    for name in DATASETS:
-        count = (spark.read.parquet(f"{root}/{name}").where(F.col("season") == season_name)
-                 .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("dataset"), "row_count"))
+    spark, out = match_documents.sparkSession, None
+    for name, df in season_datasets(docs, run_ts).items():
+        # the folder name is escaped as Spark escapes partition values
+        folder = f"{root}/{name}/season={quote(season_name, safe=' -_.')}"
+        rows = df.drop("season")
+        rows.write.mode("overwrite").parquet(folder)
+        count = (spark.read.schema(rows.schema).parquet(folder).agg(F.count(F.lit(1)).alias("row_count"))
+                 .select(F.lit(name).alias("dataset"), "row_count"))
         out = count if out is None else out.unionByName(count)
     return out
 

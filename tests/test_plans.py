@@ -101,3 +101,19 @@ def test_match_features_law(spark):
     md = tables.match_documents(spark, data_dir("sf0.001"))
     feats = features.match_features(md)
     assert feats.count() == features.team_match_results(md).count()
+
+
+def test_reprocessing_clears_a_season_without_rows(spark):
+    md = tables.match_documents(spark, data_dir("sf0.001"))
+    root = fresh("withdrawn")
+    counts = storage.write_partitioned_parquet(md, root, RUN_TS).collect()
+    season = next(r["season"] for r in counts if r["dataset"] == "shots" and r["season"] is not None)
+    # every document of the season has been withdrawn
+    out = storage.reprocess_season(md.limit(0), root, season, RUN_TS).collect()
+    assert {r["dataset"]: r["row_count"] for r in out} == {"matches": 0, "shots": 0, "stats": 0}
+    assert spark.read.parquet(f"{root}/shots").where(F.col("season") == season).count() == 0
+
+
+def test_season_datasets_without_any_document(spark):
+    md = tables.match_documents(spark, data_dir("sf0.001")).limit(0)
+    assert storage.write_partitioned_parquet(md, fresh("nothing"), RUN_TS).count() == 0
