@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
+_NUMBER_TEXT = r"^\s*[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,8 +32,9 @@ def to_int(c: Column | str) -> Column:
 
 
 def to_double(c: Column | str) -> Column:
-    """A JSON number or numeric text as DOUBLE; other text is null."""
-    return _col(c).try_cast("double")
+    """A JSON number or numeric text as DOUBLE; other text (``NaN`` and ``58d`` included) is null."""
+    c = _col(c)
+    return F.when(c.cast("string").rlike(_NUMBER_TEXT), c.try_cast("double"))
 
 
 def to_utc_timestamp(c: Column | str) -> Column:

@@ -150,10 +150,11 @@ def player_rating_summary_from(performance: DataFrame) -> DataFrame:
 
     A floating-point mean depends on summation order (6.6 and 7.4 may average to
     6.999...), which would make ranks and bands depend on how rows were partitioned.
+    A rating too large for a decimal can't be one, and counts as missing.
     """
     groups = performance.groupBy("team_name", "player_name").agg(
         F.count(F.lit(1)).alias("matches_played"),
-        F.avg(F.col("rating").cast("decimal(24,10)")).alias("_avg_exact"))
+        F.avg(F.col("rating").try_cast("decimal(24,10)")).alias("_avg_exact"))
     groups = groups.select(
         "team_name", "player_name", "matches_played", F.col("_avg_exact").cast("double").alias("avg_rating"),
         labels.rating_band(F.col("_avg_exact")).alias("performance_category"), "_avg_exact")

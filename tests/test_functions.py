@@ -78,3 +78,10 @@ def test_union_of_sides_equals_one_pass(spark):
     assert spark_rows(one_pass, one_pass.columns) == spark_rows(union, one_pass.columns)
     home = staging.teams_by_side(one_pass, "home")
     assert "home_stadium_name" in home.columns and home.count() == docs.count()
+
+
+def test_to_double_takes_numbers_only(spark):
+    texts = ["7.1", "-3", ".5", "1e3", " 2 ", "58d", "1.5f", "NaN", "Infinity", "410 (88%)", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(values.to_double("t")).collect()]
+    assert got == [7.1, -3.0, 0.5, 1000.0, 2.0] + [None] * 7
