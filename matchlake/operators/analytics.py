@@ -263,7 +263,7 @@ def team_discipline(match_documents: DataFrame) -> DataFrame:
     doc = F.col("doc")
     timeline = doc["content"]["matchFacts"]["events"]["events"]
     reds = doc["header"]["events"]
-    sides = docs.select(season(doc).alias("season"), F.inline(F.array(
+    sides = docs.select("match_id", season(doc).alias("season"), F.inline(F.array(
         F.struct(to_int(doc["general"]["homeTeam"]["id"]).alias("team_id"),
                  _yellow_count(timeline, True).alias("yellow"),
                  _event_count(reds["homeTeamRedCards"]).alias("red")),
@@ -271,7 +271,7 @@ def team_discipline(match_documents: DataFrame) -> DataFrame:
                  _yellow_count(timeline, False).alias("yellow"),
                  _event_count(reds["awayTeamRedCards"]).alias("red")))))
     return sides.where(F.col("team_id").isNotNull()).groupBy("team_id", "season").agg(
-        F.count(F.lit(1)).alias("matches"), F.sum("yellow").cast("bigint").alias("yellow_cards"),
+        F.count_distinct("match_id").alias("matches"), F.sum("yellow").cast("bigint").alias("yellow_cards"),
         F.sum("red").cast("bigint").alias("red_cards"))
 
 

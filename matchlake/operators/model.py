@@ -53,7 +53,7 @@ def _mean_log_loss(model: PipelineModel, rows: DataFrame) -> float:
 
 
 def fit_outcome_model(features: DataFrame, cutoff: str = "2024/2025",
-                      reg_grid: tuple[float, ...] = REG_GRID) -> PipelineModel:
+                      reg_grid: tuple[float, ...] = REG_GRID, default_reg: float = 1.0) -> PipelineModel:
     """Fit imputer, scaler and multinomial logistic regression on seasons before ``cutoff``.
 
     The regularisation strength is chosen by log loss on the latest training
@@ -61,11 +61,13 @@ def fit_outcome_model(features: DataFrame, cutoff: str = "2024/2025",
     split, so later seasons never inform earlier ones); the chosen setting is
     then refitted on all training seasons. Strong settings shrink towards the
     training label frequencies, so a noisy feed falls back to that prior.
+    With a single training season there is nothing to choose by, and
+    ``default_reg`` is used.
     """
     train = (_prepared(features).where((F.col("season") < cutoff) & F.col("label_index").isNotNull())
              .persist(StorageLevel.MEMORY_AND_DISK))
     seasons = [r["season"] for r in train.select("season").distinct().orderBy("season").collect()]
-    best = reg_grid[-1]
+    best = default_reg
     if len(seasons) >= 2:
         fit_part = train.where(F.col("season") < seasons[-1])
         check_part = train.where(F.col("season") == seasons[-1])

@@ -70,16 +70,3 @@ def team_configs(spark: SparkSession, root: str) -> DataFrame:
 
 def stat_catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stat_catalog")
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin an input read in fewer splits than the cluster has cores.
-
-    Parsing JSON bodies is CPU-bound per row; a table stored in a couple of
-    row groups would otherwise be parsed by a couple of tasks. Large inputs
-    already have many splits and are returned unchanged, so no shuffle is added.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
