@@ -29,7 +29,7 @@ from matchlake.llm.words import mix, text_groups
 #: Anchors, and anchors with all strings around them, that one group sorts.
 ANCHORS, AROUND = 1 << 18, 1 << 15
 #: Ranks are sent as this many bytes. Unlike strings of one rank only cost work.
-_RANK_BYTES = 6
+_RANK_BYTES = 5
 
 _BASE = 0xD1342543DE82EF95
 _BYTES = np.random.Generator(np.random.PCG64(23)).integers(1, 1 << 64, 256, dtype=np.uint64)
