@@ -277,7 +277,10 @@ def group(documents: DataFrame, *, key: str = "doc_id", text: str = "text", size
     pairs = (met.where("b is not null").groupBy("a", "b", "n_a", "n_b", "often").agg(F.sum("times").alias("times"))
              .where(F.col("times") + F.col("often") >= _fewest_meetings(F.col("n_a"), F.col("n_b"))).select("a", "b")).checkpoint()
     regions = met.where("b is null").select("region", F.col("a").alias("node"), F.col("n_a").alias("n"), "often", "place")
-    regions = regions.join(regions.groupBy("region").agg(F.min("node").alias("pivot")), "region").checkpoint()
+    # a copy with fewer edits is in more of the large regions, so as the pivot it is linked with more of the others
+    central = regions.groupBy("node").agg((-F.count("*")).alias("within"))
+    pivots = regions.join(central, "node").groupBy("region").agg(F.min(F.struct("within", "node"))["node"].alias("pivot"))
+    regions = regions.join(pivots, "region").checkpoint()
     ends = [pairs.select(F.col(side).alias("node")) for side in ("a", "b")]
     sets = _sets(documents, nodes, regions.select("node").union(ends[0]).union(ends[1]), size).checkpoint()
 
@@ -286,7 +289,7 @@ def group(documents: DataFrame, *, key: str = "doc_id", text: str = "text", size
     links = known.where(_linked()).select("a", "b")
     labels = components(links)
     apart = _still_apart(pairs, labels).union(_meet_again(regions, known, labels)).distinct()
-    more = _compared(apart, sets).where(_linked()).select("a", "b")
+    more = _compared(apart, sets).where(_linked()).select("a", "b").checkpoint()
     labels = components(links.union(more))
 
     of_node = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
