@@ -3,8 +3,8 @@
 ``team_match_results`` reshapes each finished match into two rows, one per
 team. Every feature is a window over a team's rows in ``(kickoff, match_id)``
 order; ``match_id`` breaks ties because a team can have two matches at one
-kickoff. Frames end at the previous row, so a match's own score never enters
-its own features. The opponent's form is read from the same match's other
+kickoff. Frames end before the match's own rows, so its score never enters
+its own features, even with one team on both sides. The opponent's form is read from the same match's other
 row through a window over ``match_id`` (two rows), not a self-join.
 """
 
@@ -75,19 +75,33 @@ def home_away_performance(match_documents: DataFrame) -> DataFrame:
     return home_away_performance_from(team_match_results(match_documents))
 
 
-def _previous(n: int | None) -> Window:
-    start = Window.unboundedPreceding if n is None else -n
-    return team_window().rowsBetween(start, -1)
+def _second_side() -> Column:
+    """Whether this is the second row of a match that has the same team on both sides."""
+    return F.coalesce(F.lag("match_id").over(team_window()) == F.col("match_id"), F.lit(False))
+
+
+def _before(aggregate: Column, n: int | None = None) -> Column:
+    """An aggregate over the team's last ``n`` rows (or all) before this match, whose own rows stay out."""
+    def ending(end: int) -> Column:
+        start = Window.unboundedPreceding if n is None else end + 1 - n
+        return aggregate.over(team_window().rowsBetween(start, end))
+
+    return F.when(_second_side(), ending(-2)).otherwise(ending(-1))
+
+
+def _last(name: str) -> Column:
+    """A value of the team's match before this one."""
+    w = team_window()
+    return F.when(_second_side(), F.lag(name, 2).over(w)).otherwise(F.lag(name).over(w))
 
 
 def rolling_form_from(results: DataFrame, n: int = 5) -> DataFrame:
-    w = _previous(n)
     return results.select(
         "team_id", "match_id",
-        F.count("goals_for").over(w).cast("int").alias("form_matches"),
-        F.avg("goals_for").over(w).alias("form_goals_for"),
-        F.avg("goals_against").over(w).alias("form_goals_against"),
-        F.avg("points").over(w).alias("form_points"))
+        _before(F.count("goals_for"), n).cast("int").alias("form_matches"),
+        _before(F.avg("goals_for"), n).alias("form_goals_for"),
+        _before(F.avg("goals_against"), n).alias("form_goals_against"),
+        _before(F.avg("points"), n).alias("form_points"))
 
 
 def rolling_form(match_documents: DataFrame, n: int = 5) -> DataFrame:
@@ -101,11 +115,9 @@ def utc_day(ts: Column) -> Column:
 
 
 def rest_days_from(results: DataFrame) -> DataFrame:
-    w = team_window()
-    previous_kickoff = F.lag("kickoff").over(w)
     return results.select(
-        "team_id", "match_id", F.lag("match_id").over(w).alias("previous_match_id"),
-        (utc_day(F.col("kickoff")) - utc_day(previous_kickoff)).cast("int").alias("rest_days"))
+        "team_id", "match_id", _last("match_id").alias("previous_match_id"),
+        (utc_day(F.col("kickoff")) - utc_day(_last("kickoff"))).cast("int").alias("rest_days"))
 
 
 def rest_days(match_documents: DataFrame) -> DataFrame:
@@ -120,11 +132,10 @@ def _other_row(value: Column) -> Column:
 
 
 def opponent_strength_from(results: DataFrame) -> DataFrame:
-    w = _previous(None)
     prior = results.select(
         "team_id", "match_id", "opponent_id",
-        F.count(F.lit(1)).over(w).alias("_n"),
-        F.coalesce(F.sum("points").over(w), F.lit(0)).alias("_pts"))
+        _before(F.count(F.lit(1))).alias("_n"),
+        F.coalesce(_before(F.sum("points")), F.lit(0)).alias("_pts"))
     opp_n = _other_row(F.col("_n"))
     opp_pts = _other_row(F.col("_pts"))
     return prior.select(
@@ -143,12 +154,11 @@ def match_xg(shots: DataFrame) -> DataFrame:
 
 
 def xg_features_from(results: DataFrame, shots: DataFrame, n: int = 5) -> DataFrame:
-    w = _previous(n)
     return with_match_xg(results, shots).select(
         "team_id", "match_id", "xg_for", "xg_against",
         (F.col("goals_for") - F.col("xg_for")).alias("goal_diff_vs_xg"),
-        F.avg("xg_for").over(w).alias("roll_xg_for"),
-        F.avg("xg_against").over(w).alias("roll_xg_against"))
+        _before(F.avg("xg_for"), n).alias("roll_xg_for"),
+        _before(F.avg("xg_against"), n).alias("roll_xg_against"))
 
 
 def xg_features(match_documents: DataFrame, n: int = 5) -> DataFrame:
@@ -177,17 +187,16 @@ def match_features_from(results: DataFrame, shots: DataFrame, n: int = 5) -> Dat
     window sort by team; the opponent's prior record is then read from the
     other row of the same match. Same-match goals and xG never enter a frame.
     """
-    w, recent, before = team_window(), _previous(n), _previous(None)
     per_team = with_match_xg(results, shots).select(
         "team_id", "match_id", "kickoff", "season", "is_home", F.col("result").alias("label"),
-        F.avg("goals_for").over(recent).alias("form_goals_for"),
-        F.avg("goals_against").over(recent).alias("form_goals_against"),
-        F.avg("points").over(recent).alias("form_points"),
-        (utc_day(F.col("kickoff")) - utc_day(F.lag("kickoff").over(w))).cast("int").alias("rest_days"),
-        F.count(F.lit(1)).over(before).alias("_n"),
-        F.coalesce(F.sum("points").over(before), F.lit(0)).alias("_pts"),
-        F.avg("xg_for").over(recent).alias("roll_xg_for"),
-        F.avg("xg_against").over(recent).alias("roll_xg_against"))
+        _before(F.avg("goals_for"), n).alias("form_goals_for"),
+        _before(F.avg("goals_against"), n).alias("form_goals_against"),
+        _before(F.avg("points"), n).alias("form_points"),
+        (utc_day(F.col("kickoff")) - utc_day(_last("kickoff"))).cast("int").alias("rest_days"),
+        _before(F.count(F.lit(1))).alias("_n"),
+        F.coalesce(_before(F.sum("points")), F.lit(0)).alias("_pts"),
+        _before(F.avg("xg_for"), n).alias("roll_xg_for"),
+        _before(F.avg("xg_against"), n).alias("roll_xg_against"))
     opp_n, opp_pts = _other_row(F.col("_n")), _other_row(F.col("_pts"))
     return per_team.select(
         "team_id", "match_id", "kickoff", "season", "is_home", "form_goals_for", "form_goals_against",

@@ -408,7 +408,7 @@ def rolling_form(results, n=5):
     for team, rows in by_team.items():
         rows.sort(key=lambda r: (r["kickoff"], r["match_id"]))
         for i, r in enumerate(rows):
-            prev = rows[max(0, i - n):i]
+            prev = [p for p in rows[:i] if p["match_id"] != r["match_id"]][-n:]
             mean = (lambda k: sum(p[k] for p in prev) / len(prev)) if prev else (lambda k: None)
             out.append({"team_id": team, "match_id": r["match_id"], "form_matches": len(prev),
                         "form_goals_for": mean("goals_for"), "form_goals_against": mean("goals_against"),

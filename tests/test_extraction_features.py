@@ -89,6 +89,21 @@ def test_features_ignore_the_match_own_score(spark):
     assert a[0]["form_matches"] == 2 and a[0]["form_points"] == 2.0
 
 
+def test_features_of_a_match_with_one_team_on_both_sides(spark):
+    # Made-up matches for the test: in match 11, team 1 is home and away; each side gets the same history.
+    rows = [(1, 10, 2, "2024-01-01 12:00:00", 2, 0, 3), (2, 10, 1, "2024-01-01 12:00:00", 0, 2, 0),
+            (1, 11, 1, "2024-01-08 12:00:00", 4, 1, 3), (1, 11, 1, "2024-01-08 12:00:00", 1, 4, 0)]
+    results = spark.createDataFrame(rows, "team_id int, match_id long, opponent_id int, kickoff string, goals_for int, "
+                                          "goals_against int, points int").withColumn("kickoff", F.col("kickoff").cast("timestamp"))
+    own = F.col("match_id") == 11
+    form = features.rolling_form_from(results).where(own).drop("team_id", "match_id").collect()
+    assert [tuple(r) for r in form] == [(1, 2.0, 0.0, 3.0)] * 2
+    rest = features.rest_days_from(results).where(own).select("previous_match_id", "rest_days").collect()
+    assert [tuple(r) for r in rest] == [(10, 7)] * 2
+    opponent = features.opponent_strength_from(results).where(own).select("opp_matches", "opp_ppg").collect()
+    assert [tuple(r) for r in opponent] == [(1, 3.0)] * 2
+
+
 def test_elo_matches_sequential_brute_force(spark, tables_dir):
     from matchlake.operators import strength
     got = strength.elo_ratings(tables.match_documents(spark, tables_dir))
