@@ -40,6 +40,9 @@ def current_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_match_document(spark: SparkSession, root: str) -> DataFrame:
+    """Parse status of every landed row; rows that are no document are stored with their text."""
+    bad = documents.quarantined_documents(_docs(spark, root))
+    bad.write.parquet(session.work_root(spark, "quarantined-documents"))
     return documents.parse_match_document(_docs(spark, root))
 
 
@@ -218,13 +221,23 @@ def head_to_head_summary(spark: SparkSession, root: str) -> DataFrame:
     return features.head_to_head_summary(_docs(spark, root))
 
 
+def _stored_outcome(spark: SparkSession, root: str) -> str:
+    """Store the features, the fitted model and its predictions; returns their folder."""
+    out = session.work_root(spark, "outcome")
+    features.match_features(_docs(spark, root)).write.parquet(f"{out}/features")
+    predictions = model.predict_outcome_from(spark.read.parquet(f"{out}/features"), model_path=f"{out}/model")
+    predictions.write.parquet(f"{out}/predictions")
+    return out
+
+
 def predict_outcome(spark: SparkSession, root: str) -> DataFrame:
-    return model.predict_outcome_from(features.match_features(_docs(spark, root)))
+    return spark.read.parquet(f"{_stored_outcome(spark, root)}/predictions")
 
 
 def validate_predictions(spark: SparkSession, root: str) -> DataFrame:
-    feats = features.match_features(_docs(spark, root))
-    return model.validate_predictions(model.predict_outcome_from(feats), feats)
+    """Stored predictions against the results of their matches."""
+    out = _stored_outcome(spark, root)
+    return model.validate_predictions(spark.read.parquet(f"{out}/predictions"), spark.read.parquet(f"{out}/features"))
 
 
 # reports

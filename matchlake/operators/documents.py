@@ -6,9 +6,8 @@ bodies. Everything downstream reads the *current document* of a match: the
 eligible copy with the latest ``loaded_at`` (ties: greatest ``source_file``,
 then greatest body text).
 
-Scale notes: validity is checked with ``json_object_keys`` (one streaming
-tokenizer pass, no object tree), the match id comes from a one-field
-``from_json`` and the full document schema is parsed only for the kept copy.
+Scale notes: validity and the match id come from one ``from_json`` that reads
+a single field, and the document schema is parsed only for the kept copy.
 The choice of the current copy is a ``groupBy(match_id)`` whose partial
 aggregation collapses repeated copies map-side, so a match landed many times
 ships one row per map partition through the shuffle.
@@ -24,38 +23,61 @@ from matchlake.functions.json import path_match_id
 from matchlake.functions.values import to_long
 from matchlake.sources.document_schema import DOCUMENT_SCHEMA, GENERAL_ID_SCHEMA
 
-ID_PROBE_SCHEMA = T.StructType(GENERAL_ID_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
 
+def _enclosed(body: Column) -> Column:
+    """The body as the only element of a list.
+
+    Spark's JSON reader stops at the end of the first value. Inside a list,
+    text after that value makes the whole invalid.
+    """
+    return F.concat(F.lit('{"documents":['), body, F.lit("]}"))
+
+
+def _probe(body: Column, document: T.StructType) -> Column:
+    """Read a few fields of a body: ``documents``, and ``_corrupt``, which is null for JSON objects only."""
+    schema = T.StructType([T.StructField("documents", T.ArrayType(document)), T.StructField("_corrupt", T.StringType())])
+    return F.from_json(_enclosed(body), schema, {"columnNameOfCorruptRecord": "_corrupt"})
 
-def is_json_object(body: Column) -> Column:
-    """True when the text is one well-formed JSON object."""
-    return F.json_object_keys(body).isNotNull()
+
+def _probed(probe: Column) -> Column:
+    """The fields read by ``_probe``; null unless the body is one JSON object."""
+    return F.when(probe["_corrupt"].isNull() & (F.size(probe["documents"]) == 1), F.get(probe["documents"], 0))
 
 
 # ``general`` read as raw text: any JSON value fits a string field, so the corrupt
 # marker is set only for invalid JSON or a body that is not an object.
-STATUS_PROBE_SCHEMA = T.StructType([T.StructField("general", T.StringType()),
-                                    T.StructField("_corrupt", T.StringType())])
+STATUS_PROBE_SCHEMA = T.StructType([T.StructField("general", T.StringType())])
 
 
-def _status_probe(body: Column) -> Column:
-    return F.from_json(body, STATUS_PROBE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+def general_text(body: Column) -> Column:
+    """A one-field struct with the text of ``general``; null unless the body is one JSON object."""
+    return _probed(_probe(body, STATUS_PROBE_SCHEMA))
 
 
-def parse_status(body: Column, probe: Column) -> Column:
+def parse_status(body: Column, probed: Column) -> Column:
     """empty, corrupt, not_object, no_general or ok, tested in that order (one tokenizer pass)."""
+    one_field = F.concat(F.lit('{"document":'), body, F.lit("}"))  # a second value needs a name here
     return (F.when(body.isNull() | body.rlike(r"^\s*$"), "empty")
-            .when(probe["_corrupt"].isNull(), F.when(probe["general"].isNull(), "no_general").otherwise("ok"))
-            .when(F.try_parse_json(body).isNull(), "corrupt")
+            .when(probed.isNotNull(), F.when(probed["general"].isNull(), "no_general").otherwise("ok"))
+            .when(F.try_parse_json(_enclosed(body)).isNull() | F.try_parse_json(one_field).isNull(), "corrupt")
             .otherwise("not_object"))
 
 
+def once(value: Column, name: str) -> Column:
+    """``value`` as column ``name``, computed once per row.
+
+    A one-element generator: the optimizer can't copy the expression into
+    later filters and columns that use it.
+    """
+    return F.inline(F.array(F.struct(value.alias(name))))
+
+
 def parse_match_document(match_documents: DataFrame) -> DataFrame:
     """One row per landed row with its parse status and both match ids.
 
     Columns: source_file, loaded_at, parse_status, match_id, path_match_id.
     """
-    probed = match_documents.select("source_file", "loaded_at", "body", _status_probe(F.col("body")).alias("_p"))
+    probed = match_documents.select("source_file", "loaded_at", "body", once(general_text(F.col("body")), "_p"))
     status = parse_status(F.col("body"), F.col("_p"))
     match_id = to_long(F.get_json_object(F.col("_p.general"), "$.matchId"))
     return probed.select(
@@ -69,26 +91,27 @@ def parse_match_document(match_documents: DataFrame) -> DataFrame:
 def quarantined_documents(match_documents: DataFrame) -> DataFrame:
     """Rows that do not parse into a document, with their raw text and status."""
     return (match_documents
-            .select("source_file", "loaded_at", "body",
-                    parse_status(F.col("body"), _status_probe(F.col("body"))).alias("parse_status"))
+            .select("source_file", "loaded_at", "body", once(general_text(F.col("body")), "_p"))
+            .select("source_file", "loaded_at", "body", once(parse_status(F.col("body"), F.col("_p")), "parse_status"))
             .where(F.col("parse_status") != "ok"))
 
 
-def eligible_documents(match_documents: DataFrame) -> DataFrame:
-    """Rows whose body is a JSON object with a readable ``general.matchId``.
+def with_match_id(documents: DataFrame) -> DataFrame:
+    """Add ``match_id``: the readable ``general.matchId`` of a body that is one JSON object, else null.
 
-    One narrow ``from_json`` yields both the id and a corrupt-record marker
-    (set for invalid JSON and for a body that is not an object). The id is
-    produced by a one-element generator so the optimizer cannot copy the
-    parse into the pushed-down null filter; the body is tokenized once here.
+    One narrow ``from_json`` yields both the id and whether the body is an
+    object; the body is tokenized once here.
     """
-    probe = F.from_json("body", ID_PROBE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    match_id = F.when(F.col("_p._corrupt").isNull(), to_long(F.col("_p.general.matchId")))
-    return (match_documents
-            .select("source_file", "loaded_at", "body", probe.alias("_p"))
-            .select(F.inline(F.array(F.struct(match_id.alias("match_id")))),
-                    "source_file", "loaded_at", "body")
-            .where(F.col("match_id").isNotNull()))
+    columns = documents.columns
+    match_id = to_long(_probed(F.col("_p"))["general"]["matchId"])
+    return (documents.select(*columns, _probe(F.col("body"), GENERAL_ID_SCHEMA).alias("_p"))
+            .select(*columns, once(match_id, "match_id")))
+
+
+def eligible_documents(match_documents: DataFrame) -> DataFrame:
+    """Rows whose body is a JSON object with a readable ``general.matchId``."""
+    return (with_match_id(match_documents.select("source_file", "loaded_at", "body"))
+            .select("match_id", "source_file", "loaded_at", "body").where(F.col("match_id").isNotNull()))
 
 
 def current_documents(match_documents: DataFrame, with_counts: bool = True) -> DataFrame:
@@ -140,7 +163,7 @@ def sub_schema(*paths: str) -> T.StructType:
 
 def parse_documents(documents: DataFrame, *parts: str) -> DataFrame:
     """Add ``doc``, the body parsed with the document schema (or some of its parts)."""
-    return documents.withColumn("doc", F.from_json("body", sub_schema(*parts)))
+    return documents.select("*", once(F.from_json("body", sub_schema(*parts)), "doc"))
 
 
 def current_parsed(match_documents: DataFrame, *parts: str) -> DataFrame:

@@ -151,6 +151,7 @@ def player_rating_summary_from(performance: DataFrame) -> DataFrame:
     A floating-point mean depends on summation order (6.6 and 7.4 may average to
     6.999...), which would make ranks and bands depend on how rows were partitioned.
     A rating too large for a decimal can't be one, and counts as missing.
+    Players without a rating are many and tie, so the distinct averages are ranked.
     """
     groups = performance.groupBy("team_name", "player_name").agg(
         F.count(F.lit(1)).alias("matches_played"),
@@ -158,7 +159,10 @@ def player_rating_summary_from(performance: DataFrame) -> DataFrame:
     groups = groups.select(
         "team_name", "player_name", "matches_played", F.col("_avg_exact").cast("double").alias("avg_rating"),
         labels.rating_band(F.col("_avg_exact")).alias("performance_category"), "_avg_exact")
-    return global_rank(groups, [("_avg_exact", False, False)], "rating_rank").drop("_avg_exact")
+    averages = groups.groupBy(F.col("_avg_exact").alias("_average")).agg(F.count(F.lit(1)).alias("_players"))
+    ranks = global_rank(averages, [("_average", False, False)], "rating_rank", weight="_players")
+    return (groups.join(ranks, F.col("_avg_exact").eqNullSafe(F.col("_average")))
+            .drop("_avg_exact", "_average", "_players"))
 
 
 def player_rating_summary(match_documents: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from matchlake.functions.values import (
     first_event_time, ids_in_order, number_or_object_int, object_field, text_or_object_field,
     to_double, to_int, to_long, to_utc_timestamp,
 )
-from matchlake.operators.documents import _status_probe, current_parsed, sub_schema
+from matchlake.operators.documents import current_parsed, general_text, once, sub_schema
 
 
 # Document parts each table reads (see ``documents.sub_schema``).
@@ -51,8 +51,8 @@ def raw_matches(match_documents: DataFrame) -> DataFrame:
     # One tokenizer pass over the body keeps ``general`` as text; only that small object is
     # parsed again with its schema.
     probed = (match_documents
-              .select("source_file", "loaded_at", _status_probe(F.col("body")).alias("_p"))
-              .where(F.col("_p._corrupt").isNull() & F.col("_p.general").isNotNull()))
+              .select("source_file", "loaded_at", once(general_text(F.col("body")), "_p"))
+              .where(F.col("_p.general").isNotNull()))
     parsed = probed.select("source_file", "loaded_at", F.struct(
         F.from_json(F.col("_p.general"), sub_schema("general")["general"].dataType).alias("general")).alias("doc"))
     return parsed.select(

@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchlake.operators.documents import ID_PROBE_SCHEMA, current_documents, parse_documents
+from matchlake.operators.documents import current_documents, parse_documents, with_match_id
 from matchlake.operators.extraction import LEAGUE_FIXTURE_COLUMNS, fixture_rows
 from matchlake.operators.features import RESULT_PARTS, league_table_from, team_match_results_from
-from matchlake.functions.values import to_long
 from matchlake.sources.tables import FIXTURE_PAYLOADS, MATCH_DOCUMENTS
 
 
@@ -35,14 +34,6 @@ def read_table_stream(spark: SparkSession, folder: str, file_glob: str, schema:
     return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}")
 
 
-def _with_match_id(documents: DataFrame) -> DataFrame:
-    probe = F.from_json("body", ID_PROBE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    parsed = documents.withColumn("_p", probe)
-    return parsed.withColumn(
-        "match_id", F.when(F.col("_p._corrupt").isNull(), to_long(F.col("_p.general.matchId")))
-    ).drop("_p")
-
-
 def _run(updates: DataFrame, sink: str, checkpoint: str, transform=None,
          quarantine: str | None = None, rejected=None) -> None:
     """Run a stream to the end of its input, writing each batch's updates to its own folder."""
@@ -75,7 +66,7 @@ def match_versions_stream(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     State holds one small row per distinct version (hash, first time, path), never the body.
     """
-    keyed = _with_match_id(documents)
+    keyed = with_match_id(documents)
     rejected = keyed.where(F.col("match_id").isNull()).drop("match_id")
     versions = (keyed.where(F.col("match_id").isNotNull())
                 .groupBy("match_id", F.sha2("body", 256).alias("body_hash"))
@@ -100,7 +91,7 @@ def versions_table(first_landings: DataFrame, documents: DataFrame) -> DataFrame
     winners = None
     if not tied.isEmpty():
         keys = tied.select("match_id", "body_hash").distinct()
-        bodies = (_with_match_id(documents).where(F.col("match_id").isNotNull())
+        bodies = (with_match_id(documents).where(F.col("match_id").isNotNull())
                   .select("match_id", F.sha2("body", 256).alias("body_hash"), "body")
                   .join(keys, ["match_id", "body_hash"], "left_semi"))
         winners = bodies.groupBy("match_id").agg(F.max_by("body_hash", "body").alias("_winner"))

@@ -92,3 +92,19 @@ def test_raw_matches_keep_every_landed_object(spark, tables_dir):
     md = tables.match_documents(spark, tables_dir)
     statuses = documents.parse_match_document(md)
     assert staging.raw_matches(md).count() == statuses.where(F.col("parse_status") == "ok").count()
+
+
+def test_text_after_a_document_makes_it_corrupt(spark):
+    # bodies made up for this test
+    bodies = {'{"general": {"matchId": 1}}': "ok", ' {"general": {"matchId": "1"}} \n': "ok",
+              '{"general": {"matchId": 1}} trailing': "corrupt", '{"general": {"matchId": 1}}}': "corrupt",
+              '{"general": {"matchId": 1}}, {"general": {"matchId": 1}}': "corrupt",
+              '{"general": {"matchId": 1}': "corrupt", "[]": "not_object", "null": "not_object", "5": "not_object",
+              '{"general": null}': "no_general", " ": "empty"}
+    rows = spark.createDataFrame([(body, body) for body in bodies], "source_file string, body string")
+    landed = rows.withColumn("loaded_at", F.lit("2024-08-18").cast("timestamp"))
+    found = {r["source_file"]: r["parse_status"] for r in documents.parse_match_document(landed).collect()}
+    assert found == bodies
+    assert {r["source_file"] for r in documents.quarantined_documents(landed).collect()} == \
+        {body for body, status in bodies.items() if status != "ok"}
+    assert documents.current_documents(landed).first()["n_rows"] == 2
