@@ -22,3 +22,11 @@ def test_global_rank_equals_brute_force_with_ties_and_nulls(spark):
 def test_global_rank_on_empty_input(spark):
     df = spark.createDataFrame([], "k int")
     assert global_rank(df, [("k", True, True)], "r").count() == 0
+
+
+def test_global_rank_of_weighted_values(spark):
+    # Made-up values; the null one stands for most rows.
+    weights = {None: 1000, 5: 2, 4: 1, 3: 7, 1: 1}
+    df = spark.createDataFrame(list(weights.items()), "k int, w long")
+    ranked = {r["k"]: r["r"] for r in global_rank(df, [("k", False, False)], "r", 3, weight="w").collect()}
+    assert ranked == {5: 1, 4: 3, 3: 4, 1: 11, None: 12}
