@@ -21,53 +21,63 @@ from matchlake.llm.words import mix, shingle_hashes, text_groups, word_hashes
 
 #: Samples of a fingerprint, each written as four hexadecimal digits.
 SAMPLES = 64
-#: Terms share this many rows of variates by hash, which makes few unlike terms count as one.
-_ROWS = 1 << 16
+#: Rows of each table of variates. A term has a row of either table, by different bits of its hash,
+#: so unlike terms count as one only if both rows agree: once in 2**32 pairs.
+_ROW_BITS = 16
 #: Terms sampled at a time.
 _TERMS = 1 << 14
 
 
 @cache
 def _variates() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each row and sample: the step r and the log of c, gamma(2) both, and the uniform shift."""
+    """For each row and sample: the log of c in one table, the step r and the uniform shift in the other.
+
+    Both c and r are gamma(2).
+    """
     random = np.random.Generator(np.random.PCG64(11))
-    shape = (_ROWS, SAMPLES)
-    return (random.standard_gamma(2, shape, np.float32), np.log(random.standard_gamma(2, shape, np.float32)),
+    shape = (1 << _ROW_BITS, SAMPLES)
+    return (np.log(random.standard_gamma(2, shape, np.float32)), random.standard_gamma(2, shape, np.float32),
             random.random(shape, np.float32))
 
 
-def _priority(step: np.ndarray, log_c: np.ndarray, shift: np.ndarray, level: np.ndarray | np.float32) -> np.ndarray:
-    return log_c - step * (level - shift + np.float32(1))
+def _lead(step: np.ndarray, shift: np.ndarray, level: np.ndarray | np.float32) -> np.ndarray:
+    """By how much a term's level lowers its priority, which is the log of c without it."""
+    return step * (level - shift + np.float32(1))
 
 
 @cache
 def _single() -> np.ndarray:
-    """Priorities of terms that occur once: their level is 0."""
-    return _priority(*_variates(), np.float32(0))
+    """The lead of terms that occur once: their level is 0."""
+    _, step, shift = _variates()
+    return _lead(step, shift, np.float32(0))
 
 
 def _terms(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct terms of each text: row of variates, weight, and text."""
+    """Distinct terms of each text: 40 bits of its hash, weight, and text."""
     pairs, pair_starts = shingle_hashes(hashes, starts, 2)
     text = np.repeat(np.arange(len(starts) - 1), np.diff(pair_starts))
     keys = np.sort((text.astype(np.uint64) << np.uint64(40)) | (pairs >> np.uint64(24)))
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     weights = np.diff(np.append(first, len(keys)))
     keys = keys[first]
-    return (keys & np.uint64(_ROWS - 1)).astype(np.int64), weights, (keys >> np.uint64(40)).astype(np.int64)
+    return (keys & np.uint64((1 << 40) - 1)).astype(np.int64), weights, (keys >> np.uint64(40)).astype(np.int64)
 
 
-def _samples(rows: np.ndarray, weights: np.ndarray, texts: np.ndarray, n_texts: int) -> np.ndarray:
+def _samples(terms: np.ndarray, weights: np.ndarray, texts: np.ndarray, n_texts: int) -> np.ndarray:
     """The lowest priority of each text's terms, for every sample."""
     lowest = np.full((n_texts, SAMPLES), np.inf, np.float32)
-    for start in range(0, len(rows), _TERMS):
+    all_log_c, steps, shifts = _variates()
+    last = (1 << _ROW_BITS) - 1
+    for start in range(0, len(terms), _TERMS):
         part = slice(start, start + _TERMS)
-        row, weight, text = rows[part], weights[part], texts[part]
-        priorities = _single()[row]
+        weight, text = weights[part], texts[part]
+        row, other = terms[part] & last, (terms[part] >> _ROW_BITS) & last
+        lead = _single()[other]
         if len(often := np.flatnonzero(weight > 1)):
-            step, log_c, shift = (v[row[often]] for v in _variates())
+            step, shift = steps[other[often]], shifts[other[often]]
             level = np.floor(np.log(weight[often].astype(np.float32))[:, None] / step + shift)
-            priorities[often] = _priority(step, log_c, shift, level)
+            lead[often] = _lead(step, shift, level)
+        priorities = np.subtract(all_log_c[row], lead, out=lead)
         begins = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
         found = text[begins]
         lowest[found] = np.minimum(lowest[found], np.minimum.reduceat(priorities, begins, axis=0))

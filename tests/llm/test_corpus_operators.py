@@ -69,6 +69,14 @@ def test_fingerprints_estimate_similarity(spark):
     assert same == 1 and abs(near - 1 / 3) < 0.2
 
 
+def test_long_texts_without_common_words_differ(spark):
+    rows = [(i, " ".join(f"{name}{n}" for n in range(100_000))) for i, name in enumerate("ab")]
+    a, b = (r[0] for r in fingerprints.fingerprint(spark.createDataFrame(rows, "doc_id long, text string"), {"f": "text"})
+            .orderBy("doc_id").select("f").collect())
+    pair = spark.createDataFrame([(a, b)], "a string, b string")
+    assert pair.select(fingerprints.likeness(pair.a, pair.b)).first()[0] <= 1 / fingerprints.SAMPLES
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = np.round(rng.normal(size=(300, 40)), 1)
