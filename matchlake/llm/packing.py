@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.words import text_groups, word_hashes
 
-#: Documents of a shard; words of a seed that the index is asked for.
-SHARD, ASKED = 2_000, 16
+#: Documents of a shard.
+SHARD = 2_000
+#: Words held by more than this share of a shard have their weights in a full row, which is quicker to add up.
+_COMMON = 1 / 16
 #: BM25's usual saturation and length parameters.
 _K1, _B = 1.2, 0.75
 _REMEMBERED_PIECES = 600_000
@@ -97,20 +99,33 @@ class _Index:
         relative = lengths / max(lengths.mean(), 1) if len(lengths) else lengths
         self.weight = rare[word] * times * (_K1 + 1) / (times + _K1 * (1 - _B + _B * relative[self.document]))
         self.begins = np.append(begins, len(words))
-        # the words that a document is searched by: its heaviest that others hold as well
-        shared = np.flatnonzero(holders[word] > 1)
-        shared = shared[np.lexsort((-self.weight[shared], self.document[shared]))]
-        self.asked = word[shared]
-        self.asked_of = np.searchsorted(self.document[shared], np.arange(len(lengths) + 1))
         self.size = len(lengths)
+        common = holders > max(1, _COMMON * self.size)
+        row = np.cumsum(common) - 1
+        self.rows = np.zeros((int(common.sum()), self.size))
+        of_common = common[word]
+        self.rows[row[word[of_common]], self.document[of_common]] = self.weight[of_common]
+        # the words that a document is searched by: all that others hold as well
+        self.common, self.common_of = self._by_document(of_common, row[word])
+        self.rare, self.rare_of = self._by_document((holders[word] > 1) & ~of_common, word)
+
+    def _by_document(self, which: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chosen values in order of their documents, and where each document's start."""
+        which = np.flatnonzero(which)
+        which = which[np.argsort(self.document[which], kind="stable")]
+        return values[which], np.searchsorted(self.document[which], np.arange(self.size + 1))
+
+    def scores(self, seed: int) -> np.ndarray:
+        """How well each document matches the seed, over all words of the seed."""
+        rare = self.rare[self.rare_of[seed]:self.rare_of[seed + 1]]
+        begins, counts = self.begins[rare], self.begins[rare + 1] - self.begins[rare]
+        hits = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        scores = np.bincount(self.document[hits], self.weight[hits], self.size)
+        return scores + self.rows[self.common[self.common_of[seed]:self.common_of[seed + 1]]].sum(axis=0)
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """Unused documents that share a word with the seed, best match first."""
-        asked = self.asked[self.asked_of[seed]:self.asked_of[seed + 1]][:ASKED]
-        if not len(asked):
-            return asked
-        hits = np.concatenate([np.arange(self.begins[w], self.begins[w + 1]) for w in asked])
-        scores = np.bincount(self.document[hits], self.weight[hits], self.size) * unused
+        scores = self.scores(seed) * unused
         found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]
 

@@ -4,6 +4,7 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matchlake.llm import extraction, fingerprints, language, mixing, packing, quality, search, toxicity
@@ -132,6 +133,29 @@ def test_toxicity_ignores_identity_terms(spark, labelled):
     assert abs(fair[1] - fair[2]) < abs(unfair[1] - unfair[2])
 
 
+def test_packing_matches_by_all_words():
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{int(n)}" for n in rng.zipf(1.3, 80) % 500) for _ in range(60)]
+    # the first two share 30 words, none of them among the 20 heaviest of the first
+    texts[0] = " ".join([f"rare{i} " * 3 for i in range(20)] + [f"light{i}" for i in range(30)])
+    texts[1] = " ".join(f"light{i}" for i in range(30))
+    texts[2] = " ".join(f"rare{i}" for i in range(20))
+    words = [text.split() for text in texts]
+    mean = sum(map(len, words)) / len(words)
+    holders = {w: sum(w in other for other in words) for w in set().union(*words)}
+    def weight(word, other):
+        times, n = other.count(word), holders[word]
+        return math.log(1 + (len(words) - n + 0.5) / (n + 0.5)) * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * len(other) / mean))
+    index = packing._Index(pa.array(texts))
+    for seed in range(20):
+        want = [sum(weight(w, other) for w in set(words[seed])) for other in words]
+        unused = np.arange(len(texts)) != seed
+        got = index.scores(seed)
+        assert np.allclose(got[unused], np.array(want)[unused])
+        assert set(index.neighbours(seed, unused)) == {i for i in np.flatnonzero(unused) if want[i] > 0}
+    assert 1 in index.neighbours(0, np.arange(len(texts)) != 0)
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
