@@ -1,6 +1,8 @@
 """Packing documents into training windows next to documents on the same subject.
 
-Documents are dealt over shards. Each shard has an inverted index of its words.
+Documents are dealt over shards by their heaviest words, so that those alike
+meet in one. Each shard has an inverted index of its words, weighted by how
+many documents of the whole corpus hold them.
 Starting from a seed, the index returns the documents not yet used that match
 it best by BM25; they follow the seed until its window is full. The document
 that crosses the end of a window goes on in the next one, and is its seed. So
@@ -18,14 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.llm.frequencies import Corpus, count, counts_of_shards, frequent, shard_by_topic, unpacked, weights
 from matchlake.llm.words import text_groups, word_hashes
 
 #: Documents of a shard.
 SHARD = 2_000
 #: Words held by more than this share of a shard have their weights in a full row, which is quicker to add up.
 _COMMON = 1 / 16
-#: BM25's usual saturation and length parameters.
-_K1, _B = 1.2, 0.75
 _REMEMBERED_PIECES = 600_000
 
 
@@ -76,9 +77,12 @@ _encoders: dict[str, _Encoder] = {}
 
 
 class _Index:
-    """Inverted index of a shard: for each word found in several documents, who holds it and its BM25 weight."""
+    """Inverted index of a shard: for each word found in several documents, who holds it and its BM25 weight.
 
-    def __init__(self, texts: pa.Array):
+    Without a ``corpus``, the shard is all there is.
+    """
+
+    def __init__(self, texts: pa.Array, corpus: Corpus | None = None):
         hashes, lengths = [], []
         for _, data, offsets in text_groups(texts):
             words, starts = word_hashes(data, offsets)
@@ -95,9 +99,11 @@ class _Index:
         begins = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]])[:len(words)])
         holders = np.diff(np.append(begins, len(words)))
         word = np.repeat(np.arange(len(begins)), holders)
-        rare = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-        relative = lengths / max(lengths.mean(), 1) if len(lengths) else lengths
-        self.weight = rare[word] * times * (_K1 + 1) / (times + _K1 * (1 - _B + _B * relative[self.document]))
+        if corpus is None:
+            corpus, everywhere = Corpus(len(lengths), lengths.mean() if len(lengths) else 0, words[:0]), holders
+        else:  # words of one document here have no count, and match nothing
+            everywhere = np.maximum(corpus.holders(words[begins]), holders)
+        self.weight = weights(corpus.documents, everywhere[word], times, lengths[self.document] / max(corpus.mean_length, 1))
         self.begins = np.append(begins, len(words))
         self.size = len(lengths)
         common = holders > max(1, _COMMON * self.size)
@@ -169,18 +175,17 @@ def pack(documents: DataFrame, tokenizer: str, *, key: str = "doc_id", text: str
     Repeated rows are packed as often.
     """
     rows = documents.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    shards = max(1, math.ceil(rows.count() / SHARD))
-    # equal keys and texts go to different shards: the row's place in its partition is part of the hash
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.monotonically_increasing_id()), F.lit(shards)))
+    total = rows.count()
+    shards = math.ceil(total / SHARD)
 
-    def run(group: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+    def run(group: tuple[pa.Scalar, ...], shard: pa.Table, corpus: Corpus | None = None) -> pa.Table:
         encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, _Encoder(tokenizer))
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
         texts = shard["text"].combine_chunks()
         end = np.array([end_id], "<u4").tobytes()
         ids = [each + end for start in range(0, len(texts), 256) for each in encoder.encode(texts[start:start + 256].to_pylist())]
         lengths = np.array([len(each) // 4 for each in ids])
-        order = np.array(pack_order(_Index(texts), lengths, window))
+        order = np.array(pack_order(_Index(texts, corpus), lengths, window))
         begin = np.concatenate([[0], np.cumsum(lengths[order])])
         pieces = []
         for document, at, until in zip(order, begin, begin[1:]):
@@ -196,5 +201,20 @@ def pack(documents: DataFrame, tokenizer: str, *, key: str = "doc_id", text: str
             "doc_tokens": lengths[document], "sequence_id": (group[0].as_py() << 32) + sequence, "offset": offset})
 
     schema = rows.select("doc_id").schema.simpleString()[len("struct<"):-1].replace(":", " ")
-    return rows.groupBy("shard").applyInArrow(
-        run, f"{schema}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    schema += ", start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+    if shards <= 1:
+        return rows.withColumn("shard", F.lit(0).cast("long")).groupBy("shard").applyInArrow(lambda group, shard: run(group, shard), schema)
+
+    counts = count(rows.select("text")).checkpoint()
+    mean_length = (counts.agg(F.sum("length")).first()[0] or 0) / total
+    # a shard is about a topic if a good part of it can hold the topic's word; the second bound keeps the list short
+    known = Corpus(total, mean_length, frequent(counts, max(SHARD // 4, total >> 17)))
+    # equal keys and texts go to different shards: the row's place in its partition is part of the hash
+    rows = shard_by_topic(rows, known, shards, F.xxhash64("doc_id", F.monotonically_increasing_id()))
+
+    def run_with_counts(group: tuple[pa.Scalar, ...], shard: pa.Table, others: pa.Table) -> pa.Table:
+        found = np.concatenate([known.counts, unpacked(others["counts"])])
+        return run(group, shard, known._replace(counts=found[np.argsort(found["word"])]))
+
+    others = counts_of_shards(rows, counts, known.counts)
+    return rows.groupBy("shard").cogroup(others.groupBy("shard")).applyInArrow(run_with_counts, schema)

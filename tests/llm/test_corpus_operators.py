@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from matchlake.llm import extraction, fingerprints, language, mixing, packing, quality, search, toxicity
+from matchlake.llm import extraction, fingerprints, frequencies, language, mixing, packing, quality, search, toxicity
+from matchlake.llm.words import text_groups, word_hashes
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -170,3 +171,37 @@ def test_packing_round_trip(spark):
     for _, sequence in got.sort_values("offset").groupby("sequence_id"):
         assert sequence.offset.tolist() == [0, *sequence.length.cumsum()[:-1]] and sequence.length.sum() <= 2048
     assert got.sequence_id.nunique() == math.ceil(got.length.sum() / 2048)
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
+def test_packing_shards_by_content(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD", 40)
+    rng = np.random.default_rng(8)
+    rows = [(i, " ".join([f"topic{i % 10}"] * 3 + [f"w{n}" for n in rng.integers(0, 300, 30)])) for i in range(400)]
+    rows += [(1000 + i, text) for i, text in enumerate([None, "", "alone"])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = packing.pack(documents, TOKENIZER).toPandas()
+    assert sorted(got[got.start == 0].doc_id) == [i for i, _ in rows]
+    shard = dict(zip(got.doc_id, got.sequence_id // 2**32))
+    together = [shard[i] == shard[j] for i in range(400) for j in range(i % 10, i, 10)]
+    assert np.mean(together) > 0.5  # a tenth if dealt at random
+
+
+def test_words_are_counted_over_the_corpus(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i % 3, " ".join(f"w{n}" for n in rng.zipf(1.5, 20) % 200)) for i in range(90)]
+    table = spark.createDataFrame(rows, "shard long, text string").repartition(4)
+    words = [set(text.split()) for _, text in rows]
+    vocabulary = sorted(set().union(*words))
+    hashes = word_hashes(*next(text_groups(pa.array([" ".join(vocabulary)])))[1:])[0]
+    holders = {h: sum(w in each for each in words) for h, w in zip(hashes.tolist(), vocabulary)}
+    counts = frequencies.count(table.select("text")).cache()
+    assert sum(r.length for r in counts.collect()) == 20 * 90
+    known = frequencies.frequent(counts, 30)
+    assert dict(known.tolist()) == {h: n for h, n in holders.items() if n >= 30}
+    found = frequencies.counts_of_shards(table, counts, known).collect()
+    for shard in range(3):
+        got = dict(frequencies.unpacked(pa.array([r.counts for r in found if r.shard == shard], pa.binary())).tolist())
+        here = [each for (s, _), each in zip(rows, words) if s == shard]
+        assert got == {h: holders[h] for h, w in zip(hashes.tolist(), vocabulary)
+                       if sum(w in each for each in here) > 1 and holders[h] < 30}
