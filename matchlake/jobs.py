@@ -412,6 +412,7 @@ def stream_fixture_status(spark: SparkSession, root: str) -> DataFrame:
 # team strength
 
 def elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    session.prepare_checkpoints(spark)
     return strength.elo_ratings(_docs(spark, root))
 
 

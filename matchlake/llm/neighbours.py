@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.components import components
+from matchlake.components import components
 from matchlake.llm.words import mix, shingle_hashes, text_groups, word_hashes
 
 #: Entries of a bucket of regions; documents of a small region.

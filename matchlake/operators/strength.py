@@ -1,11 +1,11 @@
 """Team strength: Elo ratings and fitted attack and defence strengths.
 
-Elo is a sequential recurrence over one total order of matches: a match's
-update needs both teams' ratings after all their earlier matches. Spark sorts
-the matches by ``(kickoff, match_id)`` (a range shuffle) and narrows each to
-four values; one task then streams the sorted batches through the update,
-holding only the current rating of each team. Nothing but ratings is kept in
-memory, and only one row per team leaves the task.
+Elo is a sequential recurrence: a match's update needs both teams' ratings
+after all their earlier matches. Teams that never meet, not even by way of
+others, don't depend on each other. So matches are grouped by connected teams,
+and each group is folded in order of ``(kickoff, match_id)`` by one task, over
+five numbers a match. Where most teams are connected, most matches are in one
+group, and more machines don't shorten its fold.
 
 The attack/defence fit is a Poisson model per season,
 ``goals ~ mu * attack[team] * defence[opponent] * home^is_home``, fitted by
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchlake.components import components
 from matchlake.operators.features import team_match_results
 
 ELO_SCHEMA = T.StructType([
@@ -33,34 +34,34 @@ ELO_SCHEMA = T.StructType([
 def elo_ratings_from(results: DataFrame, k: float = 20.0, start: float = 1500.0) -> DataFrame:
     """Elo after every eligible match, processed in (kickoff, match_id) order."""
     matches = results.where(F.col("is_home")).select(
-        "kickoff", "match_id", F.col("team_id").alias("home"), F.col("opponent_id").alias("away"),
+        F.unix_micros("kickoff").alias("kickoff"), "match_id", F.col("team_id").alias("home"), F.col("opponent_id").alias("away"),
         (F.when(F.col("result") == "win", 1.0).when(F.col("result") == "draw", 0.5)
          .otherwise(0.0)).alias("home_score"))
-    ordered = matches.orderBy("kickoff", "match_id").coalesce(1)
+    connected = components(matches.select(F.col("home").alias("a"), F.col("away").alias("b")).distinct())
+    grouped = matches.join(connected, F.col("home") == F.col("node"), "left").select(
+        *matches.columns, F.coalesce("label", "home").alias("group"))
 
-    def fold(batches):
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["kickoff", "match_id"], na_position="first")
         rating: dict[int, float] = {}
         peak: dict[int, float] = {}
         count: dict[int, int] = {}
-        for pdf in batches:
-            for home, away, sh in zip(pdf["home"].to_numpy(), pdf["away"].to_numpy(),
-                                      pdf["home_score"].to_numpy()):
-                home, away = int(home), int(away)
-                rh, ra = rating.get(home, start), rating.get(away, start)
-                expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / 400.0))
-                delta = k * (float(sh) - expected)
-                rating[home], rating[away] = rh + delta, ra - delta
-                for team in (home, away):
-                    count[team] = count.get(team, 0) + 1
-                    peak[team] = max(peak.get(team, -np.inf), rating[team])
-        if rating:
-            teams = list(rating)
-            yield pd.DataFrame({"team_id": np.array(teams, dtype=np.int32),
-                                "rating": [rating[t] for t in teams],
-                                "matches": np.array([count[t] for t in teams], dtype=np.int64),
-                                "peak_rating": [peak[t] for t in teams]})
-
-    return ordered.select("home", "away", "home_score").mapInPandas(fold, ELO_SCHEMA)
+        for home, away, sh in zip(pdf["home"].to_numpy(), pdf["away"].to_numpy(), pdf["home_score"].to_numpy()):
+            home, away = int(home), int(away)
+            rh, ra = rating.get(home, start), rating.get(away, start)
+            expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / 400.0))
+            delta = k * (float(sh) - expected)
+            rating[home], rating[away] = rh + delta, ra - delta
+            for team in (home, away):
+                count[team] = count.get(team, 0) + 1
+                peak[team] = max(peak.get(team, -np.inf), rating[team])
+        teams = list(rating)
+        return pd.DataFrame({"team_id": np.array(teams, dtype=np.int32),
+                             "rating": [rating[t] for t in teams],
+                             "matches": np.array([count[t] for t in teams], dtype=np.int64),
+                             "peak_rating": [peak[t] for t in teams]})
+
+    return grouped.groupBy("group").applyInPandas(fold, ELO_SCHEMA)
 
 
 def elo_ratings(match_documents: DataFrame, k: float = 20.0, start: float = 1500.0) -> DataFrame:

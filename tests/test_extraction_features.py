@@ -110,6 +110,20 @@ def test_elo_matches_sequential_brute_force(spark, tables_dir):
     assert_same(got, bf.elo(_results(tables_dir)), ["team_id", "rating", "matches", "peak_rating"])
 
 
+def test_elo_folds_teams_that_never_meet_apart(spark):
+    from matchlake.operators import strength
+    # made-up results: teams 1 to 3 are connected, 7 and 8 meet only each other
+    rows = [(3, 1, 2, "2024-01-03", "win"), (1, 2, 3, "2024-01-01", "loss"), (2, 7, 8, "2024-01-02", "draw"), (4, 8, 7, "2024-01-04", "win")]
+    results = spark.createDataFrame(rows, "match_id long, team_id int, opponent_id int, kickoff string, result string").select(
+        "match_id", "team_id", "opponent_id", F.col("kickoff").cast("timestamp").alias("kickoff"), "result", F.lit(True).alias("is_home"))
+    got = strength.elo_ratings_from(results.repartition(4))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInPandas" in plan and "Coalesce" not in plan and "SinglePartition" not in plan
+    rating = {r.team_id: r.rating for r in got.collect()}
+    assert rating[3] == 1510 and rating[7] == 1490 and rating[8] == 1510
+    assert abs(rating[1] - 1500 - 20 * (1 - 1 / (1 + 10 ** (-10 / 400)))) < 1e-9
+
+
 def test_strength_fit_means_are_one_per_season(spark, tables_dir):
     from matchlake.operators import strength
     results = features.team_match_results(tables.match_documents(spark, tables_dir))
