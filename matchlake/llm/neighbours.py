@@ -182,12 +182,17 @@ def _sets(documents: DataFrame, nodes: DataFrame, wanted: DataFrame, size: int)
         for batch in batches:
             # rows with the same id may hold other texts
             kept = [(node, own.tobytes()) for node, own in zip(batch.column(0).to_pylist(), _shingle_sets(batch.column(1), size))
-                    if node == _node(own)]
+                    if len(own) and node in (None, _node(own))]
+            kept = [(_node(np.frombuffer(own, np.uint64)) if node is None else node, own) for node, own in kept]
             yield pa.RecordBatch.from_pydict({"node": pa.array([k[0] for k in kept], pa.int64()),
                                               "shingles": pa.array([k[1] for k in kept], pa.binary())})
 
     texts = documents.join(sources, F.col("doc_id") == F.col("source")).select("node", "text")
-    return texts.mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
+    # where no row of a text has an id, the text itself tells its node
+    schema = "node long, shingles binary"
+    unnamed = (documents.where("doc_id is null").select(F.lit(None).cast("long").alias("node"), "text").mapInArrow(run, schema)
+               .join(sources.where("source is null").select("node"), "node", "left_semi"))
+    return texts.mapInArrow(run, schema).union(unnamed).dropDuplicates(["node"])
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:

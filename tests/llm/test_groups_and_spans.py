@@ -56,6 +56,14 @@ def test_groups_equal_brute_force(spark, small):
     assert by_text(map(tuple, got.collect())) == by_text(brute_force_groups(rows))
 
 
+def test_texts_without_ids_link_others(spark):
+    words = [f"w{i}" for i in range(60)]
+    # the first and the last are linked only by way of the text without an id
+    rows = [(i, " ".join(words[at:at + 50]), "", "") for i, at in ((1, 0), (None, 5), (2, 10))]
+    got = neighbours.group(spark.createDataFrame(rows, SCHEMA))
+    assert by_text(map(tuple, got.collect())) == by_text(brute_force_groups(rows)) == by_text([(1, 46, 1), (None, 46, 1), (2, 46, 1)])
+
+
 def brute_force_cut(rows, length):
     out, order = [], lambda i: float("-inf") if i is None else i
     data = [(order(i), (text or "").encode()) for i, text, *_ in rows]
