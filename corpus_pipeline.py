@@ -42,10 +42,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     prepare_checkpoints(spark)
     names = docs.columns
     others = [name for name in names if name not in ("text", "n_chars")]
-    cut = spans.remove_repeats(docs, keep=others)
-    # bytes of a character that was cut in two are dropped
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return (cut.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", text)
+    cut = spans.remove_repeats(docs, keep=others, whole_characters=True)
+    return (cut.where("n_removed = 0 or length(kept) > 0").withColumn("text", F.col("kept").cast("string"))
             .withColumn("n_chars", F.length("text").cast("long")).select(*names))
 
 

@@ -302,12 +302,12 @@ def _spans(data: np.ndarray, offsets: np.ndarray, whole: list[list[bytes]], part
 
 
 def remove_repeats(documents: DataFrame, *, key: str = "doc_id", text: str = "text", keep: list[str],
-                   length: int = 50) -> DataFrame:
+                   length: int = 50, whole_characters: bool = False) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts in a row with a smaller key.
 
     Returns the ``keep`` columns with ``n_bytes``, ``n_removed``, ``n_spans``
     (runs of removed bytes) and ``kept``, the remaining UTF-8 bytes (a cut may
-    split a character). Strings are judged on the texts as given and never
+    split a character; with ``whole_characters``, ``kept`` lacks what is left of it). Strings are judged on the texts as given and never
     cross rows. Null texts are empty; a null key comes before all others; rows
     with equal keys don't take from each other. ``length`` is 126 at most.
     """
@@ -330,9 +330,12 @@ def remove_repeats(documents: DataFrame, *, key: str = "doc_id", text: str = "te
                 for place, (begin, end) in enumerate(zip(offsets.tolist(), offsets[1:].tolist())):
                     own = slice(of_text[place], of_text[place + 1])
                     edges = [begin, *np.stack([starts[own], ends[own]], axis=1).ravel().tolist(), end]
-                    kept.append(b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])))
+                    left = [data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])]
+                    removed.append(end - begin - sum(map(len, left)))
+                    if whole_characters and removed[-1]:
+                        left = [piece.decode("utf-8", "ignore").encode() for piece in left]
+                    kept.append(b"".join(left))
                     sizes.append(end - begin)
-                    removed.append(end - begin - len(kept[-1]))
                     n_spans.append(own.stop - own.start)
             yield pa.RecordBatch.from_arrays(
                 [*[batch[f"kept {c}"] for c in keep], pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),

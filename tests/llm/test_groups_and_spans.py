@@ -89,6 +89,15 @@ def test_repeated_passages_equal_brute_force(spark, length):
     assert by_text(tuple(r[:4]) + (bytes(r[4]),) for r in got.collect()) == by_text(brute_force_cut(rows, length))
 
 
+def test_cuts_leave_whole_characters(spark):
+    # made-up texts: both hold a replacement character, and the cut begins and ends inside of characters
+    passage = b"\xa9" + b"0123456789" * 6 + b"\xc3"
+    texts = [(b"\xc3" + passage + b"\xa8").decode(), ("a\ufffd" + (b"\xc4" + passage + b"\xa7").decode() + "b"), "c\ufffd"]
+    rows = [(i, text, "", "") for i, text in enumerate(texts)]
+    got = spans.remove_repeats(spark.createDataFrame(rows, SCHEMA), keep=["doc_id"], whole_characters=True)
+    assert {r.doc_id: bytes(r.kept).decode() for r in got.collect()} == {0: texts[0], 1: "a\ufffdb", 2: texts[2]}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert neighbours.group(empty).count() == 0
