@@ -66,11 +66,12 @@ class Block:
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits of the first pass; lengths are in words."""
+    """Limits of the first pass; lengths are in words, but for ``long_characters``."""
 
     most_linked: float = 0.5
     long: int = 12
     fewest_stop_words: float = 0.15
+    long_characters: int = 60
 
 
 def _marks(rest: str) -> set[str]:
@@ -144,15 +145,31 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def _decide(block: Block, rules: Rules) -> bool | None:
-    """Whether the block belongs to the main text; None if it is too short to tell."""
+def _stop_words(words: list[str]) -> int:
+    return sum(_EDGES.sub("", word) in STOP_WORDS for word in words)
+
+
+def _is_listed(parts: list[Block], rules: Rules) -> bool:
+    """Whether the page's language is one that ``STOP_WORDS`` covers: if not, it has few of them."""
+    words = [word for part in parts if part.linked <= rules.most_linked * len(part.text) for word in part.text.lower().split()]
+    return _stop_words(words) >= rules.fewest_stop_words * len(words)
+
+
+def _decide(block: Block, rules: Rules, listed: bool = True) -> bool | None:
+    """Whether the block belongs to the main text; None if it is too short to tell.
+
+    In a language that isn't ``listed``, length and links alone decide; length
+    is in characters then, as not all languages put spaces between words.
+    """
     if block.linked > rules.most_linked * len(block.text):
         return False
+    if not listed and len(block.text) >= rules.long_characters:
+        return True
     words = block.text.lower().split()
     if len(words) < rules.long:
         # a short sentence within an article is text; a short line may be anything
         return True if block.in_article and block.text[-1] in ".!?…" else None
-    known = sum(_EDGES.sub("", word) in STOP_WORDS for word in words)
+    known = _stop_words(words)
     if known >= rules.fewest_stop_words * len(words):
         return True
     return None if block.in_article else False
@@ -163,7 +180,8 @@ def main_text(page: str | None, rules: Rules = Rules()) -> str:
     parts = blocks(page or "")
     if any(part.in_article for part in parts):
         parts = [part for part in parts if part.in_article]
-    labels = [_decide(part, rules) for part in parts]
+    listed = any(part.in_article for part in parts) or _is_listed(parts, rules)
+    labels = [_decide(part, rules, listed) for part in parts]
     before: list[tuple[int, bool] | None] = []
     last = None
     for place, label in enumerate(labels):

@@ -24,6 +24,17 @@ def test_main_text_of_a_page():
     assert [extraction.main_text(p) for p in (None, "", "<p", "<nav>a</nav>")] == [""] * 4
 
 
+def test_main_text_in_languages_without_listed_stop_words():
+    polish = "Wczoraj wieczorem mieszkańcy miasta spotkali się przed ratuszem, żeby porozmawiać o nowym moście nad rzeką."
+    japanese = "昨日の夕方、町の住民は市役所の前に集まり、川に架かる新しい橋について話し合いました。" * 2
+    for text in (polish, japanese):
+        page = f"<body><div><a href=/>Start</a></div><div>{text}</div><div><a href=/x>{text}</a></div></body>"
+        assert extraction.main_text(page) == text
+    keywords = "shoes boots sandals trainers slippers laces soles heels leather suede canvas rubber polish brushes"
+    english = "The people of the town met in front of the hall and they talked about the new bridge over the river."
+    assert extraction.main_text(f"<div>{english}</div><div>{keywords}</div>") == english
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, None, "x"), (1, None, "x"), (2, "<article>Ä.</article>", "y")], "page_id long, html string, text string")
     got = extraction.extract(pages, keep=["page_id"]).orderBy("page_id").collect()
