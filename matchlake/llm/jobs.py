@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import extraction, language, mixing, neighbours, packing, quality, search, spans, toxicity
+from matchlake.llm import extraction, language, minhash, mixing, neighbours, packing, quality, search, spans, toxicity
 from matchlake.llm.sampling import fold
 from matchlake.session import prepare_checkpoints
 
@@ -76,3 +76,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages that documents before it hold, as sizes and a checksum."""
     cut = spans.remove_repeats(table(spark, root, "documents"), keep=["doc_id"])
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def signed_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their runs of four words, and the one of each to keep."""
+    return minhash.group(table(spark, root, "documents"))
