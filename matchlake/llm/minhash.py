@@ -173,8 +173,11 @@ def _forest(node: np.ndarray, label: np.ndarray, side: np.ndarray, near: Callabl
 
 def _of_cells(cells: pa.Table, payload: str,
               nearness: Callable[[pa.ChunkedArray], Callable[[int, np.ndarray], np.ndarray]]) -> pa.Table:
-    """The pairs of every cell; ``nearness`` prepares the ``payload`` of a cell for comparing its rows."""
-    cells = cells.sort_by([("cell", "ascending"), ("side", "ascending")])
+    """The pairs of every cell; ``nearness`` prepares the ``payload`` of a cell for comparing its rows.
+
+    Rows are taken in the order of their nodes, so texts that meet in many cells are paired alike in all of them.
+    """
+    cells = cells.sort_by([("cell", "ascending"), ("side", "ascending"), ("node", "ascending")])
     cell, side, node, label = (cells[name].to_numpy() for name in ("cell", "side", "node", "label"))
     bounds = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]])).tolist()
     pairs = [np.zeros((0, 2), np.int64)] + [
@@ -236,7 +239,7 @@ def _across_groups(meetings: DataFrame, signed: DataFrame, labels: DataFrame, do
     members = meetings.join(labels, "node", "left").select(F.col("bucket").alias("group"), "node", F.coalesce("label", "node").alias("label"))
     mixed = (members.groupBy("group").agg(F.count("*").alias("texts"), F.min("label").alias("one"), F.max("label").alias("other"))
              .where("texts > 2 and one < other").withColumn("blocks", F.ceil(F.col("texts") / BLOCK))).checkpoint()
-    near = _pairs_of_groups(members.join(signed.select("node", "bins"), "node"), mixed, "bins", 1 << 15, _alike).checkpoint()
+    near = _pairs_of_groups(members.join(signed.select("node", "bins"), "node"), mixed, "bins", 1 << 15, _alike).distinct().checkpoint()
 
     families = components(near).select("node", F.col("label").alias("group"))
     families = families.join(signed.select("node", "n_shingles"), "node").join(labels, "node", "left").withColumn(
