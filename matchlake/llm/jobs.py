@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import extraction, language, minhash, mixing, neighbours, packing, quality, search, spans, toxicity
+from matchlake.llm import (alignment, collocations, extraction, language, minhash, mixing, neighbours, packing, quality, search, spans,
+                           toxicity)
 from matchlake.llm.sampling import fold
 from matchlake.session import prepare_checkpoints
 
@@ -81,3 +82,16 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def signed_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their runs of four words, and the one of each to keep."""
     return minhash.group(table(spark, root, "documents"))
+
+
+def collocated_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The two thousand phrases of each language that hold together best."""
+    return collocations.mine(table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer align in every document, with a checksum of the groups."""
+    byte_path, piece_path = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = alignment.align(table(spark, root, "documents"), byte_path, piece_path, keep=["doc_id"])
+    checksum = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", checksum).drop("groups")
