@@ -9,11 +9,13 @@ Most links join two tokens of the same bytes. Which B token has the bytes of an
 token is known beforehand, so those links are counted in a vector as long as the
 vocabulary, and only all other pairs are shuffled to be summed up. Two tokens can be
 linked only if one holds the other or an end of one is the beginning of the other,
-so the vocabularies bound the number of pairs, whatever the size of the corpus.
+so the vocabularies bound the number of pairs, whatever the size of the corpus: 32
+million for 50,000 and 32,000 tokens, of which texts hold a few hundred thousand.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 
 #: A space between two words: neither tokenizer joins what is before and after it.
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
-_OTHER_GAPS = re.compile(r"\s\s|\A\s|\s\Z")
+#: How the byte-level tokenizer cuts texts before it merges bytes.
+_CUTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters encoded at once, texts handled at once, and words remembered.
 _TOGETHER, _TEXTS, _REMEMBERED = 1 << 15, 128, 250_000
 #: Pairs held by a task before they are summed up.
@@ -44,15 +47,18 @@ class Tokenizers:
 
     def __init__(self, byte_path: str, piece_path: str):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        self.a = Tokenizer.from_file(byte_path)
-        self.a.encode_special_tokens = True
+        from tiktoken import Encoding
         self.b = SentencePieceProcessor(model_file=piece_path)
         byte_of = _byte_level()
-        vocabulary = self.a.get_vocab()
+        with open(byte_path, encoding="utf-8") as file:
+            tokenizer = json.load(file)
+        special = {token["id"] for token in tokenizer["added_tokens"]}
+        vocabulary = {bytes(byte_of[c] for c in token): place for token, place in tokenizer["model"]["vocab"].items() if place not in special}
+        # ids follow the order of merges, so they serve as ranks
+        self.a = Encoding(byte_path, pat_str=_CUTS, mergeable_ranks=vocabulary, special_tokens={})
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, place in vocabulary.items():
-            self.a_bytes[place] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
+            self.a_bytes[place] = token
         pieces = [self.b.id_to_piece(place) for place in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(place) else piece.replace("▁", " ").encode()
                         for place, piece in enumerate(pieces)]
@@ -93,7 +99,7 @@ class _Words:
         """The rows of every text's words."""
         if len(self.rows) > _REMEMBERED:
             self._forget()
-        cut = [(_BETWEEN.split(text) if _OTHER_GAPS.search(text) else text.split(" ")) if text else [] for text in texts]
+        cut = [words if " ".join(words := text.split()) == text else _BETWEEN.split(text) for text in (text or "" for text in texts)]
         new = list(dict.fromkeys(word for words in cut for word in words if word not in self.rows))
         plain, held, length = [], [], 0
         for word in new:
@@ -116,7 +122,7 @@ class _Words:
     def _encode(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Sums and links of new words, which are encoded as one text."""
         t, text = self.tokenizers, " ".join(words)
-        a = np.array(t.a.encode(f" {text}", add_special_tokens=False).ids, np.int64)
+        a = np.array(t.a.encode_ordinary(f" {text}"), np.int64)
         b = np.array(t.b.encode(text), np.int64)
         data = f" {text}".encode()
         if any(b"".join(map(of.__getitem__, ids.tolist())) != data for of, ids in ((t.a_bytes, a), (t.b_bytes, b))):
