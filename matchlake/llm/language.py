@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 #: Texts are scored this many at a time.
 _TEXTS = 256
-_REMEMBERED_TOKENS = 400_000
+_REMEMBERED_TOKENS = 250_000
 
 
 @dataclass(frozen=True)
@@ -109,6 +109,8 @@ class _Scorer:
         for place, token in enumerate(tokens, len(self.rows)):
             self.rows[token] = place
             for word in _WORD.findall(token.lower()):
+                if not any(map(str.isalpha, word)):  # numerals such as fractions
+                    continue
                 if (known := self.model.words.get(word)) is not None:
                     places.append(place)
                     scores.append(known)

@@ -103,7 +103,7 @@ def _sized(documents: DataFrame, key: str, text: str) -> DataFrame:
 def _plan(rows: DataFrame, weights: Sequence[float], total_share: float, most_repeats: float) -> DataFrame:
     """For each source how often all its documents are taken (``whole``) and up to which hash once more."""
     wanted = targets(rows, weights, total_share, most_repeats).checkpoint()
-    plan = wanted.withColumn("whole", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)))
+    plan = wanted.withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
     budgets = plan.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
     plan = plan.withColumnRenamed("source", "planned source")
     return plan.join(thresholds(rows, budgets), F.col("planned source").eqNullSafe(F.col("source"))).drop("source").checkpoint()
@@ -124,7 +124,7 @@ def mix(documents: DataFrame, *, key: str = "doc_id", text: str = "text", source
 
     Null keys and sources are values of their own; a null text has no words.
     Rows with equal key and size are taken or left together. An empty table
-    gives an empty result.
+    gives an empty result. A source without words adds none to the mix.
     """
     rows = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), F.col(source).alias("source"))
     # the words are counted once; what follows reads only these narrow rows

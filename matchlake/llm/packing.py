@@ -27,7 +27,7 @@ from matchlake.llm.words import text_groups, word_hashes
 SHARD = 2_000
 #: Words held by more than this share of a shard have their weights in a full row, which is quicker to add up.
 _COMMON = 1 / 16
-_REMEMBERED_PIECES = 600_000
+_REMEMBERED_PIECES = 250_000
 
 
 def _plain(piece: str) -> tuple[str, str]:
@@ -49,7 +49,6 @@ class _Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
         self.known: dict[str, bytes] = {}
 
     def _learn(self, pieces: list[str]) -> None:

@@ -172,7 +172,7 @@ def test_packing_matches_by_all_words():
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    texts = [None, "", "It's  a\ttest\n\nof it", "word " * 5000, "é ñ 123 <|x|>", "same", "same"] + [f"text {i} of the set " * (i % 9) for i in range(100)]
+    texts = [None, "", "It's  a\ttest\n\nof it", "word " * 5000, "é ñ 123 <|x|>", "a <|endoftext|> b<|startoftext|>c, <|endoftext|>.", "same", "same"] + [f"text {i} of the set " * (i % 9) for i in range(100)]
     got = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), TOKENIZER).toPandas()
     for i, text in enumerate(texts):
         pieces = got[got.doc_id == i].sort_values("start")
