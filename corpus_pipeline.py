@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm import language, mixing, neighbours, packing, spans
@@ -21,40 +21,60 @@ from matchlake.session import prepare_checkpoints, work_root
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def _whole(docs: DataFrame, *names: str) -> DataFrame:
+    """Each row as one ``document``, next to the named columns, so that no other column can clash with those of an operator."""
+    return docs.select(F.struct(*docs.columns).alias("document"), *names)
+
+
+def _columns(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` from each ``document``, but for the changed ones."""
+    return rows.select(*[changed.get(name, F.col("document")[name]).alias(name) for name in docs.columns])
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a known language; fill in a missing ``lang``."""
-    names = docs.columns
-    found = language.identify(docs, language.fit(docs), keep=names)
+    """Keep documents in a known language; fill in a missing ``lang``.
+
+    Documents without letters go, null and empty ones among them. Repeated rows and all columns stay as they are.
+    """
+    found = language.identify(_whole(docs, "text"), language.fit(docs), keep=["document"])
     known = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*names)
+    return _columns(known, docs, lang=F.coalesce("document.lang", "lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
+    """Keep the document with the smallest id of each group of near duplicates, once.
+
+    Texts without words are in no group and stay. Of rows with one id, those with different texts stay.
+    """
     prepare_checkpoints(spark)
-    first = neighbours.group(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("kept")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept"))).drop("kept")
-    return kept.withColumn("text hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text hash"]).drop("text hash")
+    first = neighbours.group(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first")).distinct()
+    rows = _whole(docs, "doc_id", F.xxhash64("text").alias("text"))
+    kept = rows.join(first, F.col("doc_id").eqNullSafe(F.col("first"))).dropDuplicates(["doc_id", "text"])
+    return _columns(kept, docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds; drop documents of which nothing is left."""
+    """Cut passages that an earlier document holds; drop documents of which nothing is left.
+
+    Null and empty texts stay, as nothing is cut from them. Rows with the same id don't take from each other.
+    """
     prepare_checkpoints(spark)
-    names = docs.columns
-    others = [name for name in names if name not in ("text", "n_chars")]
-    cut = spans.remove_repeats(docs, keep=others, whole_characters=True)
-    return (cut.where("n_removed = 0 or length(kept) > 0").withColumn("text", F.col("kept").cast("string"))
-            .withColumn("n_chars", F.length("text").cast("long")).select(*names))
+    others = docs.select(*[name for name in docs.columns if name not in ("text", "n_chars")])
+    rows = docs.select(F.struct(*others.columns).alias("document"), "doc_id", "text")
+    cut = spans.remove_repeats(rows, keep=["document"], whole_characters=True)
+    text = F.col("kept").cast("string")
+    left = cut.where("n_removed = 0 or length(kept) > 0")
+    return _columns(left, docs, text=text, n_chars=F.length(text).cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's documents as often as its weight asks for."""
+    """Take each source's documents as often as its weight asks for. A null source is one of its own."""
     prepare_checkpoints(spark)
     return mixing.mixed(docs)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into windows, next to documents alike."""
+    """Pack the documents' tokens into windows, next to documents alike. A null or empty text is its end token alone."""
     prepare_checkpoints(spark)
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
