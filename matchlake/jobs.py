@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators import (
-    analytics, collections, documents, extraction, features, marts, model, quality, staging, strength,
+    analytics, collections, documents, extraction, features, fields, marts, model, players, quality, staging, strength,
 )
 from matchlake import session
-from matchlake.plans import daily, storage, warehouse
+from matchlake.plans import daily, history, storage, warehouse
 from matchlake.sources import files, tables
 from matchlake.streaming import ingest
 
@@ -240,6 +240,20 @@ def validate_predictions(spark: SparkSession, root: str) -> DataFrame:
     return model.validate_predictions(spark.read.parquet(f"{out}/predictions"), spark.read.parquet(f"{out}/features"))
 
 
+# players and fields
+
+def lineup_strength(spark: SparkSession, root: str) -> DataFrame:
+    return players.lineup_strength(_docs(spark, root))
+
+
+def player_on_pitch_record(spark: SparkSession, root: str) -> DataFrame:
+    return players.player_on_pitch_record(_docs(spark, root))
+
+
+def document_field_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return fields.document_field_catalog(_docs(spark, root))
+
+
 # reports
 
 def player_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -376,6 +390,18 @@ def upsert_matches(spark: SparkSession, root: str) -> DataFrame:
     return storage.stored_matches(spark.read.parquet(storage.latest_version(spark, out)))
 
 
+def match_result_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of each match's result with its validity period, stored and extended by the last days' landings."""
+    stored = history.build_history(spark, session.work_root(spark, "result-history"), _docs(spark, root))
+    return stored.select(*history.COLUMNS)
+
+
+def late_data_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How late documents land and settle per season, from the stored history of results."""
+    stored = history.build_history(spark, session.work_root(spark, "result-history"), _docs(spark, root))
+    return history.late_data_profile(stored)
+
+
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     out = session.work_root(spark, "warehouse")
     return warehouse.build_warehouse(_docs(spark, root), out, run_ts_of(spark, root))

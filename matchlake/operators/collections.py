@@ -33,7 +33,7 @@ def _keyed_events(events_by_name: Column, side: str) -> Column:
     return _non_null_flatten(per_name)
 
 
-def _both_sides(events: Column, home_field: str, away_field: str) -> Column:
+def both_sides(events: Column, home_field: str, away_field: str) -> Column:
     return _non_null_flatten(F.array(_keyed_events(events[home_field], "home"),
                                      _keyed_events(events[away_field], "away")))
 
@@ -83,7 +83,7 @@ def fact_player_stats(match_documents: DataFrame) -> DataFrame:
 def fact_goals_from(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Goal rows of parsed documents; ``carry`` names document-level columns to keep on each row."""
     events = F.col("doc.header.events")
-    goals = docs.select("match_id", *carry, F.inline(_both_sides(events, "homeTeamGoals", "awayTeamGoals")))
+    goals = docs.select("match_id", *carry, F.inline(both_sides(events, "homeTeamGoals", "awayTeamGoals")))
     ev = F.col("event")
     return goals.select(
         "match_id", *carry, to_long(ev["eventId"]).alias("event_id"), "side",
@@ -104,7 +104,7 @@ def fact_goals(match_documents: DataFrame) -> DataFrame:
 
 def fact_red_cards_from(docs: DataFrame) -> DataFrame:
     events = F.col("doc.header.events")
-    cards = docs.select("match_id", F.inline(_both_sides(events, "homeTeamRedCards", "awayTeamRedCards")))
+    cards = docs.select("match_id", F.inline(both_sides(events, "homeTeamRedCards", "awayTeamRedCards")))
     ev = F.col("event")
     return cards.select(
         "match_id", to_long(ev["eventId"]).alias("event_id"), "side",

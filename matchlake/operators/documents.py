@@ -54,6 +54,11 @@ def general_text(body: Column) -> Column:
     return _probed(_probe(body, STATUS_PROBE_SCHEMA))
 
 
+def probed_text(body: Column, *fields: str) -> Column:
+    """The text of some top fields, read in one pass; null unless the body is one JSON object."""
+    return _probed(_probe(body, T.StructType([T.StructField(name, T.StringType()) for name in fields])))
+
+
 def parse_status(body: Column, probed: Column) -> Column:
     """empty, corrupt, not_object, no_general or ok, tested in that order (one tokenizer pass)."""
     one_field = F.concat(F.lit('{"document":'), body, F.lit("}"))  # a second value needs a name here

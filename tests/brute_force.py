@@ -707,3 +707,125 @@ def quality_rules(current, latest_loaded, run_ts):
     if latest_loaded < run_ts - timedelta(days=2):
         out.add(("stale_feed", None))
     return out
+
+
+def match_result_history(docs):
+    """Versions by match, from all rows loaded up to each landing time."""
+    landed = defaultdict(list)
+    for r in docs:
+        d, status = load(r["body"])
+        if status == "ok" and isinstance(d, dict) and isinstance(d.get("general"), dict) and as_long(d["general"].get("matchId")) is not None:
+            landed[as_long(d["general"]["matchId"])].append((r["loaded_at"], r["source_file"], r["body"], d))
+    out = []
+    for match_id, rows in landed.items():
+        versions = []
+        for moment in sorted({r[0] for r in rows}):
+            fact = fact_match(match_id, max((r for r in rows if r[0] <= moment), key=lambda r: r[:3])[3])
+            state = tuple(fact[c] for c in ("match_time_utc", "home_score", "away_score", "match_status"))
+            if not versions or versions[-1][0] != state:
+                versions.append((state, moment))
+        for n, (state, start) in enumerate(versions, 1):
+            end = versions[n][1] if n < len(versions) else None
+            out.append(dict(zip(("match_time_utc", "home_score", "away_score", "match_status"), state), match_id=match_id,
+                            version=n, valid_from=start, valid_to=end, is_current=end is None))
+    return out
+
+
+def late_data_profile(docs, lookback_days=7):
+    versions, seasons = match_result_history(docs), defaultdict(list)
+    current = current_documents(docs)
+    first = {v["match_id"]: v["valid_from"] for v in versions if v["version"] == 1}
+    for v in versions:
+        if v["is_current"] and v["match_time_utc"] is not None:
+            hours = [(t.timestamp() - v["match_time_utc"].timestamp()) / 3600 for t in (first[v["match_id"]], v["valid_from"])]
+            seasons[as_text(get(current[v["match_id"]]["doc"], "general", "parentLeagueSeason"))].append(hours)
+    out = []
+    for season, delays in seasons.items():
+        at = lambda side, q: sorted(d[side] for d in delays)[math.ceil(q * len(delays) / 100) - 1]
+        late = lookback_days * 24
+        out.append({"season": season, "matches": len(delays), "median_landing_hours": at(0, 50), "p95_landing_hours": at(0, 95),
+                    "p95_settling_hours": at(1, 95), "p99_settling_hours": at(1, 99), "late_landings": sum(d[0] > late for d in delays),
+                    "late_corrections": sum(d[1] > late >= d[0] for d in delays)})
+    return out
+
+
+def lineup_strength(current):
+    squads = [r | {"kickoff": fact_match(r["match_id"], current[r["match_id"]]["doc"])["match_time_utc"]} for r in dim_players(current)]
+    squads = [r for r in squads if r["kickoff"] is not None and r["player_id"] is not None]
+    ratings, sides = defaultdict(list), defaultdict(list)
+    for r in squads:
+        sides[r["match_id"], r["side"]].append(r)
+        if r["rating"] is not None:
+            ratings[r["player_id"]].append((r["kickoff"], r["match_id"], r["rating"]))
+    out = []
+    for (match_id, side), rows in sides.items():
+        def means(role):
+            listed = {r["player_id"] for r in rows if r["role"] == role}
+            earlier = [[x for *when, x in ratings[p] if tuple(when) < (rows[0]["kickoff"], match_id)] for p in listed]
+            means = [math.fsum(e) / len(e) for e in earlier if e]
+            return len(listed), len(means), math.fsum(means) / len(means) if means else None
+        starters, rated, rating = means("starter")
+        absent, _, absent_rating = means("unavailable")
+        if starters:
+            out.append({"match_id": match_id, "side": side, "team_id": rows[0]["team_id"], "kickoff": rows[0]["kickoff"], "starters": starters,
+                        "rated_starters": rated, "lineup_rating": rating, "absent": absent, "absent_rating": absent_rating})
+    return out
+
+
+def player_on_pitch_record(current):
+    goals, cards, stints = defaultdict(list), {}, set()
+    for g in fact_goals(current):
+        if g["minute"] is not None:
+            goals[g["match_id"]].append((min(g["minute"], 90), g["side"]))
+    for match_id, r in current.items():
+        events = obj(get(r["doc"], "header", "events"))
+        for event in [obj(e) for field in ("homeTeamRedCards", "awayTeamRedCards") for es in obj(events.get(field)).values() for e in arr(es)]:
+            key, minute = (match_id, as_long(event.get("playerId"))), as_int(event.get("time"))
+            if minute is not None:
+                cards[key] = min(cards.get(key, 90), minute)
+    for r in dim_players(current):
+        doc = current[r["match_id"]]["doc"]
+        if status_of(doc) == "finished" and r["player_id"] is not None:
+            season, card = as_text(get(doc, "general", "parentLeagueSeason")), cards.get((r["match_id"], r["player_id"]), 90)
+            if r["role"] == "starter":
+                out = 90 if r["sub_out_time"] is None else r["sub_out_time"]
+                stints.add((r["player_id"], season, r["match_id"], r["side"], 0, min(90, out, card)))
+            elif r["role"] == "sub" and r["sub_in_time"] is not None:
+                stints.add((r["player_id"], season, r["match_id"], r["side"], min(90, r["sub_in_time"]), min(90, card)))
+    totals = defaultdict(lambda: [set(), 0, 0, 0])
+    for player, season, match_id, side, start, end in stints:
+        total = totals[player, season]
+        total[0].add(match_id)
+        total[1] += max(0, end - start)
+        for minute, scored in goals[match_id]:
+            if start < minute <= end:
+                total[2 if scored == side else 3] += 1
+    return [{"player_id": p, "season": s, "matches": len(m), "minutes": n, "goals_for": f, "goals_against": a, "goal_difference": f - a}
+            for (p, s), (m, n, f, a) in totals.items()]
+
+
+def document_field_catalog(current):
+    keyed = re.compile(r"header\.events\.(home|away)Team(Goals|RedCards)|content\.playerStats(\.\*\.stats\[\]\.stats)?")
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number", type(None): "null"}
+    seen = defaultdict(lambda: [set(), 0])
+
+    def visit(match_id, path, value):
+        if path is not None:
+            seen[path, names[type(value)]][0].add(match_id)
+            seen[path, names[type(value)]][1] += 1
+        if isinstance(value, dict):
+            for key, inner in value.items():
+                key = "*" if keyed.fullmatch(path or "") else key
+                visit(match_id, key if path is None else f"{path}.{key}", inner)
+        elif isinstance(value, list):
+            for inner in value:
+                visit(match_id, f"{path}[]", inner)
+
+    for match_id, r in current.items():
+        visit(match_id, None, r["doc"])
+    out = []
+    for (path, kind), (matches, n) in seen.items():
+        moments = [m for m in (as_ts(get(current[i]["doc"], "general", "matchTimeUTCDate")) for i in matches) if m is not None]
+        out.append({"path": path, "value_type": kind, "documents": len(matches), "occurrences": n,
+                    "first_kickoff": min(moments, default=None), "last_kickoff": max(moments, default=None)})
+    return out
