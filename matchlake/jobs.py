@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators import (
-    analytics, collections, documents, extraction, features, fields, marts, model, players, quality, staging, strength,
+    analytics, collections, documents, extraction, features, fields, forecast, marts, model, players, quality, staging, strength,
 )
 from matchlake import session
 from matchlake.plans import daily, history, storage, warehouse
@@ -240,6 +240,28 @@ def validate_predictions(spark: SparkSession, root: str) -> DataFrame:
     return model.validate_predictions(spark.read.parquet(f"{out}/predictions"), spark.read.parquet(f"{out}/features"))
 
 
+def fixture_forecast(spark: SparkSession, root: str, run_ts: str = "2025-07-01") -> DataFrame:
+    """Chances of every fixture due from ``run_ts`` on; the model and the forecasts are stored with that time."""
+    out = session.work_root(spark, "forecast")
+    fixtures = extraction.league_fixtures(tables.fixture_payloads(spark, root))
+    features.team_match_results(_docs(spark, root)).write.parquet(f"{out}/results")
+    found = forecast.forecast(fixtures, spark.read.parquet(f"{out}/results"), run_ts, f"{out}/model")
+    found.withColumn("run_ts", F.lit(run_ts).cast("timestamp")).write.parquet(f"{out}/forecasts")
+    return spark.read.parquet(f"{out}/forecasts").drop("run_ts")
+
+
+def quarantine_triage(spark: SparkSession, root: str) -> DataFrame:
+    """Unusable landings and what to do about each; their texts and the matches to fetch again are stored."""
+    out = session.work_root(spark, "quarantine")
+    documents.bad_landings(_docs(spark, root)).write.parquet(f"{out}/landings")
+    fixtures = extraction.league_fixtures(tables.fixture_payloads(spark, root))
+    quality.quarantine_triage(spark.read.parquet(f"{out}/landings"), extraction.current_match_ids(_docs(spark, root)),
+                              fixtures).write.parquet(f"{out}/triage")
+    found = spark.read.parquet(f"{out}/triage")
+    (found.where("action = 'refetch'").select(F.col("path_match_id").alias("match_id")).distinct().write.parquet(f"{out}/refetch"))
+    return found
+
+
 # players and fields
 
 def lineup_strength(spark: SparkSession, root: str) -> DataFrame:
@@ -256,6 +278,18 @@ def document_field_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 # reports
 
+def league_season_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.league_season_summary(_docs(spark, root))
+
+
+def referee_cards(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.referee_cards(_docs(spark, root))
+
+
+def player_match_xg(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.player_match_xg(_docs(spark, root))
+
+
 def player_directory(spark: SparkSession, root: str) -> DataFrame:
     return analytics.player_directory(_docs(spark, root))
 

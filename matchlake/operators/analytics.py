@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchlake.functions.values import number_or_object_int, text_or_object_field, to_int
+from matchlake.functions import labels
+from matchlake.functions.values import number_or_object_int, text_or_object_field, to_double, to_int, to_long
 from matchlake.operators.collections import (
     _event_count, fact_goals_from, fact_shots_from, match_context_from,
 )
@@ -24,6 +25,9 @@ from matchlake.operators.staging import (
     MATCH_PARTS, kickoff, match_columns, run_timestamp, season, squad_rows, team_rows,
 )
 
+#: Roles of a squad entry, the most telling first.
+ROLES = ["starter", "sub", "unavailable"]
+
 
 @F.pandas_udf(T.StringType())
 def nfc_trimmed(names: pd.Series) -> pd.Series:
@@ -297,3 +301,64 @@ def approx_distinct_players(match_documents: DataFrame, rsd: float = 0.01) -> Da
         F.col("player_id").isNotNull() & F.col("role").isin("starter", "sub"))
     return rows.groupBy("league_id", "season").agg(
         F.approx_count_distinct("player_id", rsd).cast("double").alias("distinct_players"))
+
+
+def league_season_summary(match_documents: DataFrame) -> DataFrame:
+    """Per league and season: finished matches, goals per match, and the shares of home wins and draws."""
+    docs = current_parsed(match_documents, *MATCH_PARTS)
+    m = match_columns(F.col("doc"), run_timestamp(None))
+    home, away = F.col("home_score"), F.col("away_score")
+    rows = docs.select(season(F.col("doc")).alias("season"), *[m[c].alias(c) for c in ("league_id", "home_score", "away_score", "match_status")])
+    rows = rows.where((F.col("match_status") == "finished") & home.isNotNull() & away.isNotNull())
+    return rows.groupBy("league_id", "season").agg(
+        F.count("*").alias("matches"), F.avg(home + away).alias("goals_per_match"),
+        F.avg((home > away).cast("int")).alias("home_win_share"), F.avg((home == away).cast("int")).alias("draw_share"))
+
+
+def referee_cards(match_documents: DataFrame) -> DataFrame:
+    """Per referee: yellow cards of the timeline and red cards of the card maps, in matches finished or under way."""
+    docs = current_parsed(match_documents, "header", "content.matchFacts")
+    doc = F.col("doc")
+    timeline, reds = doc["content"]["matchFacts"]["events"]["events"], doc["header"]["events"]
+    rows = docs.where(labels.match_status(doc["header"]["status"]).isin("finished", "started")).select(
+        doc["content"]["matchFacts"]["infoBox"]["Referee"]["text"].alias("referee_name"),
+        F.coalesce(F.size(F.filter(timeline, lambda e: (e["type"] == "Card") & (e["card"] == "Yellow"))), F.lit(0)).alias("yellow"),
+        (_event_count(reds["homeTeamRedCards"]) + _event_count(reds["awayTeamRedCards"])).alias("red"))
+    totals = rows.where("referee_name is not null").groupBy("referee_name").agg(
+        F.count("*").alias("matches"), F.sum("yellow").alias("yellow_cards"), F.sum("red").alias("red_cards"))
+    return totals.select("*", (F.col("yellow_cards") / F.col("matches")).alias("yellow_per_match"),
+                         (F.col("red_cards") / F.col("matches")).alias("red_per_match"))
+
+
+def player_match_xg(match_documents: DataFrame) -> DataFrame:
+    """Per player and match: shots and expected goals next to the player's squad entry; own goals don't count.
+
+    Squad entries and shots come out of one pass over the document and are added up together, so
+    repeated entries never multiply shots. Of several entries the first by role, rating, team and name counts.
+    """
+    docs = current_parsed(match_documents, "content.lineup", "content.shotmap")
+    shot_fields = "struct<on_target:boolean,goal:boolean,xg:double,xgot:double>"
+    entry_fields = "struct<role:int,unrated:boolean,below:double,no_team:boolean,team_id:int,no_name:boolean,player_name:string>"
+
+    def entry(p: Column) -> Column:
+        role = F.array_position(F.lit(ROLES), p["role"]).cast("int")
+        squad = F.struct(role, p["rating"].isNull(), -p["rating"], p["team_id"].isNull(), p["team_id"], p["player_name"].isNull(), p["player_name"])
+        return F.struct(p["player_id"].alias("player_id"), F.lit(None).cast("int").alias("shot_team_id"), squad.cast(entry_fields).alias("entry"),
+                        F.lit(None).cast(shot_fields).alias("shot"))
+
+    def attempt(s: Column) -> Column:
+        shot = F.struct(s["isOnTarget"], s["eventType"] == "Goal", to_double(s["expectedGoals"]), to_double(s["expectedGoalsOnTarget"]))
+        return F.struct(to_long(s["playerId"]).alias("player_id"), to_int(s["teamId"]).alias("shot_team_id"), F.lit(None).cast(entry_fields).alias("entry"),
+                        shot.cast(shot_fields).alias("shot"))
+
+    shots = F.filter(F.col("doc")["content"]["shotmap"]["shots"], lambda s: ~F.coalesce(s["isOwnGoal"], F.lit(False)))
+    listed = [F.transform(squad_rows(F.col("doc")), entry), F.transform(shots, attempt)]
+    rows = docs.select("match_id", F.inline(F.flatten(F.filter(F.array(*listed), lambda a: a.isNotNull())))).where("player_id is not null")
+    total = rows.groupBy("match_id", "player_id").agg(
+        F.min("entry").alias("entry"), F.min("shot_team_id").alias("shot_team_id"), F.count("shot").alias("shots"),
+        F.count_if("shot.on_target").alias("on_target"), F.count_if("shot.goal").alias("goals"),
+        F.coalesce(F.sum("shot.xg"), F.lit(0.0)).alias("xg"), F.coalesce(F.sum("shot.xgot"), F.lit(0.0)).alias("xgot"))
+    team = F.when(F.col("entry").isNull(), F.col("shot_team_id")).otherwise(F.col("entry.team_id"))
+    return total.select("match_id", "player_id", team.alias("team_id"), "entry.player_name",
+                        F.get(F.lit(ROLES), F.col("entry.role") - 1).alias("role"), (-F.col("entry.below")).alias("rating"),
+                        "shots", "on_target", "goals", "xg", "xgot")

@@ -101,6 +101,16 @@ def quarantined_documents(match_documents: DataFrame) -> DataFrame:
             .where(F.col("parse_status") != "ok"))
 
 
+def bad_landings(match_documents: DataFrame) -> DataFrame:
+    """Rows that can't be used, with their raw text and the ``reason``: the parse status, or ``no_match_id``."""
+    match_id = to_long(F.get_json_object(F.col("_p.general"), "$.matchId"))
+    status = parse_status(F.col("body"), F.col("_p"))
+    return (match_documents.select("source_file", "loaded_at", "body", once(general_text(F.col("body")), "_p"))
+            .select("source_file", "loaded_at", "body", path_match_id(F.col("source_file")).alias("path_match_id"),
+                    once(F.when(status != "ok", status).when(match_id.isNull(), "no_match_id"), "reason"))
+            .where("reason is not null"))
+
+
 def with_match_id(documents: DataFrame) -> DataFrame:
     """Add ``match_id``: the readable ``general.matchId`` of a body that is one JSON object, else null.
 

@@ -167,3 +167,19 @@ def without_quarantined(table: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Rows of ``table`` whose match is not quarantined, for consumers that ask for it."""
     flagged = quarantine.where(F.col("match_id").isNotNull()).select("match_id").distinct()
     return table.join(flagged, "match_id", "left_anti")
+
+
+def quarantine_triage(bad: DataFrame, current_ids: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """One row per bad file and reason, with how often it landed and the ``action`` to take.
+
+    ``none`` if the match of the file's name has a good copy anywhere, ``refetch`` if it is
+    listed as a finished fixture, else ``inspect``.
+    """
+    files = bad.groupBy("source_file", "reason").agg(
+        F.first("path_match_id").alias("path_match_id"), F.count("*").alias("landings"),
+        F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
+    good = current_ids.select(F.col("match_id").alias("path_match_id"), F.lit(True).alias("good"))
+    played = fixtures.where("finished").select(F.col("fixture_id").alias("path_match_id"), F.lit(True).alias("played"))
+    action = F.when(F.col("good"), "none").when(F.col("played"), "refetch").otherwise("inspect")
+    return (files.join(good, "path_match_id", "left").join(played, "path_match_id", "left")
+            .select("source_file", "reason", "path_match_id", "landings", "first_loaded_at", "last_loaded_at", action.alias("action")))

@@ -829,3 +829,62 @@ def document_field_catalog(current):
         out.append({"path": path, "value_type": kind, "documents": len(matches), "occurrences": n,
                     "first_kickoff": min(moments, default=None), "last_kickoff": max(moments, default=None)})
     return out
+
+
+def quarantine_triage(docs, payloads):
+    good, played = set(current_documents(docs)), {f["fixture_id"] for f in league_fixtures(payloads) if f["finished"]}
+    found = defaultdict(list)
+    for source_file, loaded_at, status, match_id, in_path in parse_status_rows(docs):
+        if status != "ok" or match_id is None:
+            found[source_file, "no_match_id" if status == "ok" else status].append((loaded_at, in_path))
+    return [{"source_file": f, "reason": reason, "path_match_id": rows[0][1], "landings": len(rows), "first_loaded_at": min(rows)[0],
+             "last_loaded_at": max(rows)[0], "action": "none" if rows[0][1] in good else "refetch" if rows[0][1] in played else "inspect"}
+            for (f, reason), rows in found.items()]
+
+
+def league_season_summary(current):
+    groups = defaultdict(list)
+    for match_id, r in current.items():
+        m = fact_match(match_id, r["doc"])
+        if m["match_status"] == "finished" and None not in (m["home_score"], m["away_score"]):
+            groups[m["league_id"], as_text(get(r["doc"], "general", "parentLeagueSeason"))].append((m["home_score"], m["away_score"]))
+    return [{"league_id": league, "season": season, "matches": len(s), "goals_per_match": sum(map(sum, s)) / len(s),
+             "home_win_share": sum(h > a for h, a in s) / len(s), "draw_share": sum(h == a for h, a in s) / len(s)}
+            for (league, season), s in groups.items()]
+
+
+def referee_cards(current):
+    context = {r["match_id"]: r["referee_name"] for r in match_context(current)}
+    totals = defaultdict(lambda: [0, 0, 0])
+    for match_id, r in current.items():
+        name, events = context.get(match_id), obj(get(r["doc"], "header", "events"))
+        if name is not None and status_of(r["doc"]) in ("finished", "started"):
+            timeline = arr(get(r["doc"], "content", "matchFacts", "events", "events"))
+            totals[name][0] += 1
+            totals[name][1] += sum(obj(e).get("type") == "Card" and obj(e).get("card") == "Yellow" for e in timeline)
+            totals[name][2] += sum(len(arr(v)) for f in ("homeTeamRedCards", "awayTeamRedCards") for v in obj(events.get(f)).values())
+    return [{"referee_name": n, "matches": m, "yellow_cards": y, "red_cards": r, "yellow_per_match": y / m, "red_per_match": r / m}
+            for n, (m, y, r) in totals.items()]
+
+
+def player_match_xg(current):
+    entries, shots = defaultdict(list), defaultdict(list)
+    last = lambda v: (v is None, v if v is not None else 0)
+    for p in dim_players(current):
+        if p["player_id"] is not None:
+            role = ["starter", "sub", "unavailable"].index(p["role"])
+            rating = (p["rating"] is None, -(p["rating"] or 0))
+            entries[p["match_id"], p["player_id"]].append(((role, rating, last(p["team_id"]), (p["player_name"] is None, p["player_name"] or "")), p))
+    for s in fact_shots(current):
+        if s["player_id"] is not None and s["is_own_goal"] is not True:
+            shots[s["match_id"], s["player_id"]].append(s)
+    out = []
+    for key in entries.keys() | shots.keys():
+        p = min(entries[key], key=lambda e: e[0])[1] if entries[key] else {}
+        own = shots[key]
+        teams = [s["team_id"] for s in own if s["team_id"] is not None]
+        out.append({"match_id": key[0], "player_id": key[1], "team_id": p["team_id"] if p else min(teams, default=None),
+                    "player_name": p.get("player_name"), "role": p.get("role"), "rating": p.get("rating"), "shots": len(own),
+                    "on_target": sum(s["is_on_target"] is True for s in own), "goals": sum(s["event_type"] == "Goal" for s in own),
+                    "xg": math.fsum(s["expected_goals"] or 0 for s in own), "xgot": math.fsum(s["expected_goals_on_target"] or 0 for s in own)})
+    return out
