@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.components import components
+from matchlake.llm import sieve
 from matchlake.llm.words import mix, shingle_hashes, text_groups, word_hashes
 
 #: Entries of a bucket of regions; documents of a small region.
@@ -173,26 +174,22 @@ def _meet(bucket: pa.Table, small: int) -> pa.Table:
         "often": column(often, wide("often")), "times": column(times, blank(large)), "place": column(blank(a), wide("place"))})
 
 
-def _sets(documents: DataFrame, nodes: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """The shingles of each wanted ``node``, read from one document that has them."""
-    sources = (nodes.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("source"))
-               .join(wanted.distinct(), "node"))
+def _sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The shingles of each wanted ``node``. Those of other nodes don't leave the task that reads them."""
+    held = documents.sparkSession.sparkContext.broadcast(sieve.build(wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            # rows with the same id may hold other texts
-            kept = [(node, own.tobytes()) for node, own in zip(batch.column(0).to_pylist(), _shingle_sets(batch.column(1), size))
-                    if len(own) and node in (None, _node(own))]
-            kept = [(_node(np.frombuffer(own, np.uint64)) if node is None else node, own) for node, own in kept]
-            yield pa.RecordBatch.from_pydict({"node": pa.array([k[0] for k in kept], pa.int64()),
-                                              "shingles": pa.array([k[1] for k in kept], pa.binary())})
+            found = {_node(own): own for own in _shingle_sets(batch.column(0), size) if len(own)}
+            nodes = np.fromiter(found, np.int64, len(found))
+            new = [node for node in nodes[sieve.passes(held.value, nodes)].tolist() if node not in seen]
+            seen.update(new)
+            yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), pa.array([found[node].tobytes() for node in new], pa.binary())],
+                                             ["node", "shingles"])
 
-    texts = documents.join(sources, F.col("doc_id") == F.col("source")).select("node", "text")
-    # where no row of a text has an id, the text itself tells its node
-    schema = "node long, shingles binary"
-    unnamed = (documents.where("doc_id is null").select(F.lit(None).cast("long").alias("node"), "text").mapInArrow(run, schema)
-               .join(sources.where("source is null").select("node"), "node", "left_semi"))
-    return texts.mapInArrow(run, schema).union(unnamed).dropDuplicates(["node"])
+    found = documents.select("text").where("text is not null").mapInArrow(run, "node long, shingles binary")
+    return found.join(wanted.distinct(), "node", "left_semi").dropDuplicates(["node"])
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -287,7 +284,7 @@ def group(documents: DataFrame, *, key: str = "doc_id", text: str = "text", size
     pivots = regions.join(central, "node").groupBy("region").agg(F.min(F.struct("within", "node"))["node"].alias("pivot"))
     regions = regions.join(pivots, "region").checkpoint()
     ends = [pairs.select(F.col(side).alias("node")) for side in ("a", "b")]
-    sets = _sets(documents, nodes, regions.select("node").union(ends[0]).union(ends[1]), size).checkpoint()
+    sets = _sets(documents, regions.select("node").union(ends[0]).union(ends[1]), size).checkpoint()
 
     with_pivot = regions.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     known = _compared(with_pivot, sets).checkpoint()
