@@ -108,7 +108,8 @@ def land(landed: DataFrame, landing_root: str) -> None:
     new content is complete; dynamic overwrite replaces the partitions of this
     run and keeps the rest, and a rerun leaves exactly one copy per key.
     """
-    (landed.select(F.col("folder").alias("team"), F.col("season_folder").alias("season"), "body")
+    (landed.select(F.col("folder").alias("team"), F.col("season_folder").alias("season"),
+                   F.regexp_replace("body", r"[\r\n]+", " ").alias("body"))  # JSON has line breaks between values only
      .repartition("team", "season")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("team", "season").text(landing_root))

@@ -100,7 +100,7 @@ def versions_table(first_landings: DataFrame, documents: DataFrame) -> DataFrame
     version = F.rank().over(by_match.orderBy("first_loaded_at")).cast("int")
     flagged = rows.join(winners, "match_id", "left")
     is_latest = (F.col("first_loaded_at") == F.col("_last")) & (
-        (F.col("_n_last") == 1) | (F.col("body_hash") == F.col("_winner")))
+        (F.col("_n_last") == 1) | F.col("body_hash").eqNullSafe(F.col("_winner")))
     return flagged.select("match_id", "first_loaded_at", "source_file", version.alias("version"),
                           is_latest.alias("is_latest"))
 
@@ -114,7 +114,7 @@ def stream_match_ingest(spark: SparkSession, folder: str, file_glob: str, work_d
          quarantine=f"{work_dir}/quarantine", rejected=rejected)
     first = spark.read.parquet(f"{work_dir}/versions_updates").groupBy("match_id", "body_hash").agg(
         F.min("_first").alias("_first"))
-    landed = spark.read.schema(MATCH_DOCUMENTS).option("pathGlobFilter", file_glob).parquet(folder)
+    landed = spark.read.schema(MATCH_DOCUMENTS).parquet(f"{folder.rstrip('/')}/{file_glob}")
     versions_table(first, landed).write.mode("overwrite").parquet(f"{work_dir}/versions")
     return spark.read.parquet(f"{work_dir}/versions")
 
