@@ -151,22 +151,22 @@ def _links(edges: DataFrame, documents: DataFrame, size: int, least: int) -> Dat
     return both.select("a", "b", "text_b", "text_a").mapInArrow(run, "a long, b long")
 
 
-def _forest(node: np.ndarray, label: np.ndarray, side: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Pairs that connect the rows of a cell as all their ``near`` pairs do: fewer pairs than rows.
+def _forest(label: np.ndarray, side: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Pairs of places that connect the rows of a cell as all their ``near`` pairs do: fewer pairs than rows.
 
     Rows are sorted by side. Within a block each two rows meet; of two blocks,
     those of one meet those of the other. Rows of the same label are connected already.
     """
-    tree, pairs = np.arange(len(node)), []
+    tree, pairs = np.arange(len(label)), []
     across = int(np.searchsorted(side, 1)) if len(side) and side[0] == 0 else len(side)
     two = across < len(side)
-    for row in range(across if two else len(node)):
-        others = np.arange(across if two else row + 1, len(node))
+    for row in range(across if two else len(label)):
+        others = np.arange(across if two else row + 1, len(label))
         others = others[(label[others] != label[row]) & (tree[others] != tree[row])]
         others = others[near(row, others)] if len(others) else others
         trees, first = np.unique(tree[others], return_index=True)
         if len(trees):
-            pairs += [(node[row], node[other]) for other in others[first]]
+            pairs += [(row, other) for other in others[first]]
             tree[np.isin(tree, trees)] = tree[row]
     return np.array(pairs, np.int64).reshape(-1, 2)
 
@@ -181,10 +181,10 @@ def _of_cells(cells: pa.Table, payload: str,
     cell, side, node, label = (cells[name].to_numpy() for name in ("cell", "side", "node", "label"))
     bounds = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]])).tolist()
     pairs = [np.zeros((0, 2), np.int64)] + [
-        _forest(node[i:j], label[i:j], side[i:j], nearness(cells[payload].slice(i, j - i)))
+        i + _forest(label[i:j], side[i:j], nearness(cells[payload].slice(i, j - i)))
         for i, j in zip(bounds, bounds[1:]) if (label[i:j] != label[i]).any()]
     a, b = np.concatenate(pairs).T
-    return pa.table({"a": a, "b": b})
+    return pa.table({"a": node[a], "b": node[b], "label_a": label[a], "label_b": label[b]})
 
 
 def _alike(bins: pa.ChunkedArray) -> Callable[[int, np.ndarray], np.ndarray]:
@@ -227,7 +227,7 @@ def _pairs_of_groups(members: DataFrame, groups: DataFrame, payload: str, rows:
                      (F.col("own") > F.col("other")).cast("int").alias("side"), "node", "label", payload))
     tasks = groups.agg(F.sum(F.col("texts") * F.col("blocks"))).first()[0] or 0
     return (cells.groupBy(F.pmod("cell", F.lit(tasks // rows + 1)).alias("task"))
-            .applyInArrow(lambda _, of_task: _of_cells(of_task, payload, nearness), "a long, b long"))
+            .applyInArrow(lambda _, of_task: _of_cells(of_task, payload, nearness), "a long, b long, label_a long, label_b long"))
 
 
 def _across_groups(meetings: DataFrame, signed: DataFrame, labels: DataFrame, documents: DataFrame, size: int, least: int) -> DataFrame:
@@ -241,13 +241,15 @@ def _across_groups(meetings: DataFrame, signed: DataFrame, labels: DataFrame, do
              .where("texts > 2 and one < other").withColumn("blocks", F.ceil(F.col("texts") / BLOCK))).checkpoint()
     near = _pairs_of_groups(members.join(signed.select("node", "bins"), "node"), mixed, "bins", 1 << 15, _alike).distinct().checkpoint()
 
-    families = components(near).select("node", F.col("label").alias("group"))
-    families = families.join(signed.select("node", "n_shingles"), "node").join(labels, "node", "left").withColumn(
-        "label", F.coalesce("label", "node")).checkpoint()
+    # groups found so far stay together, so only their labels have to be connected
+    families = components(near.select(F.least("label_a", "label_b").alias("a"), F.greatest("label_a", "label_b").alias("b")).distinct())
+    nodes = near.select(F.col("a").alias("node"), F.col("label_a").alias("label")).union(near.select("b", "label_b")).distinct()
+    families = (nodes.join(families.select(F.col("node").alias("label"), F.col("label").alias("group")), "label")
+                .join(signed.select("node", "n_shingles"), "node")).checkpoint()
     sizes = families.groupBy("group").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles"))
     sizes = sizes.withColumn("blocks", F.ceil(F.greatest(F.col("texts") / BLOCK, F.col("shingles") / SHINGLES))).checkpoint()
     texts = _texts(documents, families.select("node"), size)
-    return _pairs_of_groups(families.join(texts, "node"), sizes, "text", 1 << 12, lambda column: _linked(column, size, least))
+    return _pairs_of_groups(families.join(texts, "node"), sizes, "text", 1 << 12, lambda column: _linked(column, size, least)).select("a", "b")
 
 
 def group(documents: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 4, least: int = 80) -> DataFrame:
