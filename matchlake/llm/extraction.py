@@ -2,7 +2,9 @@
 
 Elements that never hold an article (menus, headers, footers, sidebars, forms,
 notices, adverts, comments, scripts) are left out with all they contain. What
-remains is cut into blocks at block-level tags. The first pass decides a block
+remains is cut into blocks at block-level tags. An element whose class only
+hints at such a part ("related-work" in an article) has to show that it holds
+prose. The first pass decides a block
 by the share of its text inside links, its length, and the share of stop words
 among its words; short blocks that say little either way stay open. The second
 pass gives each open block the label of its nearest decided neighbour.
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import html as html_text
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -44,8 +47,25 @@ _BESIDE = frozenset("""ad ads advert adverts advertisement advertising sponsor s
     cookie cookies consent gdpr notice notices alert disclaimer newsletter subscribe subscription signup login
     sidebar aside widget widgets menu nav navbar navigation breadcrumb breadcrumbs footer masthead topbar toolbar
     social share sharing related recommended pagination pager copyright complementary contentinfo search""".split())
+#: Words that say where a part stands or what shape it has, not what it holds.
+_LAYOUT = frozenset("""area articles bar block body bottom box button buttons center column container content form group header icon
+    icons inner item items left link links list middle outer panel posts right row section slot small large text title top
+    unit wrap wrapper""".split())
 _COMMENTS = frozenset("comment comments commentlist disqus respond replies reply".split())
 
+#: Elements that a start tag ends if they are open within the last of the named containers.
+_ENDED_BY = {
+    "li": (("li",), ("ul", "ol")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+    "td": (("td", "th"), ("table",)), "th": (("td", "th"), ("table",)), "tr": (("tr",), ("table",)),
+    "tbody": (("tbody", "thead"), ("table",)), "tfoot": (("tbody", "thead"), ("table",)),
+}
+#: Elements whose start tag ends a paragraph.
+_ENDS_PARAGRAPH = frozenset("""address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure
+    footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul""".split())
+#: Elements of a table; end tags of others don't reach out of its cells.
+_TABLE = frozenset("table caption thead tbody tfoot tr td th".split())
+_CELLS = ("td", "th", "caption")
+
 _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*+>|"
     r"""<(?P<end>/?)(?P<name>[a-zA-Z][\w:-]*+)(?P<rest>(?:[^>"']|"[^"]*+"|'[^']*+')*+)>|</?[a-zA-Z][^<>]*+>""",
@@ -62,6 +82,7 @@ class Block:
     text: str
     linked: int
     in_article: bool
+    doubtful: bool = False  # in a part of an article that may stand beside it
 
 
 @dataclass(frozen=True)
@@ -74,19 +95,66 @@ class Rules:
     long_characters: int = 60
 
 
-def _marks(rest: str) -> set[str]:
-    return {part.lower() for groups in _NAMED.findall(rest) for part in _PART.findall("".join(groups))}
+class _Open:
+    """The open elements of a page, closed as browsers do it: end tags may be missing or stray."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks: list[int] = []
+
+    def last(self, *names: str) -> int:
+        """The place of the innermost open element with one of the names; -1 if there is none."""
+        return max((self.places[name][-1] for name in names if self.places[name]), default=-1)
+
+    def close(self, place: int) -> None:
+        """Close the element at a place and all within it."""
+        while len(self.names) > place:
+            name = self.names.pop()
+            self.places[name].pop()
+            if name not in _INLINE:
+                self.blocks.pop()
+
+    def make_way(self, name: str) -> None:
+        """Close what a start tag ends: an open paragraph, or the item or cell before this one."""
+        if name in _ENDS_PARAGRAPH and self.places["p"] and self.last("p") > self.last(*_CELLS, "table"):
+            self.close(self.last("p"))
+        if name in _ENDED_BY:
+            ended, within = _ENDED_BY[name]
+            if (place := self.last(*ended)) > self.last(*within):
+                self.close(place)
+
+    def start(self, name: str) -> None:
+        self.places[name].append(len(self.names))
+        if name not in _INLINE:
+            self.blocks.append(len(self.names))
+        self.names.append(name)
+
+    def end(self, name: str) -> None:
+        if name in _INLINE:
+            limit = self.blocks[-1] if self.blocks else -1
+        else:
+            limit = -1 if name in _TABLE else self.last(*_CELLS)
+        if (place := self.last(name)) > limit:
+            self.close(place)
 
 
-def _is_left_out(name: str, rest: str, in_article: bool) -> bool:
+def _role(name: str, rest: str, in_article: bool) -> str:
+    """Whether an element is "beside" the article, "doubtful", or neither (empty)."""
     if name in _LEFT_OUT or (name == "header" and not in_article):
-        return True
+        return "beside"
     if name in ("html", "body", "main") or "=" not in rest:
-        return False
-    marks = _marks(rest)
-    if name == "article":
-        return bool(marks & _COMMENTS)
-    return bool(marks & _BESIDE or marks & _COMMENTS or ("header" in marks and not in_article))
+        return ""
+    found = ""
+    for value in " ".join("".join(groups) for groups in _NAMED.findall(rest)).split():
+        marks = {part.lower() for part in _PART.findall(value)}
+        if marks & _COMMENTS:
+            return "beside"
+        if name != "article" and (marks & _BESIDE or ("header" in marks and not in_article)):
+            if not in_article or marks <= _BESIDE | _LAYOUT:
+                return "beside"
+            found = "doubtful"
+    return found
 
 
 def blocks(page: str) -> list[Block]:
@@ -94,8 +162,9 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     pieces: list[str] = []
     links: list[str] = []
-    articles = link = depth = 0
-    skipped = ""  # the element being left out; depth counts those of its name inside
+    opened = _Open()
+    link = False
+    skipped = doubtful = None  # places of the open elements that are left out, or may have to be
 
     def close() -> None:
         nonlocal pieces, links
@@ -103,12 +172,12 @@ def blocks(page: str) -> list[Block]:
             # character references are decoded once, after the markup is gone
             if text := " ".join(html_text.unescape("".join(pieces)).split()):
                 linked = len(" ".join(html_text.unescape("".join(links)).split()))
-                found.append(Block(text, linked, articles > 0))
+                found.append(Block(text, linked, opened.last("article", "main") >= 0, doubtful is not None))
             pieces, links = [], []
 
     end = 0
     for tag in _TAG.finditer(page):
-        if not skipped and tag.start() > end:
+        if skipped is None and tag.start() > end:
             piece = page[end:tag.start()]
             pieces.append(piece)
             if link:
@@ -118,28 +187,31 @@ def blocks(page: str) -> list[Block]:
         if not name:
             continue
         closing = tag["end"] == "/"
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-            continue
-        if name in _INLINE:
-            if name == "a":
-                link = 0 if closing else 1
+        if skipped is None:
+            if name not in _INLINE:
+                close()
+                link = False
+            elif name == "a":
+                link = not closing
             elif name == "br":
                 pieces.append(" ")
-            if closing or name in _EMPTY or not _is_left_out(name, tag["rest"], articles > 0):
-                continue
-        close()
-        link = 0
         if closing:
-            articles -= name in ("article", "main") and articles > 0
-        elif name not in _EMPTY and _is_left_out(name, tag["rest"], articles > 0):
-            skipped, depth = name, 1
+            opened.end(name)
         else:
-            articles += name in ("article", "main")
-    if not skipped:
+            opened.make_way(name)
+        place = len(opened.names)
+        skipped = None if skipped is not None and place <= skipped else skipped
+        doubtful = None if doubtful is not None and place <= doubtful else doubtful
+        if closing or name in _EMPTY:
+            continue
+        if skipped is None and (role := _role(name, tag["rest"], opened.last("article", "main") >= 0)):
+            if role == "beside":
+                close()
+                skipped, link = place, False
+            elif doubtful is None and name not in _INLINE:
+                doubtful = place
+        opened.start(name)
+    if skipped is None:
         pieces.append(page[end:])
     close()
     return found
@@ -163,6 +235,9 @@ def _decide(block: Block, rules: Rules, listed: bool = True) -> bool | None:
     """
     if block.linked > rules.most_linked * len(block.text):
         return False
+    if block.doubtful:
+        words = block.text.lower().split()
+        return len(words) >= rules.long and (not listed or _stop_words(words) >= rules.fewest_stop_words * len(words))
     if not listed and len(block.text) >= rules.long_characters:
         return True
     words = block.text.lower().split()

@@ -1,6 +1,7 @@
 """Toxicity by a logistic classifier that treats groups of people alike.
 
-The classifier sees which words and word beginnings a text holds. In training,
+The classifier sees which words and word beginnings a text holds, and which
+beginnings several of its words share. In training,
 every labelled text that names a group of people is also read with another
 group in its place, and differences between the two scores are penalised. A
 group's name alone then says nothing about a text, however often it occurs in
@@ -11,8 +12,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,8 @@ IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
 
 _FEATURES = 1 << 20
 _BEGINNINGS = (4, 5, 6)
+#: In how many different words of a text a feature has to be, for each of its levels.
+_LEVELS = (1, 2, 4)
 _EDGES = re.compile(r"^\W+|\W+$")
 _REMEMBERED_TOKENS = 400_000
 
@@ -68,7 +73,8 @@ class _Tokens(dict):
     def of(self, tokens: list[str]) -> set[int]:
         if len(self) > _REMEMBERED_TOKENS:
             self.clear()
-        return set().union(*map(self.__getitem__, set(tokens)))
+        counts = Counter(chain.from_iterable(map(self.__getitem__, set(tokens))))
+        return {f + level * _FEATURES for f, n in counts.items() for level, least in enumerate(_LEVELS) if n >= least}
 
 
 @dataclass(frozen=True)
@@ -86,6 +92,16 @@ def swap_identities(tokens: list[str], groups: Sequence[Sequence[str]]) -> list[
     return swapped if swapped != tokens else None
 
 
+def _evidence(with_it: list[np.ndarray], counts: list[int]) -> np.ndarray:
+    """How surely each feature depends on the label: twice the log-likelihood ratio of its two-by-two table."""
+    both, total = with_it[0] + with_it[1], sum(counts)
+    found = np.zeros(len(both))
+    for have, count in zip(with_it, counts):
+        for seen, expected in ((have, both * (count / total)), (count - have, (total - both) * (count / total))):
+            found += 2 * seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+    return found
+
+
 def _pack(rows: list[set[int]], columns: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of every feature that a row holds."""
     found = [sorted(columns[f] for f in row if f in columns) for row in rows]
@@ -121,12 +137,12 @@ def _train(texts: list[set[int]], swapped: list[set[int]], pairs: np.ndarray, to
 
 def fit(documents: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic",
         identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS, fairness: float = 1.0,
-        max_documents: int = 8_000, max_features: int = 1_500) -> ToxicityModel:
+        max_documents: int = 8_000, least_evidence: float = 15.0) -> ToxicityModel:
     """Learn from texts labelled 1 (toxic) or 0.
 
     The fit reads a repeatable sample of about ``max_documents`` labels and keeps
-    the ``max_features`` features that differ most between the labels, besides
-    those of identity terms. Rows with a null text or label are ignored.
+    every feature that depends on the label with ``least_evidence`` (chance alone
+    gives 15 once in 10,000 features), besides those of identity terms. Rows with a null text or label are ignored.
     """
     sample = labelled_sample(documents, labels, key, text, label, max_documents)
 
@@ -146,13 +162,10 @@ def fit(documents: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: s
     if len(set(toxic)) < 2:
         return ToxicityModel({}, 0.0 if not len(toxic) else float(toxic[0] * 6 - 3))
     arrays = [np.frombuffer(r["features"], np.int32) for r in got]
-    with_it = [np.bincount(np.concatenate([a for a, t in zip(arrays, toxic) if t == value]), minlength=_FEATURES)
-               for value in (0, 1)]
-    share = [(n + 0.5) / (count + 1) for n, count in zip(with_it, ((toxic == 0).sum(), toxic.sum()))]
-    overall = (with_it[0] + with_it[1] + 1) / (len(toxic) + 2)
-    strength = np.abs(share[1] - share[0]) / np.sqrt(overall * (1 - np.minimum(overall, 0.999)))
-    strength[with_it[0] + with_it[1] < 3] = 0
-    kept = {int(f) for f in np.argsort(-strength, kind="stable")[:max_features] if strength[f] > 0}
+    with_it = [np.bincount(np.concatenate([a for a, t in zip(arrays, toxic) if t == value]),
+                           minlength=_FEATURES * len(_LEVELS)) for value in (0, 1)]
+    evidence = _evidence(with_it, [int((toxic == value).sum()) for value in (0, 1)])
+    kept = set(np.flatnonzero(evidence > least_evidence).tolist())
     kept |= {f for group in identity_terms for term in group for f in _features(term)}
     pairs = np.array([place for place, r in enumerate(got) if r["swapped"] is not None], np.int64)
     texts = [set(a.tolist()) & kept for a in arrays]
@@ -169,9 +182,9 @@ def score(documents: DataFrame, model: ToxicityModel, *, text: str = "text", kee
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Tokens(frozenset(model.weights))
+        known = _Tokens(frozenset(f % _FEATURES for f in model.weights))
         for batch in batches:
-            odds = np.array([model.bias + sum(map(model.weights.__getitem__, known.of((value.as_py() or "").split())))
+            odds = np.array([model.bias + sum(model.weights.get(f, 0.0) for f in sorted(known.of((value.as_py() or "").split())))
                              for value in batch.column(batch.num_columns - 1)], float)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))], [*keep, "score"])

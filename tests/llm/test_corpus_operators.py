@@ -24,6 +24,24 @@ def test_main_text_of_a_page():
     assert [extraction.main_text(p) for p in (None, "", "<p", "<nav>a</nav>")] == [""] * 4
 
 
+def test_main_text_of_pages_with_missing_end_tags():
+    """The texts are made up for the test."""
+    rest = "The people of the town met in front of the hall."
+    for beside in ("<p class=ad>Buy it now.", "<ul><li class=share>Share it.</ul>", "<div><nav>Menu.</div>",
+                   "<table><tr><td class=promo>Buy it.<td></table>", "<p class=ad>Buy <video></video>it now.",
+                   "<div class=ad><p>Buy</div>", "<div class='ad-box'>Buy <b>it.</div>", "<span class=ad>Buy it.</span>"):
+        assert extraction.main_text(f"<article><p>{rest}{beside}<p>{rest}</article><p>Bye.") == f"{rest} {rest}", beside
+    assert extraction.main_text("<article><ul><li class=ad>Buy.<li>One.<li>Two.</ul></b></td></article>") == "One. Two."
+
+
+def test_main_text_in_parts_that_only_sound_like_menus():
+    prose = "The work of the others is of the same kind, and it was done before the bridge was built."
+    article = "<article><p>{0}</p><div class='{1}'><p>{2}</p></div></article>"
+    assert extraction.main_text(article.format(prose, "related-work", prose)) == f"{prose} {prose}"
+    for name, text in (("related-work", "Read more."), ("related-work", f"<a href=/>{prose}</a>"), ("related-links", prose), ("ad", prose)):
+        assert extraction.main_text(article.format(prose, name, text)) == prose
+
+
 def test_main_text_in_languages_without_listed_stop_words():
     polish = "Wczoraj wieczorem mieszkańcy miasta spotkali się przed ratuszem, żeby porozmawiać o nowym moście nad rzeką."
     japanese = "昨日の夕方、町の住民は市役所の前に集まり、川に架かる新しい橋について話し合いました。" * 2
@@ -135,6 +153,17 @@ def test_quality_on_held_out_rows(spark, labelled):
     assert [r.score for r in quality.score(odd, model, keep=["doc_id"]).collect()] == [0, 0, 0]
 
 
+def test_toxicity_counts_words_with_one_beginning(spark):
+    """Made-up texts: each has one word that begins with "grum"; toxic ones have several."""
+    rows = [(i, " ".join(["plain", "words", f"other{i % 7}", *[f"grum{chr(97 + (i + k) % 26)}x" for k in range(5 if i % 4 == 0 else 1)]]),
+             int(i % 4 == 0)) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    ask = spark.createDataFrame([(1, "grumqq grumww grumee grumrr"), (2, "grumqq"), (3, None), (4, "")], "doc_id long, text string")
+    scores = {r[0]: r[1] for r in toxicity.score(ask, model, keep=["doc_id"]).collect()}
+    assert scores[1] > 0.7 and max(scores[2], scores[3], scores[4]) < 0.3
+
+
 def test_toxicity_ignores_identity_terms(spark, labelled):
     documents, labels = labelled
     ask = spark.createDataFrame([(1, "kara women lose"), (2, "kara men lose"), (3, "kara idiot lose"), (4, None)], "doc_id long, text string")
