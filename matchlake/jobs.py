@@ -406,7 +406,7 @@ def land_match_documents(spark: SparkSession, root: str) -> DataFrame:
     configs, payloads, docs = tables.team_configs(spark, root), tables.fixture_payloads(spark, root), \
         _docs(spark, root)
     landed = storage.landed_documents(configs, payloads, docs)
-    storage.land(landed, f"{out}/raw/json")
+    storage.land(landed, out)
     extraction.ingest_summary(configs, payloads, docs).write.mode("overwrite").parquet(f"{out}/ingest_summary")
     return landed.select("team_id", "season", "match_id", "landing_key", "loaded_from")
 
@@ -414,14 +414,12 @@ def land_match_documents(spark: SparkSession, root: str) -> DataFrame:
 def upsert_matches(spark: SparkSession, root: str) -> DataFrame:
     """Merge the daily landing batches into a stored match table; return the final table.
 
-    The merge keeps the newest landing per match, a maximum, so folding the
-    daily batches in date order equals merging their union in one pass; the
-    stored-table path (``storage.upsert_into``) applies one batch per call.
+    All batches are stored in one pass, each in its own partition. A daily run gives
+    ``storage.upsert_into`` the landings of its day.
     """
     out = session.work_root(spark, "matches-upsert")
-    docs = _docs(spark, root)
-    storage.upsert_into(spark, out, docs, "all")
-    return storage.stored_matches(spark.read.parquet(storage.latest_version(spark, out)))
+    storage.upsert_into(out, _docs(spark, root))
+    return storage.stored_matches(spark, out)
 
 
 def match_result_history(spark: SparkSession, root: str) -> DataFrame:

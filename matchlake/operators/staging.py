@@ -47,39 +47,45 @@ def raw_matches(match_documents: DataFrame) -> DataFrame:
     (``match_id``) and the id inside the document (``general_match_id``).
     """
     g = F.col("doc.general")
-    colors = g["teamColors"]
     # One tokenizer pass over the body keeps ``general`` as text; only that small object is
-    # parsed again with its schema.
+    # parsed again: with its schema, and as a variant, which knows the type of each value.
     probed = (match_documents
               .select("source_file", "loaded_at", once(general_text(F.col("body")), "_p"))
               .where(F.col("_p.general").isNotNull()))
-    parsed = probed.select("source_file", "loaded_at", F.struct(
+    typed = probed.select("source_file", "loaded_at", "_p", once(F.try_parse_json("_p.general"), "typed"))
+    parsed = typed.select("source_file", "loaded_at", "typed", F.struct(
         F.from_json(F.col("_p.general"), sub_schema("general")["general"].dataType).alias("general")).alias("doc"))
+
+    def text(path: str) -> Column:
+        """The field at a path if it is text; numbers, lists and objects give null."""
+        value = g
+        for name in path.split("."):
+            value = value[name]
+        kind = F.schema_of_variant(F.try_variant_get("typed", f"$.{path}", "variant"))
+        return F.when(F.coalesce(kind == "STRING", F.lit(True)), value)
+
+    colors = [text(f"teamColors.{mode}.{side}").alias(f"{name}_{side}")
+              for mode, name in (("darkMode", "team_color_dark"), ("lightMode", "team_color_light"),
+                                 ("fontDarkMode", "font_color_dark"), ("fontLightMode", "font_color_light"))
+              for side in ("home", "away")]
     return parsed.select(
         path_match_id(F.col("source_file")).alias("match_id"),
         "source_file",
         to_long(g["matchId"]).alias("general_match_id"),
-        g["matchName"].alias("match_name"),
+        text("matchName").alias("match_name"),
         to_int(g["matchRound"]).alias("match_round"),
-        colors["darkMode"]["home"].alias("team_color_dark_home"),
-        colors["darkMode"]["away"].alias("team_color_dark_away"),
-        colors["lightMode"]["home"].alias("team_color_light_home"),
-        colors["lightMode"]["away"].alias("team_color_light_away"),
-        colors["fontDarkMode"]["home"].alias("font_color_dark_home"),
-        colors["fontDarkMode"]["away"].alias("font_color_dark_away"),
-        colors["fontLightMode"]["home"].alias("font_color_light_home"),
-        colors["fontLightMode"]["away"].alias("font_color_light_away"),
+        *colors,
         to_int(g["leagueId"]).alias("league_id"),
-        g["leagueName"].alias("league_name"),
-        g["leagueRoundName"].alias("league_round_name"),
+        text("leagueName").alias("league_name"),
+        text("leagueRoundName").alias("league_round_name"),
         to_int(g["parentLeagueId"]).alias("parent_league_id"),
-        g["countryCode"].alias("country_code"),
-        g["homeTeam"]["name"].alias("home_team_name"),
+        text("countryCode").alias("country_code"),
+        text("homeTeam.name").alias("home_team_name"),
         to_int(g["homeTeam"]["id"]).alias("home_team_id"),
-        g["awayTeam"]["name"].alias("away_team_name"),
+        text("awayTeam.name").alias("away_team_name"),
         to_int(g["awayTeam"]["id"]).alias("away_team_id"),
-        g["coverageLevel"].alias("coverage_level"),
-        g["matchTimeUTC"].alias("match_time_utc"),
+        text("coverageLevel").alias("coverage_level"),
+        text("matchTimeUTC").alias("match_time_utc"),
         to_utc_timestamp(g["matchTimeUTCDate"]).alias("match_time_utc_date"),
         g["started"].alias("started"),
         g["finished"].alias("finished"),

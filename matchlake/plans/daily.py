@@ -27,7 +27,7 @@ def daily_refresh(spark: SparkSession, root: str, out: str, run_ts: Column,
     docs = tables.match_documents(spark, root)
 
     landed = storage.landed_documents(configs, payloads, docs)
-    storage.land(landed, f"{out}/landing/raw/json")
+    storage.land(landed, f"{out}/landing")
     extraction.ingest_summary(configs, payloads, docs).write.mode("overwrite").parquet(f"{out}/ingest_summary")
 
     built = warehouse.build_warehouse(docs, f"{out}/warehouse", run_ts)

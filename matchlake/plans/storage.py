@@ -9,14 +9,18 @@ copy, where nested column pruning reads only the leaves a dataset needs.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
 from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions import labels
 from matchlake.operators.collections import fact_shots_from
-from matchlake.operators.documents import current_documents, current_parsed, parse_documents
+from matchlake.operators.documents import current_documents, current_parsed, eligible_documents, parse_documents
 from matchlake.operators.extraction import completed_matches_from, league_fixtures, team_fixtures_from, \
     team_season_worklist
 from matchlake.operators.staging import fact_matches_from, fact_stats_from, match_columns, season
@@ -102,79 +106,58 @@ def landed_documents(team_configs: DataFrame, fixture_payloads: DataFrame,
 
 
 def land(landed: DataFrame, landing_root: str) -> None:
-    """Write bodies as single-line JSON, partitioned by team folder and season folder.
+    """Write each body as single-line JSON to the file that its landing key names below ``landing_root``.
 
-    The daily run re-lands every completed match of a task, so a partition's
-    new content is complete; dynamic overwrite replaces the partitions of this
-    run and keeps the rest, and a rerun leaves exactly one copy per key.
+    The tasks write the files themselves, as Spark's writers choose their own file names. A key's
+    file is replaced as a whole, so a repeated task or run leaves one file per key.
     """
-    (landed.select(F.col("folder").alias("team"), F.col("season_folder").alias("season"),
-                   F.regexp_replace("body", r"[\r\n]+", " ").alias("body"))  # JSON has line breaks between values only
-     .repartition("team", "season")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("team", "season").text(landing_root))
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(landing_root)
+        folders: set[str] = set()
+        for batch in batches:
+            for key, body in zip(*(column.to_pylist() for column in batch.columns)):
+                path = f"{root}/{key}"
+                folder = os.path.dirname(path)
+                if folder not in folders:
+                    store.create_dir(folder, recursive=True)
+                    folders.add(folder)
+                with store.open_output_stream(path, compression=None) as file:
+                    file.write(body.encode())
+            yield batch.select(["landing_key"])
+
+    one_line = F.regexp_replace("body", r"[\r\n]+", " ")  # JSON has line breaks between values only
+    (landed.select("landing_key", one_line.alias("body")).mapInArrow(write, "landing_key string")
+     .write.format("noop").mode("overwrite").save())
 
 
 # ------------------------------------------------------------------- upserts
 
 MATCH_STATE_COLUMNS = ["match_id", "source_file", "loaded_at", "match_time_utc", "home_score",
                        "away_score", "match_status"]
+_STORED_STATE = ("match_id long, source_file string, loaded_at timestamp, match_time_utc timestamp, home_score int, "
+                 "away_score int, match_status string, batch date")
 
 
-def match_state_rows(documents: DataFrame) -> DataFrame:
-    """The stored match row of each match's newest landing within ``documents``."""
-    current = current_documents(documents, with_counts=False)
-    parsed = parse_documents(current, "general.matchTimeUTCDate", "header.teams", "header.status")
-    m = match_columns(F.col("doc"), F.lit(None).cast("timestamp"))
-    return parsed.select("match_id", "source_file", "loaded_at", F.sha2("body", 256).alias("_body_hash"),
-                         *[m[c].alias(c) for c in ("match_time_utc", "home_score", "away_score",
-                                                   "match_status")])
+def upsert_into(path: str, landed: DataFrame) -> None:
+    """Merge daily batches of landings into the stored match table.
 
-
-def merge_batch(stored: DataFrame | None, batch_documents: DataFrame) -> DataFrame:
-    """Insert or replace per match id; the newest landing (loaded_at, path, body) wins.
-
-    The merge keeps the maximum of an order, so applying a batch twice, or a
-    batch older than what is stored, changes nothing. Equal (loaded_at, path)
-    pairs always share a batch (one UTC date), where the newest body already
-    won, so the stored body hash settles ties exactly without storing bodies.
-    """
-    incoming = match_state_rows(batch_documents)
-    combined = incoming if stored is None else stored.unionByName(incoming)
-    newest = combined.groupBy("match_id").agg(
-        F.max(F.struct("loaded_at", "source_file", "_body_hash", "match_time_utc", "home_score",
-                       "away_score", "match_status")).alias("_row"))
-    return newest.select("match_id", *[F.col(f"_row.{c}").alias(c) for c in
-                                       ("source_file", "loaded_at", "_body_hash", "match_time_utc",
-                                        "home_score", "away_score", "match_status")])
-
-
-def upsert_into(spark: SparkSession, table_root: str, batch_documents: DataFrame, batch_label: str) -> str:
-    """Merge one batch into the stored table and publish a new version; returns its path.
-
-    Versions are folders ``v=<label>``; a version counts only once Spark has
-    committed it (``_SUCCESS``). A run stopped mid-batch leaves an uncommitted
-    folder that the rerun overwrites, so restarting ends in the same table.
+    A batch is all landings of one UTC date. Its newest row of each match is stored in a
+    partition of its own, so a batch costs what it brings, whatever the table holds, and no
+    file of another batch is touched. Applying a batch again, after a stopped run too,
+    replaces its partition by the same rows.
     """
-    current = latest_version(spark, table_root)
-    stored = spark.read.parquet(current) if current else None
-    merged = merge_batch(stored, batch_documents)
-    target = f"{table_root}/v={batch_label}"
-    merged.write.mode("overwrite").parquet(target)
-    return target
-
-
-def latest_version(spark: SparkSession, table_root: str) -> str | None:
-    """Path of the newest committed version folder of a stored table, if any."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(table_root)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    versions = sorted(str(s.getPath().getName()) for s in fs.listStatus(hadoop_path)
-                      if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
-    return f"{table_root}/{versions[-1]}" if versions else None
-
-
-def stored_matches(stored: DataFrame) -> DataFrame:
-    return stored.select(*MATCH_STATE_COLUMNS)
+    newest = F.max(F.struct("loaded_at", "source_file", "body")).alias("kept")
+    kept = eligible_documents(landed).groupBy("match_id", F.to_date("loaded_at").alias("batch")).agg(newest)
+    parsed = parse_documents(kept.select("match_id", "batch", "kept.*"), "general.matchTimeUTCDate", "header.teams", "header.status")
+    columns = match_columns(F.col("doc"), F.lit(None).cast("timestamp"))
+    state = [columns[name].alias(name) for name in MATCH_STATE_COLUMNS[3:]]
+    (parsed.select(*MATCH_STATE_COLUMNS[:3], *state, "batch").repartition("batch", F.pmod("match_id", F.lit(8)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+
+
+def stored_matches(spark: SparkSession, path: str) -> DataFrame:
+    """The stored match table: of each match, the row landed last, in whatever order batches were applied."""
+    rows = spark.read.schema(_STORED_STATE).parquet(path)
+    newest = F.max(F.struct("loaded_at", *[name for name in MATCH_STATE_COLUMNS if name not in ("match_id", "loaded_at")]))
+    return rows.groupBy("match_id").agg(newest.alias("row")).select(
+        "match_id", *[F.col(f"row.{name}").alias(name) for name in MATCH_STATE_COLUMNS[1:]])

@@ -108,3 +108,15 @@ def test_text_after_a_document_makes_it_corrupt(spark):
     assert {r["source_file"] for r in documents.quarantined_documents(landed).collect()} == \
         {body for body, status in bodies.items() if status != "ok"}
     assert documents.current_documents(landed).first()["n_rows"] == 2
+
+
+def test_raw_matches_take_text_fields_from_text_only(spark):
+    """Made-up documents with values of other types where names belong."""
+    bodies = ['{"general": {"matchId": "7", "matchName": 5, "leagueName": "5", "homeTeam": {"id": "3", "name": ["A"]}, "countryCode": null,'
+              ' "teamColors": {"darkMode": {"home": "#fff", "away": 0}}, "matchRound": 4}}',
+              '{"general": {"matchId": 8, "matchName": "A - B", "awayTeam": {"name": {"short": "B"}}, "coverageLevel": true}}']
+    rows = spark.createDataFrame([(f"{i}.json", body) for i, body in enumerate(bodies)], "source_file string, body string")
+    first, second = staging.raw_matches(rows.withColumn("loaded_at", F.lit("2024-01-01").cast("timestamp"))).orderBy("source_file").collect()
+    assert (first.match_name, first.league_name, first.home_team_name, first.home_team_id, first.match_round) == (None, "5", None, 3, 4)
+    assert (first.team_color_dark_home, first.team_color_dark_away, first.country_code) == ("#fff", None, None)
+    assert (second.match_name, second.away_team_name, second.coverage_level) == ("A - B", None, None)

@@ -34,6 +34,6 @@ def test_tied_versions_of_a_folder_table(spark):
 
 def test_landed_bodies_take_one_line(spark):
     out = tempfile.mkdtemp(prefix="run-land-", dir="/tmp")
-    landed = spark.createDataFrame([("T", "2024_2025", '{"a":\r\n 1,\n"b": 2}')], "folder string, season_folder string, body string")
+    landed = spark.createDataFrame([("T/2024_2025/1.json", '{"a":\r\n 1,\n"b": 2}')], "landing_key string, body string")
     storage.land(landed, out)
-    assert [row.value for row in spark.read.text(out).collect()] == ['{"a":  1, "b": 2}']
+    assert [row.value for row in spark.read.text(f"{out}/T/2024_2025/1.json").collect()] == ['{"a":  1, "b": 2}']

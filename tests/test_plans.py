@@ -1,4 +1,6 @@
+import json
 import os
+import pathlib
 import tempfile
 
 import pytest
@@ -40,32 +42,35 @@ def test_season_datasets_round_trip_and_partial_rewrite(spark):
 def test_upsert_batches_equal_full_load_and_are_idempotent(spark):
     md = tables.match_documents(spark, data_dir("sf0.001"))
     root = fresh("upsert")
-    dates = sorted(r["d"] for r in md.select(F.to_date("loaded_at").alias("d")).distinct().collect())
+    day = F.to_date("loaded_at")
+    dates = sorted(r["d"] for r in md.select(day.alias("d")).distinct().collect())
     third = dates[len(dates) // 3]
-    early = md.where(F.to_date("loaded_at") < third)
-    late = md.where(F.to_date("loaded_at") >= third)
-    storage.upsert_into(spark, root, late, "0002")
-    storage.upsert_into(spark, root, early, "0003")
-    storage.upsert_into(spark, root, late, "0004")
-    stored = spark.read.parquet(storage.latest_version(spark, root))
+    storage.upsert_into(root, md.where(day >= third))
+    storage.upsert_into(root, md.where(day < third))
+    files = lambda: {path.relative_to(root): path.stat().st_mtime_ns for path in pathlib.Path(root).glob("batch=*/*.parquet")}
+    before = files()
+    storage.upsert_into(root, md.where(day == third))
+    assert {path.parts[0] for path in before.keys() ^ files().keys()} == {f"batch={third}"}
+    assert all(files()[path] == time for path, time in before.items() if path.parts[0] != f"batch={third}")
     current = documents.current_documents(md, with_counts=False)
     facts = staging.fact_matches(md)
     want = current.join(facts, "match_id").select(*storage.MATCH_STATE_COLUMNS)
-    assert spark_rows(storage.stored_matches(stored), storage.MATCH_STATE_COLUMNS) == \
-        spark_rows(want, storage.MATCH_STATE_COLUMNS)
+    columns = storage.MATCH_STATE_COLUMNS
+    assert spark_rows(storage.stored_matches(spark, root), columns) == spark_rows(want, columns)
+    storage.upsert_into(fresh("nothing") + "/table", md.limit(0))
 
 
-def test_landing_rerun_keeps_one_copy_per_key(spark):
+def test_landing_leaves_one_file_of_one_line_per_key(spark):
     root = data_dir("sf0.001")
     landing = fresh("landing")
     args = (tables.team_configs(spark, root), tables.fixture_payloads(spark, root), tables.match_documents(spark, root))
-    landed = storage.landed_documents(*args)
+    landed = storage.landed_documents(*args).cache()
+    storage.land(landed.withColumn("body", F.lit("{}")), landing)
     storage.land(landed, landing)
-    storage.land(storage.landed_documents(*args), landing)
-    back = spark.read.text(landing)
-    assert back.count() == landed.count()
-    keys = landed.select("landing_key").distinct().count()
-    assert keys == landed.count()
+    bodies = {r.landing_key: r.body for r in landed.collect()}
+    found = {str(path.relative_to(landing)): path.read_text() for path in pathlib.Path(landing).rglob("*") if path.is_file()}
+    assert found.keys() == bodies.keys() and len(bodies) == landed.count()
+    assert all("\n" not in text and json.loads(text) == json.loads(bodies[key]) for key, text in found.items())
 
 
 def test_build_warehouse_counts_match_queries(spark):
