@@ -137,7 +137,13 @@ def ingest_summary(team_configs: DataFrame, fixture_payloads: DataFrame,
 def late_reprocess_window(team_configs: DataFrame, fixture_payloads: DataFrame,
                           match_documents: DataFrame, run_ts: Column, lookback_days: int = 7) -> DataFrame:
     """Finished fixtures to fetch again: never landed, or kicked off in the look-back window."""
-    completed = completed_matches(team_configs, fixture_payloads)
+    return late_reprocess_window_from(team_configs, league_fixtures(fixture_payloads), match_documents, run_ts, lookback_days)
+
+
+def late_reprocess_window_from(team_configs: DataFrame, fixtures: DataFrame, match_documents: DataFrame,
+                               run_ts: Column, lookback_days: int = 7) -> DataFrame:
+    """The same for given fixtures, such as those that a stream has just seen finish."""
+    completed = completed_matches_from(team_fixtures_from(team_season_worklist(team_configs), fixtures))
     landed_ids = current_match_ids(match_documents).withColumn("_landed", F.lit(True))
     flagged = completed.join(landed_ids, "match_id", "left")
     window_start = run_ts - F.make_dt_interval(days=F.lit(lookback_days))

@@ -193,15 +193,27 @@ def stream_fixture_status(spark: SparkSession, folder: str, file_glob: str, work
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{updates_path}/batch={batch_id}")
-        # Fixtures listed as finished in this batch: candidates for the re-fetch window.
-        (batch.where(F.col("_row.finished")).select("fixture_id", F.col("_row.fetched_at").alias("fetched_at"))
+        listed = spark.read.parquet(updates_path).where(F.col("_row.finished"))
+        before = listed.where(F.col("batch") < batch_id).select("fixture_id")
+        (listed.where(F.col("batch") == batch_id).select("fixture_id").join(before, "fixture_id", "left_anti")
          .write.mode("overwrite").parquet(f"{work_dir}/newly_finished/batch={batch_id}"))
 
     query = (fixture_status_stream(source).writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", f"{work_dir}/checkpoint_fixtures")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    latest = spark.read.parquet(f"{work_dir}/fixture_updates").groupBy("fixture_id").agg(
-        F.max("_row").alias("_row"))
-    return latest.select("fixture_id", *[F.col(f"_row.{c}").alias(c) for c in
-                                         ("fetched_at", "finished", "cancelled", "score_str")])
+    return _latest_fixtures(spark, work_dir).select("fixture_id", "fetched_at", "finished", "cancelled", "score_str")
+
+
+def _latest_fixtures(spark: SparkSession, work_dir: str) -> DataFrame:
+    updates = spark.read.parquet(f"{work_dir}/fixture_updates")
+    return updates.groupBy("fixture_id").agg(F.max("_row").alias("_row")).select("fixture_id", "_row.*")
+
+
+def newly_finished_fixtures(spark: SparkSession, work_dir: str, since_batch: int = 0) -> DataFrame:
+    """The latest row of each fixture that micro-batches from ``since_batch`` on were the first to list as finished.
+
+    ``extraction.late_reprocess_window_from`` takes them and tells which documents to fetch.
+    """
+    finished = spark.read.parquet(f"{work_dir}/newly_finished").where(F.col("batch") >= since_batch)
+    return _latest_fixtures(spark, work_dir).join(finished.select("fixture_id").distinct(), "fixture_id", "left_semi")

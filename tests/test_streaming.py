@@ -3,6 +3,8 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from matchlake.operators import extraction, features
 from matchlake.sources import tables
 from matchlake.streaming import ingest
@@ -40,6 +42,16 @@ def test_fixture_status_stream_equals_batch(spark):
     cols = ["fixture_id", "fetched_at", "finished", "cancelled", "score_str"]
     assert spark_rows(got, cols) == spark_rows(want, cols)
 
+    # newly finished fixtures lead to the same refetch list as all fixture lists at once
+    stored = spark.read.parquet(f"{work}/newly_finished")
+    assert stored.count() == stored.select("fixture_id").distinct().count()
+    configs, documents, run_ts = tables.team_configs(spark, root), tables.match_documents(spark, root), F.lit("2025-01-01").cast("timestamp")
+    fed = extraction.late_reprocess_window_from(configs, ingest.newly_finished_fixtures(spark, work), documents, run_ts)
+    full = extraction.late_reprocess_window(configs, tables.fixture_payloads(spark, root), documents, run_ts)
+    assert spark_rows(fed, full.columns) == spark_rows(full, full.columns) and full.count()
+    last = stored.agg(F.max("batch")).first()[0]
+    assert ingest.newly_finished_fixtures(spark, work, last).count() == stored.where(F.col("batch") == last).count()
+
 
 def test_match_ingest_versions(spark):
     root = data_dir("odd")
