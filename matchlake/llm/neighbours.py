@@ -13,13 +13,14 @@ linked document can miss all of them.
   still in different groups meet in a second join, unless their distances to
   the pivot differ by more than linked documents' can (triangle inequality).
 
-Pairs that remain are compared shingle by shingle, so no link is missed or made up.
+Pairs whose sketches of a few bits for each shingle differ too much are dropped.
+Those that remain are compared shingle by shingle, so no link is missed or made up.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -174,42 +175,87 @@ def _meet(bucket: pa.Table, small: int) -> pa.Table:
         "often": column(often, wide("often")), "times": column(times, blank(large)), "place": column(blank(a), wide("place"))})
 
 
-def _sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """The shingles of each wanted ``node``. Those of other nodes don't leave the task that reads them."""
+def _sketch(shingles: np.ndarray) -> bytes:
+    """A bit for each of two to four places per shingle: whether an odd number of shingles falls there.
+
+    Two sketches differ in no more bits than their sets in shingles. One of
+    twice the size folds to the smaller by exclusive or of its halves.
+    """
+    places = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    held = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places)
+    return np.packbits((held & 1).astype(bool)).tobytes()
+
+
+def _of_nodes(documents: DataFrame, wanted: DataFrame, size: int, kind: str,
+              value: Callable[[pa.Array, list[int], list[np.ndarray]], pa.Array]) -> DataFrame:
+    """A ``value`` of each wanted ``node`` with its number of shingles. Those of other nodes don't leave the task that reads them.
+
+    ``value`` gets the texts of a batch, the places of those wanted, and their shingles.
+    """
     held = documents.sparkSession.sparkContext.broadcast(sieve.build(wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            found = {_node(own): own for own in _shingle_sets(batch.column(0), size) if len(own)}
+            found = {_node(own): (place, own) for place, own in enumerate(_shingle_sets(batch.column(0), size)) if len(own)}
             nodes = np.fromiter(found, np.int64, len(found))
             new = [node for node in nodes[sieve.passes(held.value, nodes)].tolist() if node not in seen]
             seen.update(new)
-            yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), pa.array([found[node].tobytes() for node in new], pa.binary())],
-                                             ["node", "shingles"])
+            places, sets = [found[node][0] for node in new], [found[node][1] for node in new]
+            yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), pa.array([len(own) for own in sets], pa.int64()),
+                                              value(batch.column(0), places, sets)], ["node", "n", "value"])
 
-    found = documents.select("text").where("text is not null").mapInArrow(run, "node long, shingles binary")
+    found = documents.select("text").where("text is not null").mapInArrow(run, f"node long, n long, value {kind}")
     return found.join(wanted.distinct(), "node", "left_semi").dropDuplicates(["node"])
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _sketches(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    return _of_nodes(documents, wanted, size, "binary", lambda texts, places, sets: pa.array([_sketch(own) for own in sets], pa.binary()))
+
+
+def _texts(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """One text of each wanted ``node``: a text takes less room than its shingles."""
+    return _of_nodes(documents, wanted, size, "string", lambda texts, places, sets: texts.take(pa.array(places, pa.int64())))
+
+
+def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) with the sizes and values of both."""
+    of = lambda side: values.select(F.col("node").alias(side), F.col("n").alias(f"size_{side}"), F.col("value").alias(f"value_{side}"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "size_a", "size_b", "value_a", "value_b")
+
+
+def _able(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) that can be linked: neither sizes nor sketches differ more than those of linked documents.
+
+    Of the shingles of both, counted twice where shared, at most a seventh is in one of them only.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            able = []
+            for n_a, n_b, *both in zip(*(column.to_pylist() for column in batch.columns[2:])):
+                if 7 * abs(n_a - n_b) > n_a + n_b:
+                    able.append(False)
+                    continue
+                short, long = sorted((np.frombuffer(sketch, np.uint8) for sketch in both), key=len)
+                differ = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short
+                able.append(7 * int(np.bitwise_count(differ).sum()) <= n_a + n_b)
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(able, pa.bool_()))
+
+    return _with_values(pairs, sketches).mapInArrow(run, "a long, b long")
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """Add to pairs (``a``, ``b``) how many shingles they share and have together."""
-    of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"shingles_{side}"))
-    names = pairs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, other = (column.to_pylist() for column in batch.columns[-2:])
-            shared, together = [], []
-            for a, b in zip(one, other):
-                both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]))
-                shared.append(int((both[1:] == both[:-1]).sum()))
-                together.append(len(both) - shared[-1])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(shared, pa.int64()), pa.array(together, pa.int64())],
-                                             [*names, "shared", "together"])
+            shared = np.array([len(np.intersect1d(a, b, assume_unique=True))
+                               for a, b in zip(*(_shingle_sets(column, size) for column in batch.columns[-2:]))], np.int64)
+            together = batch.column(2).to_numpy() + batch.column(3).to_numpy() - shared
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(shared), pa.array(together)], ["a", "b", "shared", "together"])
 
-    schema = pairs.withColumns({"shared": F.lit(0).cast("long"), "together": F.lit(0).cast("long")}).schema
-    return (pairs.join(of("a"), "a").join(of("b"), "b").select(*names, "shingles_a", "shingles_b").mapInArrow(run, schema))
+    return _with_values(pairs, texts).mapInArrow(run, "a long, b long, shared long, together long")
 
 
 def _linked() -> Column:
@@ -283,15 +329,18 @@ def group(documents: DataFrame, *, key: str = "doc_id", text: str = "text", size
     central = regions.groupBy("node").agg((-F.count("*")).alias("within"))
     pivots = regions.join(central, "node").groupBy("region").agg(F.min(F.struct("within", "node"))["node"].alias("pivot"))
     regions = regions.join(pivots, "region").checkpoint()
-    ends = [pairs.select(F.col(side).alias("node")) for side in ("a", "b")]
-    sets = _sets(documents, regions.select("node").union(ends[0]).union(ends[1]), size).checkpoint()
+    nodes_of = lambda pairs: regions.select("node").union(pairs.select(F.explode(F.array("a", "b"))))
+    sketches = _sketches(documents, nodes_of(pairs), size).checkpoint()
+    pairs = _able(pairs, sketches).checkpoint()
+    texts = _texts(documents, nodes_of(pairs), size).checkpoint()
 
     with_pivot = regions.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    known = _compared(with_pivot, sets).checkpoint()
+    known = _compared(with_pivot, texts, size).checkpoint()
     links = known.where(_linked()).select("a", "b")
     labels = components(links)
-    apart = _still_apart(pairs, labels).union(_meet_again(regions, known, labels)).distinct()
-    more = _compared(apart, sets).where(_linked()).select("a", "b").checkpoint()
+    again = _able(_meet_again(regions, known, labels).distinct(), sketches)
+    apart = _still_apart(pairs, labels).union(again).distinct()
+    more = _compared(apart, texts, size).where(_linked()).select("a", "b").checkpoint()
     labels = components(links.union(more))
 
     of_node = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))

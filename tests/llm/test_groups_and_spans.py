@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from matchlake.llm import neighbours, spans
@@ -64,6 +65,17 @@ def test_texts_without_ids_link_others(spark):
     assert by_text(map(tuple, got.collect())) == by_text(brute_force_groups(rows)) == by_text([(1, 46, 1), (None, 46, 1), (2, 46, 1)])
 
 
+def test_only_pairs_that_may_be_linked_move_their_texts(spark):
+    draw = np.random.default_rng(4)
+    shingles = draw.integers(0, 1 << 64, 900, dtype=np.uint64)
+    ends = {1: (0, 400), 2: (50, 450), 3: (0, 533), 4: (200, 600), 5: (500, 900), 6: (0, 1)}  # made-up sets that overlap
+    sets = {node: shingles[i:j] for node, (i, j) in ends.items()}
+    sketches = spark.createDataFrame([(node, len(own), bytearray(neighbours._sketch(own))) for node, own in sets.items()],
+                                     "node long, n long, value binary")
+    pairs = spark.createDataFrame([(a, b) for a in sets for b in sets if a < b], "a long, b long")
+    assert sorted(map(tuple, neighbours._able(pairs, sketches).collect())) == [(1, 2), (1, 3), (2, 3)]
+
+
 def brute_force_cut(rows, length):
     out, order = [], lambda i: float("-inf") if i is None else i
     data = [(order(i), (text or "").encode()) for i, text, *_ in rows]
