@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import language, mixing, neighbours, packing, spans
+from matchlake.llm import language, mixing, neighbours, packing, sieve, spans
 from matchlake.llm.jobs import table
 from matchlake.session import prepare_checkpoints, work_root
 
@@ -47,9 +47,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without words are in no group and stay. Of rows with one id, those with different texts stay.
     """
     prepare_checkpoints(spark)
-    first = neighbours.group(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first")).distinct()
-    rows = _whole(docs, "doc_id", F.xxhash64("text").alias("text"))
-    kept = rows.join(first, F.col("doc_id").eqNullSafe(F.col("first"))).dropDuplicates(["doc_id", "text"])
+    same = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    ids = neighbours.group(docs).groupBy("doc_id").agg(F.bool_or(same).alias("first"), F.count("*").alias("times"))
+    # most ids have one row, which stays: only the others have to meet their rows, so most texts never move
+    unsure = ids.where("not first or times > 1").select(F.col("doc_id").alias("id"), "first").checkpoint()
+    held = sieve.build(unsure.select(F.xxhash64("id")))
+    rows = _whole(docs, "doc_id", F.xxhash64("text").alias("text")).withColumn("unsure", sieve.may_hold(held, F.xxhash64("doc_id")))
+    met = rows.where("unsure").join(unsure, F.col("doc_id").eqNullSafe(F.col("id")), "left").where(F.coalesce("first", F.lit(True)))
+    kept = rows.where("not unsure").select("document").union(met.dropDuplicates(["doc_id", "text"]).select("document"))
     return _columns(kept, docs)
 
 

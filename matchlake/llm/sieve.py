@@ -9,7 +9,8 @@ is bounded, and it only ever saves work.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: 64-bit blocks of a sieve: 8 MB.
@@ -31,3 +32,12 @@ def passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of the 64-bit ``keys`` may be in the set."""
     place = keys.view(np.uint64) % np.uint64(BLOCKS * 64)
     return (sieve[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
+def may_hold(sieve: np.ndarray, key: Column) -> Column:
+    """Whether a 64-bit ``key``, never null, may be in the set."""
+    @F.pandas_udf("boolean")
+    def held(keys: pd.Series) -> pd.Series:
+        return pd.Series(passes(sieve, keys.to_numpy(np.int64)))
+
+    return held(key)

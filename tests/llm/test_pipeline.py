@@ -44,6 +44,13 @@ def test_near_duplicates_keep_one_of_a_group(spark, docs):
     assert sorted(row[0] for row in out) == [*range(40), 42, 43, 44]
 
 
+def test_documents_without_duplicates_do_not_move(spark, docs, capsys):
+    corpus_pipeline.drop_near_duplicates(spark, docs, "").explain()
+    below = capsys.readouterr().out.split("Union\n", 1)[1].splitlines()
+    staying = below[:next(at for at, line in enumerate(below) if line.startswith("   +- "))]
+    assert staying and not any("Exchange" in line for line in staying)
+
+
 def test_repeated_passages_are_cut_and_the_rest_stays(spark, docs):
     rows = {row[0]: row for row in kept(corpus_pipeline.cut_repeated_passages, spark, docs)}
     assert set(rows) == {*range(40), 41, 42, 43, 44}
