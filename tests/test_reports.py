@@ -72,6 +72,11 @@ def test_player_directory_names(spark, tables_dir):
                 bf.player_directory(_current(tables_dir)), cols)
 
 
+def test_distinct_counts_of_players_copy_spellings_only(spark, tables_dir, capsys):
+    analytics.player_directory(tables.match_documents(spark, tables_dir)).explain()
+    assert "Aggregate(key" in capsys.readouterr().out.split("Expand", 1)[1].split("from_json")[0]
+
+
 def test_player_season_stats(spark, tables_dir):
     cols = ["player_id", "season", "appearances", "starts", "sub_appearances", "unavailable", "avg_rating",
             "goals", "assists"]
