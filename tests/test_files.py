@@ -1,6 +1,7 @@
 """Landed files of any content become rows; tied versions are told apart for tables stored as folders."""
 
 import tempfile
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -23,6 +24,17 @@ def test_unreadable_files_are_rows(spark):
     assert counts["b/c/5.json"] == 1 and counts["3.json"] is None and len(counts) == len(made_up)
 
 
+def test_empty_files_are_found_without_a_process_for_each_file(spark):
+    root = Path(tempfile.mkdtemp(prefix="run-files-", dir="/tmp"))
+    for n in range(1_000):
+        (root / str(n % 7) / "x").mkdir(parents=True, exist_ok=True)
+        (root / str(n % 7) / "x" / f"{n}.json").write_text("" if n % 100 == 0 else "{}")
+    start = time.monotonic()
+    found = files.empty_files(spark, str(root))
+    assert time.monotonic() - start < 3
+    assert sorted(int(Path(name).stem) for name in found) == list(range(0, 1_000, 100))
+
+
 def test_tied_versions_of_a_folder_table(spark):
     folder = tempfile.mkdtemp(prefix="run-folder-", dir="/tmp")
     moment = datetime(2024, 5, 1)
