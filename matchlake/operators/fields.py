@@ -41,32 +41,33 @@ def walk(body: str) -> Counter:
     return found
 
 
+def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the fields of each batch of bodies and kickoffs."""
+    for batch in batches:
+        documents, occurrences, first, last = Counter(), Counter(), {}, {}
+        for body, moment in zip(batch.column(0), batch.column(1).to_pylist()):
+            found = walk(body.as_py())  # one text at a time: a batch of them takes several times its size
+            documents.update(found.keys())
+            occurrences.update(found)
+            if moment is not None:
+                for key in found:
+                    first[key], last[key] = min(first.get(key, moment), moment), max(last.get(key, moment), moment)
+        keys = list(documents)
+        yield pa.RecordBatch.from_pydict({
+            "path": pa.array([path for path, _ in keys], pa.string()), "value_type": pa.array([kind for _, kind in keys], pa.string()),
+            "documents": pa.array([documents[key] for key in keys], pa.int64()),
+            "occurrences": pa.array([occurrences[key] for key in keys], pa.int64()),
+            "first": pa.array([first.get(key) for key in keys], pa.int64()), "last": pa.array([last.get(key) for key in keys], pa.int64())})
+
+
 def document_field_catalog(match_documents: DataFrame) -> DataFrame:
     """Every field path of the current documents with its value types, how often it occurs, and its first and last kickoff.
 
     A path joins keys with ``.`` and adds ``[]`` for each step into an array; keys that are data become ``*``.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            documents, occurrences, first, last = Counter(), Counter(), {}, {}
-            for body, moment in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = walk(body)
-                documents.update(found.keys())
-                occurrences.update(found)
-                if moment is not None:
-                    for key in found:
-                        first[key], last[key] = min(first.get(key, moment), moment), max(last.get(key, moment), moment)
-            keys = list(documents)
-            yield pa.RecordBatch.from_pydict({
-                "path": pa.array([path for path, _ in keys], pa.string()), "value_type": pa.array([kind for _, kind in keys], pa.string()),
-                "documents": pa.array([documents[key] for key in keys], pa.int64()),
-                "occurrences": pa.array([occurrences[key] for key in keys], pa.int64()),
-                "first": pa.array([first.get(key) for key in keys], pa.int64()), "last": pa.array([last.get(key) for key in keys], pa.int64())})
-
     current = parse_documents(current_documents(match_documents, with_counts=False), "general.matchTimeUTCDate")
     rows = current.select("body", F.unix_micros(kickoff(F.col("doc"))).alias("kickoff"))
-    found = rows.mapInArrow(run, "path string, value_type string, documents long, occurrences long, first long, last long")
+    found = rows.mapInArrow(count_fields, "path string, value_type string, documents long, occurrences long, first long, last long")
     return found.groupBy("path", "value_type").agg(
         F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"),
         F.timestamp_micros(F.min("first")).alias("first_kickoff"), F.timestamp_micros(F.max("last")).alias("last_kickoff"))

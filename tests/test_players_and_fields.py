@@ -1,8 +1,11 @@
 """Line-up strength, on-pitch records and the field catalogue, against plain Python."""
 
 import json
+import tracemalloc
 from datetime import datetime
 
+import pyarrow as pa
+
 from matchlake.operators import fields, players
 from matchlake.sources import tables
 from tests import brute_force as bf
@@ -54,3 +57,13 @@ def test_walk_counts_every_value():
                      (".a.b[][]", "null"): 1, (".a", "string"): 1, ("content", "object"): 1, ("content.playerStats", "object"): 1,
                      ("content.playerStats.*", "object"): 2, ("content.playerStats.*.id", "number"): 1, ("content.playerStats.*.id", "string"): 1,
                      ("k", "number"): 2}
+
+
+def test_bodies_are_read_one_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"body": [json.dumps({"a": "x" * 100_000})] * 200, "kickoff": pa.nulls(200, pa.int64())})
+    tracemalloc.start()
+    found = list(fields.count_fields([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[0].to_pylist() == [{"path": "a", "value_type": "string", "documents": 200, "occurrences": 200, "first": None, "last": None}]
+    assert peak < batch.nbytes / 10
