@@ -24,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.words import mix, text_groups
+from matchlake.llm.words import in_parts, mix, text_groups
 
 #: Anchors, and anchors with all strings around them, that one group sorts.
 ANCHORS, AROUND = 1 << 18, 1 << 15
 #: Ranks are sent as this many bytes. Unlike strings of one rank only cost work.
 _RANK_BYTES = 5
+#: Texts are ranked in groups of about this many bytes; each byte takes some sixty more meanwhile.
+_GROUP_BYTES = 1 << 18
 
 _BASE = 0xD1342543DE82EF95
 _BYTES = np.random.Generator(np.random.PCG64(23)).integers(1, 1 << 64, 256, dtype=np.uint64)
@@ -41,7 +43,7 @@ def _powers(base: int, size: int) -> np.ndarray:
     return out.cumprod(dtype=np.uint64)
 
 
-_UP, _DOWN = (_powers(base, (1 << 20) + 1) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+_UP, _DOWN = (_powers(base, _GROUP_BYTES + 1) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
 def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,9 +153,9 @@ def _repeated_anchors(rows: DataFrame, length: int, buckets: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             own = batch.column(0).to_numpy()
-            found = [(a.rank, a.around, own[first + a.text]) for first, data, offsets in text_groups(batch.column(1))
+            found = [(a.rank, a.around, own[first + a.text]) for first, data, offsets in text_groups(batch.column(1), _GROUP_BYTES)
                      for a in [Anchors(data, offsets, length)]]
             if not found:
                 continue
@@ -243,10 +245,10 @@ def _repeated_strings(rows: DataFrame, anchored: DataFrame, length: int, buckets
     size = 2 * length - length // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             own, lists = batch["id"].to_numpy(), batch["open"].to_pylist()
             found = [np.zeros(0, _entry(length))]
-            for first, data, offsets in text_groups(batch["text"]):
+            for first, data, offsets in text_groups(batch["text"], _GROUP_BYTES):
                 a = Anchors(data, offsets, length)
                 keep, _ = _wanted(a, lists[first:first + len(offsets) - 1])
                 entries = np.zeros(int(keep.sum()), _entry(length))
@@ -320,10 +322,10 @@ def remove_repeats(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     parts = _repeated_strings(rows, anchored, length, max(1, math.ceil(n_anchors / 16 / AROUND)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             whole, part = ([x or [] for x in batch[name].to_pylist()] for name in ("whole", "part"))
             removed, n_spans, kept, sizes = [], [], [], []
-            for first, data, offsets in text_groups(batch["text"]):
+            for first, data, offsets in text_groups(batch["text"], _GROUP_BYTES):
                 last = first + len(offsets) - 1
                 starts, ends = _spans(data, offsets, whole[first:last], part[first:last], length)
                 of_text = np.searchsorted(starts, offsets)

@@ -4,9 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from matchlake.llm import neighbours, spans
+from matchlake.llm import neighbours, spans, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, node string, label string"
@@ -101,6 +102,15 @@ def test_repeated_passages_equal_brute_force(spark, length):
     assert by_text(tuple(r[:4]) + (bytes(r[4]),) for r in got.collect()) == by_text(brute_force_cut(rows, length))
 
 
+def test_long_texts_are_worked_on_in_parts():
+    texts = ["first", None, *["é" * 500_000] * 9, "x" * 5_000_000, "", "last"]  # made-up texts of 14 MB in all
+    batch = pa.RecordBatch.from_pydict({"id": range(len(texts)), "text": texts}).slice(1)
+    got = list(words.in_parts(iter([batch])))
+    assert pa.Table.from_batches(got) == pa.Table.from_batches([batch])
+    assert all(part.num_rows == 1 or sum(len((t or "").encode()) for t in part["text"].to_pylist()) <= words.PART_BYTES for part in got)
+    assert len(got) == 5
+
+
 def test_cuts_leave_whole_characters(spark):
     # made-up texts: both hold a replacement character, and the cut begins and ends inside of characters
     passage = b"\xa9" + b"0123456789" * 6 + b"\xc3"
