@@ -20,6 +20,7 @@ Those that remain are compared shingle by shingle, so no link is missed or made
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -112,6 +113,19 @@ def _rarest(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int
     return np.concatenate([few, shingles[often][:needed - len(few)]]), needed - len(few)
 
 
+def _packed(entries: np.ndarray) -> bytes:
+    """The first bytes of all entries, then the second ones, and so on: small numbers then compress to nothing.
+
+    Six bytes of a shingle tell the regions of a bucket apart. Two regions taken for one only cost work.
+    """
+    entries["shingle"] &= np.uint64(0xFFFFFFFFFFFF0000)
+    return entries.view(np.uint8).reshape(len(entries), -1).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(_ENTRY.itemsize, -1).T).view(_ENTRY).ravel()
+
+
 def _entries(documents: DataFrame, size: int, frequent: np.ndarray, buckets: int) -> DataFrame:
     """Documents with their regions, packed by bucket of regions."""
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
@@ -136,14 +150,14 @@ def _entries(documents: DataFrame, size: int, frequent: np.ndarray, buckets: int
                 entries = entries[order]
                 held = np.flatnonzero(np.diff(starts))
                 yield pa.RecordBatch.from_pydict({
-                    "bucket": held, "entries": [entries[starts[b]:starts[b + 1]].tobytes() for b in held]})
+                    "bucket": held, "entries": [_packed(entries[starts[b]:starts[b + 1]]) for b in held]})
 
     return documents.select("text").mapInArrow(run, "bucket long, entries binary")
 
 
 def _meet(bucket: pa.Table, small: int) -> pa.Table:
     """Pairs of documents that meet in the small regions of a bucket, and who is in its large ones."""
-    entries = np.concatenate([np.frombuffer(e, _ENTRY) for e in bucket["entries"].to_pylist()])
+    entries = np.concatenate([_unpacked(e) for e in bucket["entries"].to_pylist()])
     entries = entries[np.lexsort((entries["node"], entries["shingle"]))]
     same = entries["shingle"][1:] == entries["shingle"][:-1]
     entries = entries[np.concatenate([[True], ~(same & (entries["node"][1:] == entries["node"][:-1]))])]
@@ -214,8 +228,9 @@ def _sketches(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
 
 def _texts(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """One text of each wanted ``node``: a text takes less room than its shingles."""
-    return _of_nodes(documents, wanted, size, "string", lambda texts, places, sets: texts.take(pa.array(places, pa.int64())))
+    """One text of each wanted ``node``, compressed: it takes less room than its shingles, and moves several times."""
+    return _of_nodes(documents, wanted, size, "binary", lambda texts, places, sets: pa.array(
+        [zlib.compress(texts[place].as_py().encode()) for place in places], pa.binary()))
 
 
 def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -248,10 +263,14 @@ def _able(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """Add to pairs (``a``, ``b``) how many shingles they share and have together."""
 
+    def sets(compressed: pa.Array) -> Iterator[np.ndarray]:
+        for text in compressed:
+            yield from _shingle_sets(pa.array([zlib.decompress(text.as_py()).decode()], pa.large_string()), size)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shared = np.array([len(np.intersect1d(a, b, assume_unique=True))
-                               for a, b in zip(*(_shingle_sets(column, size) for column in batch.columns[-2:]))], np.int64)
+                               for a, b in zip(*(sets(column) for column in batch.columns[-2:]))], np.int64)
             together = batch.column(2).to_numpy() + batch.column(3).to_numpy() - shared
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(shared), pa.array(together)], ["a", "b", "shared", "together"])
 

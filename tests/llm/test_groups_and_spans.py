@@ -66,6 +66,18 @@ def test_texts_without_ids_link_others(spark):
     assert by_text(map(tuple, got.collect())) == by_text(brute_force_groups(rows)) == by_text([(1, 46, 1), (None, 46, 1), (2, 46, 1)])
 
 
+def test_entries_of_regions_take_little_room():
+    draw = np.random.default_rng(6)
+    entries = np.zeros(5_000, neighbours._ENTRY)
+    for name, most in (("shingle", 1 << 62), ("node", 1 << 62), ("n", 400), ("place", 100)):
+        entries[name] = draw.integers(0, most, len(entries))
+    packed = neighbours._packed(entries.copy())
+    assert len(pa.Codec("lz4").compress(packed)) < 18 * len(entries)
+    back = neighbours._unpacked(packed)
+    assert (back["shingle"] >> np.uint64(16) == entries["shingle"] >> np.uint64(16)).all()
+    assert all((back[name] == entries[name]).all() for name in ("node", "n", "place", "often"))
+
+
 def test_only_pairs_that_may_be_linked_move_their_texts(spark):
     draw = np.random.default_rng(4)
     shingles = draw.integers(0, 1 << 64, 900, dtype=np.uint64)
