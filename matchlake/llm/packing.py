@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 import os
+import unicodedata
 from collections.abc import Iterable
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,8 @@ _REMEMBERED_PIECES = 250_000
 def _plain(piece: str) -> tuple[str, str]:
     """A piece without a capital at its start, and without a full stop or comma after its last letter."""
     end = ""
-    if piece[-1:] in (".", ",") and piece[-2:-1].isalpha():
+    # the lower case of some letters ends in an accent, which the tokenizer takes together with what follows
+    if piece[-1:] in (".", ",") and unicodedata.normalize("NFC", piece[-2:-1]).lower()[-1:].isalpha():
         piece, end = piece[:-1], piece[-1]
     return (piece[0].lower() + piece[1:] if "A" <= piece[:1] <= "Z" else piece), end
 
@@ -52,7 +55,15 @@ class _Encoder:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces in one call and remember each one's ids."""
+        """Encode pieces and remember each one's ids."""
+        # nothing splits or changes a word of the letters a to z, so the model can have it as it is
+        words = [piece for piece in pieces if piece.isascii() and piece.isalpha() and piece.islower()]
+        tokenize = self.tokenizer.model.tokenize
+        of_words = [[token.id for token in tokenize(word)] for word in words]
+        ids = np.fromiter(chain.from_iterable(of_words), "<u4").tobytes()
+        cuts = [0, *accumulate(4 * len(each) for each in of_words)]
+        self.known.update(zip(words, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
+        pieces = list(set(pieces).difference(words))
         found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         ids, piece = np.array(found.ids, "<u4").tobytes(), np.array(found.word_ids, np.int64)
         cuts = (4 * np.searchsorted(piece, np.arange(len(pieces) + 1))).tolist()

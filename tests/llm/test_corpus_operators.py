@@ -214,6 +214,13 @@ def test_packing_round_trip(spark):
 
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
+def test_pieces_are_encoded_as_in_their_text():
+    encoder = packing._Encoder(TOKENIZER)
+    text = "The end. KADİ. Kadi, \u0958. word word's WORDS naïve x1 <|endoftext|>. (zzyzx)"  # made up for the test
+    assert encoder.encode([text, ""]) == [
+        np.array(encoder.tokenizer.encode(each, add_special_tokens=False).ids, "<u4").tobytes() for each in (text, "")]
+
+
 def test_packing_shards_by_content(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD", 40)
     rng = np.random.default_rng(8)
