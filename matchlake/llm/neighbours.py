@@ -69,6 +69,13 @@ def _nodes(documents: DataFrame, size: int) -> DataFrame:
     return documents.mapInArrow(run, schema)
 
 
+def _noted(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that occur at least ``NOTED`` times, and how often. Sorts the given array in place, as a copy would take as much again."""
+    shingles.sort()
+    often = np.unique(shingles[NOTED - 1:][shingles[NOTED - 1:] == shingles[:len(shingles) - NOTED + 1]])
+    return often, np.searchsorted(shingles, often, "right") - np.searchsorted(shingles, often)
+
+
 def _frequent(documents: DataFrame, size: int) -> np.ndarray:
     """Shingles found in many documents, sorted. They only decide in which order shingles are taken."""
 
@@ -76,12 +83,10 @@ def _frequent(documents: DataFrame, size: int) -> np.ndarray:
         sets: list[np.ndarray] = []
 
         def counted() -> Iterator[pa.RecordBatch]:
-            together = np.sort(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
-            first = np.flatnonzero(np.concatenate([[True], together[1:] != together[:-1]])[:len(together)])
-            times = np.diff(np.append(first, len(together)))
-            noted = times >= NOTED
+            together = np.concatenate([np.zeros(0, np.uint64), *sets])
             sets.clear()
-            yield pa.RecordBatch.from_pydict({"shingle": together[first[noted]].view(np.int64), "times": times[noted]})
+            shingles, times = _noted(together)
+            yield pa.RecordBatch.from_pydict({"shingle": shingles.view(np.int64), "times": times})
 
         held = 0
         for batch in batches:
@@ -233,35 +238,47 @@ def _texts(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
         [zlib.compress(texts[place].as_py().encode()) for place in places], pa.binary()))
 
 
+def _nodes_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node"))
+
+
 def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) with the sizes and values of both."""
     of = lambda side: values.select(F.col("node").alias(side), F.col("n").alias(f"size_{side}"), F.col("value").alias(f"value_{side}"))
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "size_a", "size_b", "value_a", "value_b")
 
 
-def _able(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) that can be linked: neither sizes nor sketches differ more than those of linked documents.
-
-    Of the shingles of both, counted twice where shared, at most a seventh is in one of them only.
-    """
+def _apart_by_sketch(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Add to pairs (``a``, ``b``) of how many shingles one has and the other lacks, at ``least``, and their sizes' sum ``n``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            able = []
+            least, sizes = [], []
             for n_a, n_b, *both in zip(*(column.to_pylist() for column in batch.columns[2:])):
-                if 7 * abs(n_a - n_b) > n_a + n_b:
-                    able.append(False)
-                    continue
                 short, long = sorted((np.frombuffer(sketch, np.uint8) for sketch in both), key=len)
                 differ = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short
-                able.append(7 * int(np.bitwise_count(differ).sum()) <= n_a + n_b)
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(able, pa.bool_()))
+                least.append(max(abs(n_a - n_b), int(np.bitwise_count(differ).sum())))
+                sizes.append(n_a + n_b)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(least, pa.int64()), pa.array(sizes, pa.int64())],
+                                             ["a", "b", "least", "n"])
 
-    return _with_values(pairs, sketches).mapInArrow(run, "a long, b long")
+    return _with_values(pairs, sketches).mapInArrow(run, "a long, b long, least long, n long")
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """Add to pairs (``a``, ``b``) how many shingles they share and have together."""
+def _may_link() -> Column:
+    """Of the shingles of two linked documents, counted twice where shared, at most a seventh is in one of them only."""
+    return 7 * F.col("least") <= F.col("n")
+
+
+def _able(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) that can be linked: neither sizes nor sketches differ more than those of linked documents."""
+    return _apart_by_sketch(pairs, sketches).where(_may_link()).select("a", "b")
+
+
+def _compared(pairs: DataFrame, documents: DataFrame, size: int) -> DataFrame:
+    """Add to pairs (``a``, ``b``) how many shingles they share and have together. Only the texts of these pairs move."""
+    pairs = pairs.checkpoint()
+    texts = _texts(documents, _nodes_of(pairs), size).checkpoint()
 
     def sets(compressed: pa.Array) -> Iterator[np.ndarray]:
         for text in compressed:
@@ -298,18 +315,25 @@ def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
             .where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b"))
 
 
-def _meet_again(regions: DataFrame, known: DataFrame, labels: DataFrame) -> DataFrame:
+def _to_pivot(sifted: DataFrame, known: DataFrame) -> DataFrame:
+    """Between which bounds the distance of each ``node`` to its ``pivot`` is. Both are the same for pairs whose texts were compared."""
+    exact = 1 - F.col("shared") / F.col("together")
+    least = 2 * F.col("least") / (F.col("n") + F.col("least"))
+    return sifted.join(known, ["a", "b"], "left").select(
+        F.col("a").alias("pivot"), F.col("b").alias("node"), F.coalesce(exact, least).alias("nearest"),
+        F.coalesce(exact, F.lit(1.0)).alias("farthest"))
+
+
+def _meet_again(regions: DataFrame, distances: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of documents in large regions that may be linked although they are in different groups.
 
-    Their distances to the pivot differ by a quarter at most. Where the region
+    Their distances to the pivot can differ by a quarter at most. Where the region
     is that of a frequent shingle, it must be the first that they share: all
     that share an earlier one have met in its region. So each may lack no more
     of its shingles before that place than linked documents can.
     """
-    distance = 1 - F.col("shared") / F.col("together")
-    known = known.select(F.col("a").alias("pivot"), F.col("b").alias("node"), distance.alias("distance"))
-    members = (regions.join(known, ["pivot", "node"], "left").join(labels, "node", "left")
-               .withColumn("distance", F.coalesce("distance", F.lit(0.0))).withColumn("label", F.coalesce("label", "node"))
+    members = (regions.join(distances, ["pivot", "node"], "left").join(labels, "node", "left")
+               .fillna(0.0, ["nearest", "farthest"]).withColumn("label", F.coalesce("label", "node"))
                .withColumn("frequent", F.col("place") > F.floor(F.col("n") / 4) - F.col("often")))
     mixed = members.groupBy("region").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
     members = members.join(mixed.select("region"), "region").checkpoint()
@@ -317,7 +341,8 @@ def _meet_again(regions: DataFrame, known: DataFrame, labels: DataFrame) -> Data
     overlap = _overlap(F.col("one.n"), F.col("other.n"))
     first = F.greatest(*(F.col(f"{side}.place") - F.col(f"{side}.n") for side in ("one", "other"))) + overlap <= 0
     return (one.join(other, (F.col("one.region") == F.col("other.region")) & (F.col("one.label") < F.col("other.label"))
-                     & (F.abs(F.col("one.distance") - F.col("other.distance")) <= 0.25 + 1e-9)
+                     & (F.col("one.nearest") - F.col("other.farthest") <= 0.25 + 1e-9)
+                     & (F.col("other.nearest") - F.col("one.farthest") <= 0.25 + 1e-9)
                      & (overlap <= F.least("one.n", "other.n")) & (first | ~F.col("one.frequent")))
             .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")))
 
@@ -348,18 +373,18 @@ def group(documents: DataFrame, *, key: str = "doc_id", text: str = "text", size
     central = regions.groupBy("node").agg((-F.count("*")).alias("within"))
     pivots = regions.join(central, "node").groupBy("region").agg(F.min(F.struct("within", "node"))["node"].alias("pivot"))
     regions = regions.join(pivots, "region").checkpoint()
-    nodes_of = lambda pairs: regions.select("node").union(pairs.select(F.explode(F.array("a", "b"))))
-    sketches = _sketches(documents, nodes_of(pairs), size).checkpoint()
+    sketches = _sketches(documents, regions.select("node").union(_nodes_of(pairs)), size).checkpoint()
     pairs = _able(pairs, sketches).checkpoint()
-    texts = _texts(documents, nodes_of(pairs), size).checkpoint()
 
+    # the larger the corpus, the more documents are in a large region by a common phrase alone: their texts stay where they are
     with_pivot = regions.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    known = _compared(with_pivot, texts, size).checkpoint()
+    sifted = _apart_by_sketch(with_pivot, sketches).checkpoint()
+    known = _compared(sifted.where(_may_link()).select("a", "b"), documents, size).checkpoint()
     links = known.where(_linked()).select("a", "b")
     labels = components(links)
-    again = _able(_meet_again(regions, known, labels).distinct(), sketches)
+    again = _able(_meet_again(regions, _to_pivot(sifted, known), labels).distinct(), sketches)
     apart = _still_apart(pairs, labels).union(again).distinct()
-    more = _compared(apart, texts, size).where(_linked()).select("a", "b").checkpoint()
+    more = _compared(apart, documents, size).where(_linked()).select("a", "b").checkpoint()
     labels = components(links.union(more))
 
     of_node = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,29 @@ def test_only_pairs_that_may_be_linked_move_their_texts(spark):
     assert sorted(map(tuple, neighbours._able(pairs, sketches).collect())) == [(1, 2), (1, 3), (2, 3)]
 
 
+def test_a_common_phrase_moves_no_texts(spark, monkeypatch):
+    draw = random.Random(3)
+    # made-up texts that share one phrase only, and two near copies
+    rows = [(i, " ".join(["a phrase that everyone uses", *(f"w{draw.randrange(10**6)}" for _ in range(12))]), "", "") for i in range(30)]
+    rows.append((30, rows[7][1] + " more", "", ""))
+    moved, texts = [], neighbours._texts
+    monkeypatch.setattr(neighbours, "_texts", lambda documents, wanted, size: moved.append(wanted.distinct().count()) or texts(documents, wanted, size))
+    got = neighbours.group(spark.createDataFrame(rows, SCHEMA), small=1)
+    assert by_text(map(tuple, got.collect())) == by_text(brute_force_groups(rows))
+    assert max(moved) == 2
+
+
+def test_frequent_shingles_are_counted_without_copies():
+    shingles = np.random.default_rng(2).integers(0, 1 << 18, 1 << 19, dtype=np.uint64)
+    each, times = np.unique(shingles, return_counts=True)
+    tracemalloc.start()
+    got = neighbours._noted(shingles)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (got[0] == each[times >= neighbours.NOTED]).all() and (got[1] == times[times >= neighbours.NOTED]).all()
+    assert most < shingles.nbytes
+
+
 def brute_force_cut(rows, length):
     out, order = [], lambda i: float("-inf") if i is None else i
     data = [(order(i), (text or "").encode()) for i, text, *_ in rows]
