@@ -83,9 +83,6 @@ class _Encoder:
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
-_encoders: dict[str, _Encoder] = {}
-
-
 class _Index:
     """Inverted index of a shard: for each word found in several documents, who holds it and its BM25 weight.
 
@@ -189,11 +186,12 @@ def pack(documents: DataFrame, tokenizer: str, *, key: str = "doc_id", text: str
     shards = math.ceil(total / SHARD)
 
     def run(group: tuple[pa.Scalar, ...], shard: pa.Table, corpus: Corpus | None = None) -> pa.Table:
-        encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, _Encoder(tokenizer))
+        encoder = _Encoder(tokenizer)
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
         texts = shard["text"].combine_chunks()
         end = np.array([end_id], "<u4").tobytes()
         ids = [each + end for start in range(0, len(texts), 256) for each in encoder.encode(texts[start:start + 256].to_pylist())]
+        del encoder  # the words it remembers take tens of megabytes
         lengths = np.array([len(each) // 4 for each in ids])
         order = np.array(pack_order(_Index(texts, corpus), lengths, window))
         begin = np.concatenate([[0], np.cumsum(lengths[order])])

@@ -221,6 +221,19 @@ def test_pieces_are_encoded_as_in_their_text():
         np.array(encoder.tokenizer.encode(each, add_special_tokens=False).ids, "<u4").tobytes() for each in (text, "")]
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
+def test_workers_forget_words_after_packing(spark):
+    packing.pack(spark.createDataFrame([(1, "some words to encode")], "doc_id long, text string"), TOKENIZER).collect()
+
+    def held(batches):
+        import gc
+        found = sum(type(each).__name__ == "_Encoder" for each in gc.get_objects())
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"held": [found] * batch.num_rows})
+
+    assert {row.held for row in spark.range(8).mapInArrow(held, "held long").collect()} == {0}
+
+
 def test_packing_shards_by_content(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD", 40)
     rng = np.random.default_rng(8)
