@@ -30,6 +30,8 @@ SHARD = 2_000
 #: Words held by more than this share of a shard have their weights in a full row, which is quicker to add up.
 _COMMON = 1 / 16
 _REMEMBERED_PIECES = 250_000
+#: The first letter after those of the Latin alphabets.
+_BEYOND_LATIN = "\u0250"
 
 
 def _plain(piece: str) -> tuple[str, str]:
@@ -51,15 +53,19 @@ class _Encoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
         self.tokenizer = Tokenizer.from_file(path)
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        #: How the model spells letters with accents.
+        self.letters = {code: spelled(chr(code))[0][0] for code in range(0x80, ord(_BEYOND_LATIN)) if chr(code).isalpha()}
         self.known: dict[str, bytes] = {}
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces and remember each one's ids."""
-        # nothing splits or changes a word of the letters a to z, so the model can have it as it is
-        words = [piece for piece in pieces if piece.isascii() and piece.isalpha() and piece.islower()]
+        # nothing splits or changes a word of small Latin letters, so it can go straight to the model
+        words = [piece for piece in pieces if piece.isalpha() and piece.islower() and (piece.isascii() or max(piece) < _BEYOND_LATIN)]
         tokenize = self.tokenizer.model.tokenize
-        of_words = [[token.id for token in tokenize(word)] for word in words]
+        of_words = [[token.id for token in tokenize(word if word.isascii() else word.translate(self.letters))] for word in words]
         ids = np.fromiter(chain.from_iterable(of_words), "<u4").tobytes()
         cuts = [0, *accumulate(4 * len(each) for each in of_words)]
         self.known.update(zip(words, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))

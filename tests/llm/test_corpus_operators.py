@@ -221,6 +221,14 @@ def test_pieces_are_encoded_as_in_their_text():
         np.array(encoder.tokenizer.encode(each, add_special_tokens=False).ids, "<u4").tobytes() for each in (text, "")]
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
+def test_latin_letters_are_encoded_as_in_their_text():
+    encoder = packing._Encoder(TOKENIZER)
+    words = [f"{start}{chr(code)}n" for code in range(0x80, 0x260) for start in ("", "ta")]  # made up for the test
+    assert encoder.encode(words) == [np.array(encoder.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() for word in words]
+    assert encoder.letters[ord("é")] == "Ã©"
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
 def test_workers_forget_words_after_packing(spark):
     packing.pack(spark.createDataFrame([(1, "some words to encode")], "doc_id long, text string"), TOKENIZER).collect()
