@@ -32,6 +32,8 @@ ANCHORS, AROUND = 1 << 18, 1 << 15
 _RANK_BYTES = 5
 #: Texts are ranked in groups of about this many bytes; each byte takes some sixty more meanwhile.
 _GROUP_BYTES = 1 << 18
+#: Anchors whose strings are hashed at a time.
+_HASHED = 1 << 11
 
 _BASE = 0xD1342543DE82EF95
 _BYTES = np.random.Generator(np.random.PCG64(23)).integers(1, 1 << 64, 256, dtype=np.uint64)
@@ -220,24 +222,34 @@ def _entry(length: int) -> np.dtype:
                      ("bytes", "u1", 2 * length - length // 2)])
 
 
-def _single_strings(entries: np.ndarray, length: int) -> np.ndarray:
-    """For each entry, as bits, which of the strings around its anchor also occur with a smaller id."""
+def _strings_around(entries: np.ndarray, length: int) -> np.ndarray:
+    """For each entry, a hash of every string of ``length`` bytes around its anchor."""
     half = length // 2
     ranks = _ranks(*_sums(entries["bytes"]), half)
-    n = length - half + 1  # strings of the full length around an anchor
+    n = length - half + 1
     full = mix(ranks[:, :n] * np.uint64(_BASE) + ranks[:, length - half:length - half + n])
-    if length % 2:
-        full = mix(full * np.uint64(_BASE) + ranks[:, half:half + n])
-    start = np.arange(n)
-    entry, place = np.nonzero((start >= entries["low"][:, None]) & (start + length <= entries["high"][:, None]))
-    strings, ids = full[entry, place], entries["id"][entry]
+    return mix(full * np.uint64(_BASE) + ranks[:, half:half + n]) if length % 2 else full
+
+
+def _single_strings(entries: np.ndarray, length: int) -> np.ndarray:
+    """For each entry, as bits, which of the strings around its anchor also occur with a smaller id."""
+    start = np.arange(length - length // 2 + 1)
+    inside = (start >= entries["low"][:, None]) & (start + length <= entries["high"][:, None])
+    # hashing takes some thirty times the bytes of its entries meanwhile, so only a few are hashed at a time
+    parts = [slice(first, first + _HASHED) for first in range(0, len(entries), _HASHED)]
+    strings = np.concatenate([np.zeros(0, np.uint64), *[_strings_around(entries[part], length)[inside[part]] for part in parts]])
     order = np.argsort(strings)
     each = _starts(strings[order])
-    bits = np.zeros((len(entries), n), bool)
+    bits = np.zeros(len(entries), np.uint64)
     if len(each):
-        first = np.repeat(np.minimum.reduceat(ids[order], each), np.diff(np.append(each, len(order))))
-        bits[entry[order], place[order]] = first < ids[order]
-    return (bits * (np.uint64(1) << start.astype(np.uint64))).sum(axis=1, dtype=np.uint64)
+        n_strings = inside.sum(axis=1)
+        ids = np.repeat(entries["id"], n_strings)[order]
+        repeats = np.zeros(len(order), bool)
+        repeats[order] = np.repeat(np.minimum.reduceat(ids, each), np.diff(np.append(each, len(order)))) < ids
+        inside[inside] = repeats
+        for place in start:
+            bits |= inside[:, place].astype(np.uint64) << np.uint64(place)
+    return bits
 
 
 def _repeated_strings(rows: DataFrame, anchored: DataFrame, length: int, buckets: int) -> DataFrame:

@@ -138,6 +138,19 @@ def test_repeated_passages_equal_brute_force(spark, length):
     assert by_text(tuple(r[:4]) + (bytes(r[4]),) for r in got.collect()) == by_text(brute_force_cut(rows, length))
 
 
+def test_ranking_single_strings_takes_little_memory():
+    rng = np.random.default_rng(3)
+    entries = np.zeros(20_000, spans._entry(50))
+    entries["bytes"], entries["id"], entries["high"] = rng.integers(97, 99, (len(entries), 75)), np.arange(len(entries)), 75
+    entries["bytes"][1::2] = entries["bytes"][::2]
+    tracemalloc.start()
+    bits = spans._single_strings(entries, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert bits.tolist() == [0, (1 << 26) - 1] * (len(entries) // 2)
+    assert peak < 16 * entries.nbytes
+
+
 def test_long_texts_are_worked_on_in_parts():
     texts = ["first", None, *["é" * 500_000] * 9, "x" * 5_000_000, "", "last"]  # made-up texts of 14 MB in all
     batch = pa.RecordBatch.from_pydict({"id": range(len(texts)), "text": texts}).slice(1)
