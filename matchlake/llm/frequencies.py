@@ -128,24 +128,26 @@ def frequent(counts: DataFrame, least: int) -> np.ndarray:
 
 def topics(corpus: Corpus, texts: pa.Array) -> np.ndarray:
     """For each text, the place in ``corpus.counts`` of its heaviest word there; -1 without any."""
+    if not len(corpus.counts):
+        return np.full(len(texts), -1)
+    known, holders = corpus.counts["word"].copy(), corpus.counts["holders"].copy()
     out = []
     for _, data, offsets in text_groups(texts):
         words, starts = word_hashes(data, offsets)
         lengths = np.diff(starts)
+        place = np.minimum(np.searchsorted(known, words), len(known) - 1)
+        held = known[place] == words
         document = np.repeat(np.arange(len(lengths)), lengths)
-        known = corpus.holders(words) > 0
-        words, document = words[known], document[known]
-        order = np.lexsort((words, document))
-        words, document = words[order], document[order]
-        first = runs(words, document)
-        times = np.diff(np.append(first, len(words)))
-        words, document = words[first], document[first]
-        weight = weights(corpus.documents, corpus.holders(words), times, lengths[document] / max(corpus.mean_length, 1))
+        keys = np.sort(document[held] * len(known) + place[held])
+        first = runs(keys)
+        document, place = np.divmod(keys[first], len(known))
+        times = np.diff(np.append(first, len(keys)))
+        weight = weights(corpus.documents, holders[place], times, lengths[document] / max(corpus.mean_length, 1))
         order = np.lexsort((weight, document))
         last = np.searchsorted(document, np.arange(len(lengths)), "right") - 1
         found = np.full(len(lengths), -1)
         some = np.flatnonzero(np.bincount(document, minlength=len(lengths)))
-        found[some] = np.searchsorted(corpus.counts["word"], words[order[last[some]]])
+        found[some] = place[order[last[some]]]
         out.append(found)
     return np.concatenate(out) if out else np.zeros(0, np.int64)
 

@@ -13,12 +13,11 @@ from __future__ import annotations
 
 import math
 import os
-import unicodedata
 from collections.abc import Iterable
-from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,64 +28,101 @@ from matchlake.llm.words import text_groups, word_hashes
 SHARD = 2_000
 #: Words held by more than this share of a shard have their weights in a full row, which is quicker to add up.
 _COMMON = 1 / 16
-_REMEMBERED_PIECES = 250_000
-#: The first letter after those of the Latin alphabets.
-_BEYOND_LATIN = "\u0250"
-
-
-def _plain(piece: str) -> tuple[str, str]:
-    """A piece without a capital at its start, and without a full stop or comma after its last letter."""
-    end = ""
-    # the lower case of some letters ends in an accent, which the tokenizer takes together with what follows
-    if piece[-1:] in (".", ",") and unicodedata.normalize("NFC", piece[-2:-1]).lower()[-1:].isalpha():
-        piece, end = piece[:-1], piece[-1]
-    return (piece[0].lower() + piece[1:] if "A" <= piece[:1] <= "Z" else piece), end
+#: Words of small Latin letters after lower-casing; each stays one word, whatever is next to it.
+_LATIN = "^[A-Za-zÀ-ÖØ-öø-įı-ſ]+$"
+#: Distinct words that go to the tokenizer at a time.
+_ENCODED = 1 << 14
+_OTHER, _LETTER, _SIGN, _SPACE = range(4)
 
 
 class _Encoder:
     """Token ids as little-endian 32-bit bytes.
 
-    The tokenizer never joins text across a space, so each run between spaces
-    is encoded once and remembered.
+    The tokenizer never joins text across a space, nor a letter with the sign
+    before or after it, except after an apostrophe and in special tokens. So
+    texts are cut there, and each distinct piece is encoded once.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
+        from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
         self.tokenizer = Tokenizer.from_file(path)
         spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         #: How the model spells letters with accents.
-        self.letters = {code: spelled(chr(code))[0][0] for code in range(0x80, ord(_BEYOND_LATIN)) if chr(code).isalpha()}
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces and remember each one's ids."""
-        # nothing splits or changes a word of small Latin letters, so it can go straight to the model
-        words = [piece for piece in pieces if piece.isalpha() and piece.islower() and (piece.isascii() or max(piece) < _BEYOND_LATIN)]
-        tokenize = self.tokenizer.model.tokenize
-        of_words = [[token.id for token in tokenize(word if word.isascii() else word.translate(self.letters))] for word in words]
-        ids = np.fromiter(chain.from_iterable(of_words), "<u4").tobytes()
-        cuts = [0, *accumulate(4 * len(each) for each in of_words)]
-        self.known.update(zip(words, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
-        pieces = list(set(pieces).difference(words))
-        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids, piece = np.array(found.ids, "<u4").tobytes(), np.array(found.word_ids, np.int64)
-        cuts = (4 * np.searchsorted(piece, np.arange(len(pieces) + 1))).tolist()
-        self.known.update(zip(pieces, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > _REMEMBERED_PIECES:
-            self.known.clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        unseen = set().union(*split) - self.known.keys()
-        # words are lower-cased and end at punctuation, so most pieces follow from a shorter one
-        ends = {piece: _plain(piece) for piece in unseen}
-        words = {word for word, _ in ends.values()} | {end for _, end in ends.values()}
-        if words := list(words - self.known.keys()):
-            self._learn(words)
-        self.known.update((piece, self.known[word] + self.known[end]) for piece, (word, end) in ends.items())
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        self.letters = {code: spelled(chr(code))[0][0] for code in range(0x80, 0x180) if chr(code).isalpha()}
+        #: The same model for words that need no other preparation.
+        self.of_words = Tokenizer(self.tokenizer.model)
+        self.of_words.pre_tokenizer = WhitespaceSplit()
+        self.suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if self.suffix:
+            self.ends_word[[code for token, code in vocabulary.items() if token.endswith(self.suffix)]] = True
+        self.kinds = np.full(256, _OTHER, np.uint8)
+        self.kinds[:128] = [_LETTER if chr(code).isalpha() else _SIGN for code in range(128)]
+        self.kinds[[ord(" "), ord("\n")]] = _SPACE
+        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.kinds[[code for code in {*special.encode(), ord("'")} if self.kinds[code] == _SIGN]] = _OTHER
+
+    def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces of a group of texts, and where each text's start among them."""
+        kinds = self.kinds[data]
+        # letters of two bytes from À to ÿ, without the signs × and ÷
+        second = np.flatnonzero(data[:-1] == 0xC3) + 1
+        second = second[(data[second] != 0x97) & (data[second] != 0xB7)]
+        kinds[second] = kinds[second - 1] = _LETTER
+        solid = kinds != _SPACE
+        begins = solid.copy()
+        before, after = kinds[:-1], kinds[1:]
+        begins[1:] &= (before == _SPACE) | (before + after == _LETTER + _SIGN) & (before != _OTHER) & (after != _OTHER)
+        inner = offsets[offsets < len(data)]
+        begins[inner] = solid[inner]
+        begins = np.flatnonzero(begins)
+        # a capital at the start of a word of plain letters makes no difference
+        data = data.copy()
+        capital = begins[(data[begins] >= ord("A")) & (data[begins] <= ord("Z"))]
+        data[capital[np.append(data, 0)[capital + 1] < 0x80]] += 32
+        places = np.append(np.cumsum(solid) - solid, solid.sum())[np.append(begins, len(data))].astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(begins), pa.py_buffer(places), pa.py_buffer(data[solid]))
+        return pieces.dictionary_encode(), np.searchsorted(begins, offsets)
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces; where each piece's start among them, and how many they are."""
+        latin = pc.match_substring_regex(pieces, _LATIN) if self.suffix else pa.array(np.zeros(len(pieces), bool))
+        plain = pc.and_(latin, pc.string_is_ascii(pieces))
+        kinds = [plain, pc.and_not(latin, plain), pc.invert(latin)]
+        others = pieces.filter(kinds[-1]).to_pylist()
+        ids, counts = [], []
+        for words in map(pieces.filter, kinds[:-1]):
+            cuts = pa.array([*range(0, len(words), _ENCODED), len(words)], pa.int32())
+            for text in pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ").to_pylist():
+                text = text.lower() if text.isascii() else text.lower().translate(self.letters)
+                ids.append(np.array(self.of_words.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4"))
+                counts.append(np.diff(np.flatnonzero(self.ends_word[ids[-1]]), prepend=-1))
+        found = self.tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(found.ids, "<u4"))
+        counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(others)))
+        ids, counts = np.concatenate(ids), np.concatenate(counts)
+        places = np.empty((2, len(pieces)), np.int64)
+        places[:, np.concatenate([np.flatnonzero(kind) for kind in kinds])] = np.cumsum(counts) - counts, counts
+        return ids, places
+
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
+        groups = [self._pieces(data, offsets) for _, data, offsets in text_groups(pa.array(texts) if isinstance(texts, list) else texts)]
+        if not groups:
+            return []
+        pieces = pa.chunked_array([group.dictionary for group, _ in groups]).combine_chunks().dictionary_encode()
+        ids, places = self._encode_pieces(pieces.dictionary)
+        of_groups, first, out = pieces.indices.to_numpy(), 0, []
+        for group, texts_start in groups:
+            starts, sizes = places[:, of_groups[first:first + len(group.dictionary)][group.indices.to_numpy()]]
+            first += len(group.dictionary)
+            ends = np.append(0, np.cumsum(sizes))
+            found = ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
+            cuts = (4 * ends[texts_start]).tolist()
+            out += map(found.__getitem__, map(slice, cuts, cuts[1:]))
+        return out
 
 
 class _Index:
@@ -190,14 +226,15 @@ def pack(documents: DataFrame, tokenizer: str, *, key: str = "doc_id", text: str
     rows = documents.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     total = rows.count()
     shards = math.ceil(total / SHARD)
+    encoders: list[_Encoder] = []  # each task has a list of its own, which goes with it
 
     def run(group: tuple[pa.Scalar, ...], shard: pa.Table, corpus: Corpus | None = None) -> pa.Table:
-        encoder = _Encoder(tokenizer)
+        if not encoders:
+            encoders.append(_Encoder(tokenizer))
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
         texts = shard["text"].combine_chunks()
         end = np.array([end_id], "<u4").tobytes()
-        ids = [each + end for start in range(0, len(texts), 256) for each in encoder.encode(texts[start:start + 256].to_pylist())]
-        del encoder  # the words it remembers take tens of megabytes
+        ids = [each + end for each in encoders[0].encode(texts)]
         lengths = np.array([len(each) // 4 for each in ids])
         order = np.array(pack_order(_Index(texts, corpus), lengths, window))
         begin = np.concatenate([[0], np.cumsum(lengths[order])])

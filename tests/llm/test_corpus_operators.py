@@ -229,6 +229,17 @@ def test_latin_letters_are_encoded_as_in_their_text():
     assert encoder.letters[ord("é")] == "Ã©"
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
+def test_words_next_to_signs_are_encoded_once():
+    encoder = packing._Encoder(TOKENIZER)
+    # made up for the test: signs, apostrophes, accents of their own and special tokens next to words
+    texts = ["word$$$ (Word) word%%% «word» l'été J\u030c. a\u0301! it's'S 5×é÷ <|endoftext|>word|", "WORD### word\tword\r\nword"]
+    assert encoder.encode(texts) == [np.array(encoder.tokenizer.encode(each, add_special_tokens=False).ids, "<u4").tobytes() for each in texts]
+    text = pa.array([" ".join(f"word{sign}" for sign in ("", "$$$", "%%%", ".", "###"))])
+    pieces, _ = encoder._pieces(*next(text_groups(text))[1:])
+    assert sorted(pieces.dictionary.to_pylist()) == ["###", "$$$", "%%%", ".", "word"]
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
 def test_workers_forget_words_after_packing(spark):
     packing.pack(spark.createDataFrame([(1, "some words to encode")], "doc_id long, text string"), TOKENIZER).collect()
